@@ -120,3 +120,13 @@ def signed_cents() -> Column:
     """Cents with DEPOSIT positive and the outflow types negative."""
     c = cents()
     return F.when(F.col("transaction_type") == "DEPOSIT", c).otherwise(-c)
+
+
+def trim_space(col: Column) -> Column:
+    """Text without surrounding Unicode white space (``\\h`` and ``\\v`` in Java patterns)."""
+    return F.regexp_replace(col, "^[\\h\\v]+|[\\h\\v]+$", "")
+
+
+def normalized_status(col: str = "status") -> Column:
+    """Account status compared after trimming white space and upper-casing."""
+    return F.upper(trim_space(F.col(col)))
