@@ -226,7 +226,7 @@ def apply_change_set(replica_clean: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 # DuckDB reference SQL over the views bank_transactions and replica_transactions.
-_COPIES_SQL = """
+ROW_COPIES_SQL = """
 WITH copies AS (
   SELECT transaction_id, account_number, transaction_type, amount, transaction_timestamp, ingest_batch, landed_at,
          sum(s)::BIGINT AS p, sum(r)::BIGINT AS q
@@ -234,34 +234,34 @@ WITH copies AS (
   GROUP BY ALL)
 """
 
-VALIDATE_REPLICA_SQL = _COPIES_SQL + """
+VALIDATE_REPLICA_SQL = ROW_COPIES_SQL + """
 SELECT sum(p)::BIGINT AS source_rows, sum(q)::BIGINT AS replica_rows,
        sum(greatest(p - q, 0))::BIGINT AS missing_rows, sum(greatest(q - p, 0))::BIGINT AS extra_rows,
        sum(greatest(p - q, 0)) = 0 AND sum(greatest(q - p, 0)) = 0 AS in_sync
 FROM copies
 """
 
-REPLICA_ROW_DIFF_SQL = _COPIES_SQL + """
+REPLICA_ROW_DIFF_SQL = ROW_COPIES_SQL + """
 SELECT transaction_id, account_number, transaction_type, amount, transaction_timestamp, ingest_batch, landed_at,
        CASE WHEN p > q THEN 'missing' ELSE 'extra' END AS side, abs(p - q)::BIGINT AS copies
 FROM copies WHERE p <> q
 """
 
-REPLICA_KEY_DIFF_SQL = _COPIES_SQL + """
+REPLICA_KEY_DIFF_SQL = ROW_COPIES_SQL + """
 SELECT transaction_id,
        CASE WHEN sum(q) = 0 THEN 'missing' WHEN sum(p) = 0 THEN 'extra' ELSE 'changed' END AS status,
        sum(p)::BIGINT AS primary_rows, sum(q)::BIGINT AS replica_rows
 FROM copies GROUP BY transaction_id HAVING bool_or(p <> q)
 """
 
-BATCH_SYNC_STATUS_SQL = _COPIES_SQL + """
+BATCH_SYNC_STATUS_SQL = ROW_COPIES_SQL + """
 SELECT ingest_batch, sum(p)::BIGINT AS primary_rows, sum(q)::BIGINT AS replica_rows,
        sum(greatest(p - q, 0))::BIGINT AS missing_rows, sum(greatest(q - p, 0))::BIGINT AS extra_rows,
        NOT bool_or(p <> q) AS in_sync
 FROM copies GROUP BY ingest_batch
 """
 
-APPROX_BATCH_FINGERPRINTS_SQL = _COPIES_SQL + """
+APPROX_BATCH_FINGERPRINTS_SQL = ROW_COPIES_SQL + """
 SELECT ingest_batch, sum(p)::BIGINT AS primary_rows, sum(q)::BIGINT AS replica_rows,
        NOT bool_or(p <> q) AS in_sync
 FROM copies GROUP BY ingest_batch

@@ -102,10 +102,30 @@ def rows_of_duck(con, sql: str) -> list[tuple]:
     return [tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()]
 
 
+def _coarse(row: tuple) -> tuple:
+    return tuple(f"{v:.4g}" if isinstance(v, float) else repr(v) for v in row)
+
+
+def _close(a: tuple, b: tuple) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
 def assert_same_rows(got: list[tuple], want: list[tuple]) -> None:
+    """Equal multisets of rows; floating-point values may differ in the last digits."""
     cg, cw = Counter(got), Counter(want)
-    if cg != cw:
-        missing = list((cw - cg).elements())[:5]
-        extra = list((cg - cw).elements())[:5]
-        raise AssertionError(f"{len(got)} rows vs {len(want)} expected; "
-                             f"expected but absent: {missing}; unexpected: {extra}")
+    if cg == cw:
+        return
+    rest_g = sorted((cg - cw).elements(), key=_coarse)
+    rest_w = sorted((cw - cg).elements(), key=_coarse)
+    if len(rest_g) == len(rest_w) and all(_close(a, b) for a, b in zip(rest_g, rest_w)):
+        return
+    raise AssertionError(f"{len(got)} rows vs {len(want)} expected; "
+                         f"expected but absent: {rest_w[:5]}; unexpected: {rest_g[:5]}")
