@@ -140,15 +140,16 @@ def batch_fingerprints(source: DataFrame, replica: DataFrame,
         for i, h in enumerate(row_hashes(df)):
             parts += [F.sum(F.col(f"h{i}").bitwiseAND(F.lit(0xFFFFFFFF))).alias(f"lo{i}_{side}"),
                       F.sum(F.shiftrightunsigned(F.col(f"h{i}"), 32)).alias(f"hi{i}_{side}")]
-        hashed = df.select(key, *[h.alias(f"h{i}") for i, h in enumerate(row_hashes(df))])
-        return hashed.groupBy(key).agg(F.count(F.lit(1)).alias(f"rows_{side}"), *parts)
+        hashed = df.select(F.col(key).alias(f"key_{side}"),
+                           *[h.alias(f"h{i}") for i, h in enumerate(row_hashes(df))])
+        return hashed.groupBy(f"key_{side}").agg(F.count(F.lit(1)).alias(f"rows_{side}"), *parts)
 
     p, r = prints(source, "p"), prints(replica, "r")
-    joined = p.join(r, p[key].eqNullSafe(r[key]), "full")
+    joined = p.join(r, F.col("key_p").eqNullSafe(F.col("key_r")), "full")
     same = F.lit(True)
     for name in ("rows", "lo0", "hi0", "lo1", "hi1"):
         same = same & F.col(f"{name}_p").eqNullSafe(F.col(f"{name}_r"))
-    return joined.select(F.coalesce(p[key], r[key]).alias(key),
+    return joined.select(F.coalesce("key_p", "key_r").alias(key),
                          F.coalesce("rows_p", F.lit(0)).alias("primary_rows"),
                          F.coalesce("rows_r", F.lit(0)).alias("replica_rows"),
                          same.alias("in_sync"))

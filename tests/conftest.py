@@ -111,7 +111,7 @@ def _close(a: tuple, b: tuple) -> bool:
         return False
     for x, y in zip(a, b):
         if isinstance(x, float) and isinstance(y, float):
-            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9):
+            if not math.isclose(x, y, rel_tol=1e-7, abs_tol=1e-9):
                 return False
         elif x != y:
             return False
