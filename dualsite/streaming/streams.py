@@ -183,20 +183,44 @@ _EPOCH_DATE = dt.date(1970, 1, 1)
 _TIE_ORDER = ["landed_at", "transaction_timestamp", "amount", "account_number", "transaction_type"]
 
 
-def _first_on_time(key, batches, state: GroupState):
-    """Keep the first delivery of a transaction id (earliest landing, then the clean snapshot's
-    tie order) unless its day ended at or before the watermark in force. Either way the id is
-    remembered, so later deliveries of it are ignored."""
+_FIRST_SCHEMA = StructType(KEPT_SCHEMA.fields + [StructField("late", BooleanType(), True)])
+
+# Session settings a watermarked dedup query starts under: one global watermark for every
+# operator, taken as the maximum over the query's watermark definitions.
+_GLOBAL_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false",
+                     "spark.sql.streaming.multipleWatermarkPolicy": "max"}
+
+
+def _first_delivery(key, batches, state: GroupState):
+    """Emit the first delivery of a transaction id (earliest landing, then the clean snapshot's
+    tie order), marked late when its day ended at or before the watermark in force. The id is
+    remembered either way, so later deliveries of it are ignored."""
     rows = pd.concat(list(batches), ignore_index=True)
     if state.exists:
         return
     state.update((True,))
     first = rows.sort_values(_TIE_ORDER, ascending=[True, False, False, False, False],
-                             kind="stable").head(1)
+                             kind="stable").head(1).copy()
     day = dt.date.fromisoformat(first["transaction_timestamp"].iloc[0][:10])
-    if ((day - _EPOCH_DATE).days + 1) * _DAY_MS <= state.getCurrentWatermarkMs():
-        return
-    yield first[KEPT_SCHEMA.names]
+    day_end_ms = ((day - _EPOCH_DATE).days + 1) * _DAY_MS
+    first["late"] = day_end_ms <= state.getCurrentWatermarkMs()
+    yield first[_FIRST_SCHEMA.names]
+
+
+def _start_with(spark: SparkSession, settings: dict[str, str], writer) -> StreamingQuery:
+    """Start ``writer`` with ``settings`` in force; the query keeps them, the session is
+    restored. A query runs on a copy of the session's settings taken at start."""
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        return writer.start()
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def daily_totals_stream(spark: SparkSession, landing: str, schema: StructType, kept: str,
@@ -205,20 +229,25 @@ def daily_totals_stream(spark: SparkSession, landing: str, schema: StructType, k
     """Keep first deliveries of valid rows whose day is still open, through the exactly-once
     file sink; ``daily_totals`` sums them per account and day.
 
-    The watermark trails the newest event time by ``lateness``. A first delivery whose day
-    ended at or before the watermark in force as its micro-batch starts is dropped; dropped rows
-    still count for deduplication and for the watermark. Deduplication state holds one flag per
-    id; a RocksDB state store keeps it off the heap at scale.
+    The watermark is the newest event time of first deliveries minus ``lateness``: it is
+    defined on the deduplicated stream, so repeated deliveries never move it, and rows dropped
+    as late still move it. The dedup state reads that watermark as each micro-batch starts; a
+    constant epoch-zero watermark upstream only makes the global watermark visible there.
+    Deduplication state holds one flag per id; a RocksDB state store keeps it off the heap at
+    scale.
     """
     valid = source_stream(spark, landing, schema, files_per_trigger).where(rules.is_valid())
-    timed = (valid.select(*SNAPSHOT_COLUMNS).withColumn("event_time", event_time())
-             .withWatermark("event_time", lateness))
-    firsts = timed.groupBy("transaction_id").applyInPandasWithState(
-        _first_on_time, KEPT_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout)
-    query = (firsts.writeStream.format("parquet").option("path", kept)
-             .option("checkpointLocation", checkpoint).outputMode("append")
-             .trigger(availableNow=True).start())
-    return _run(query)
+    floor = (valid.select(*SNAPSHOT_COLUMNS)
+             .withColumn("floor_time", F.lit(0).cast("timestamp"))
+             .withWatermark("floor_time", "0 seconds"))
+    firsts = floor.groupBy("transaction_id").applyInPandasWithState(
+        _first_delivery, _FIRST_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    on_time = (firsts.withColumn("event_time", event_time()).withWatermark("event_time", lateness)
+               .where(~F.col("late")).select(*KEPT_SCHEMA.names))
+    writer = (on_time.writeStream.format("parquet").option("path", kept)
+              .option("checkpointLocation", checkpoint).outputMode("append")
+              .trigger(availableNow=True))
+    return _run(_start_with(spark, _GLOBAL_WATERMARK, writer))
 
 
 def daily_totals(spark: SparkSession, kept: str) -> DataFrame:
