@@ -313,3 +313,33 @@ WHERE p.transaction_id IS NULL OR r.transaction_id IS NULL
 UPSERT_REPLICA_SQL = CLEAN_SQL + """
 SELECT transaction_id, account_number, transaction_type, amount, transaction_timestamp FROM clean
 """
+
+
+def sampled_audit(source: DataFrame, replica: DataFrame, rate: float = 0.05, seed: int = 17,
+                  key: str = "transaction_id", z: float = 1.96) -> DataFrame:
+    """Estimate the share of ids whose rows differ between the sites from a sample of ids.
+
+    An id is sampled when a seeded hash of it falls below ``rate``, so both sites pick the same
+    ids and the filter runs before any shuffle; only sampled rows are compared (whole rows, as
+    multisets per id). Returns the sample size, differing ids, the estimated share with a
+    Wilson interval at ``z`` standard errors, and the estimated number of differing ids.
+    """
+    check_schemas(source, replica)
+    scale = 1 << 20
+    picked = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(scale)) < F.lit(int(rate * scale))
+    s, r = source.where(picked), replica.where(picked)
+    per_id = keyed_diff(s, r, key)
+    total_ids = (source.select(key).unionByName(replica.select(key)).distinct()
+                 .agg(F.count(F.lit(1)))).scalar()
+    counted = per_id.agg(F.count(F.lit(1)).alias("sampled_ids"),
+                         F.count_if((F.col("missing_rows") > 0) | (F.col("extra_rows") > 0))
+                         .alias("differing_ids"))
+    n, k = F.col("sampled_ids"), F.col("differing_ids")
+    p = F.when(n > 0, k / n)
+    centre = (p + z * z / (2 * n)) / (1 + z * z / n)
+    half = z * F.sqrt(p * (1 - p) / n + z * z / (4 * n * n)) / (1 + z * z / n)
+    return counted.select(
+        F.lit(rate).alias("sample_rate"), "sampled_ids", "differing_ids",
+        p.alias("estimated_share"), F.greatest(centre - half, F.lit(0.0)).alias("share_low"),
+        F.least(centre + half, F.lit(1.0)).alias("share_high"),
+        (p * total_ids).alias("estimated_differing_ids"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dualsite.functions.columns import format_timestamp
 from dualsite.operators import accounts as acc
-from dualsite.operators import activity, approx, cleaning, compare, files, ledger, runs
+from dualsite.operators import activity, approx, cleaning, compare, files, ledger, models, runs
 from dualsite.plans import replication
 from dualsite.sources.snapshot import count_rows, preview, read_back, scan, write_snapshot
 from dualsite.sources.storage import join, new_run_dir
@@ -322,6 +322,29 @@ def incremental_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         target)
 
 
+# Models and estimates ---------------------------------------------------------------------
+
+def account_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.account_segments(_clean(spark, tables_dir), table(spark, tables_dir, "accounts"))
+
+
+def transaction_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.transaction_anomaly_scores(_clean(spark, tables_dir))
+
+
+def daily_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.daily_volume_forecast(_clean(spark, tables_dir))
+
+
+def sync_failure_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.sync_failure_prediction(table(spark, tables_dir, "sync_runs"),
+                                          table(spark, tables_dir, "dataset_files"))
+
+
+def sampled_replica_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return compare.sampled_audit(*_sites(spark, tables_dir))
+
+
 # Job log and file listings -----------------------------------------------------------------
 
 def failure_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
