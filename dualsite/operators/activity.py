@@ -179,10 +179,13 @@ def velocity_alerts(clean: DataFrame, window: int = 3600, min_count: int = 5) ->
     (account, slice) then counts exactly, without one account's history in one task.
     """
     base = _timeline(clean, window).select("account_number", "txn_ts", "s", "slice")
-    own = base.withColumn("k", F.col("slice")).withColumn("own", F.lit(True))
-    borrowed = base.withColumn("k", F.col("slice") - 1).withColumn("own", F.lit(False))
+    copies = F.explode(F.array(
+        F.struct(F.col("slice").alias("k"), F.lit(True).alias("own")),
+        F.struct((F.col("slice") - 1).alias("k"), F.lit(False).alias("own")))).alias("c")
+    placed = base.select("account_number", "txn_ts", "s", copies).select(
+        "account_number", "txn_ts", "s", "c.k", "c.own")
     frame = Window.partitionBy("account_number", "k").orderBy("s").rangeBetween(0, window - 1)
-    counted = own.unionByName(borrowed).withColumn("txn_count", F.count(F.lit(1)).over(frame))
+    counted = placed.withColumn("txn_count", F.count(F.lit(1)).over(frame))
     return (counted.where(F.col("own") & (F.col("txn_count") >= min_count))
             .groupBy("account_number", "k", F.col("txn_ts").alias("window_start"))
             .agg(F.max("txn_count").alias("txn_count"))
