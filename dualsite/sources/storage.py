@@ -97,6 +97,10 @@ class Storage:
         if not ok or not fs.exists(self._path(dst)) or fs.exists(self._path(src)):
             raise OSError(f"rename failed: {src} -> {dst}")
 
+    def set_modified(self, uri: str, modified_ms: int) -> None:
+        """Set a file's modification time (file sources read new files oldest first)."""
+        self._fs(uri).setTimes(self._path(uri), int(modified_ms), -1)
+
     def delete_own(self, uri: str) -> None:
         """Delete a path that this process created itself during the current run."""
         self._fs(uri).delete(self._path(uri), True)

@@ -184,6 +184,7 @@ _TIE_ORDER = ["landed_at", "transaction_timestamp", "amount", "account_number",
 
 
 _FIRST_SCHEMA = StructType(KEPT_SCHEMA.fields + [StructField("late", BooleanType(), True)])
+_ASCENDING = [True, False, False, False, False]
 
 # Session settings a watermarked dedup query starts under: one global watermark for every
 # operator, taken as the maximum over the query's watermark definitions.
@@ -191,20 +192,26 @@ _GLOBAL_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "fals
                      "spark.sql.streaming.multipleWatermarkPolicy": "max"}
 
 
-def _first_delivery(key, batches, state: GroupState):
-    """Emit the first delivery of a transaction id (earliest landing, then the clean snapshot's
-    tie order), marked late when its day ended at or before the watermark in force. The id is
-    remembered either way, so later deliveries of it are ignored."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
+def _earliest_per_id(rows: pd.DataFrame) -> pd.DataFrame:
+    ordered = rows.sort_values(_TIE_ORDER, ascending=_ASCENDING, kind="stable")
+    return ordered.drop_duplicates("transaction_id", keep="first")
+
+
+def _first_in_batch(key, batches, state: GroupState):
+    """Per id-hash bucket of one micro-batch: each id's earliest delivery in the batch
+    (earliest landing, then the clean snapshot's tie order), marked late when its day ended at
+    or before the watermark in force. Chunks are reduced as they arrive, so memory follows the
+    distinct ids of the bucket, not its rows. Keeps no state."""
+    best = None
+    for chunk in batches:
+        reduced = _earliest_per_id(chunk)
+        best = reduced if best is None else _earliest_per_id(pd.concat([best, reduced]))
+    if best is None or best.empty:
         return
-    state.update((True,))
-    first = rows.sort_values(_TIE_ORDER, ascending=[True, False, False, False, False],
-                             kind="stable").head(1).copy()
-    day = dt.date.fromisoformat(first["transaction_timestamp"].iloc[0][:10])
-    day_end_ms = ((day - _EPOCH_DATE).days + 1) * _DAY_MS
-    first["late"] = day_end_ms <= state.getCurrentWatermarkMs()
-    yield first[_FIRST_SCHEMA.names]
+    days = pd.to_datetime(best["transaction_timestamp"].str.slice(0, 10))
+    day_end_ms = ((days - pd.Timestamp("1970-01-01")).dt.days + 1).astype("int64") * _DAY_MS
+    yield best.assign(late=(day_end_ms <= state.getCurrentWatermarkMs()).to_numpy())[
+        _FIRST_SCHEMA.names]
 
 
 def _start_with(spark: SparkSession, settings: dict[str, str], writer) -> StreamingQuery:
@@ -225,23 +232,34 @@ def _start_with(spark: SparkSession, settings: dict[str, str], writer) -> Stream
 
 def daily_totals_stream(spark: SparkSession, landing: str, schema: StructType, kept: str,
                         checkpoint: str, lateness: str = DAILY_LATENESS,
-                        files_per_trigger: int | None = 1) -> StreamingQuery:
+                        files_per_trigger: int | None = 1,
+                        buckets: int | None = None) -> StreamingQuery:
     """Keep first deliveries of valid rows whose day is still open, through the exactly-once
     file sink; ``daily_totals`` sums them per account and day.
 
-    The watermark is the newest event time of first deliveries minus ``lateness``: it is
-    defined on the deduplicated stream, so repeated deliveries never move it, and rows dropped
-    as late still move it. The dedup state reads that watermark as each micro-batch starts; a
-    constant epoch-zero watermark upstream only makes the global watermark visible there.
-    Deduplication state holds one flag per id; a RocksDB state store keeps it off the heap at
-    scale.
+    1. Rows are grouped by a hash bucket of their id (``buckets`` groups, by default four per
+       shuffle partition) and each bucket's earliest delivery per id in the micro-batch is
+       picked with pandas; a stateless step, so a micro-batch's choice never depends on how
+       its rows were split into tasks.
+    2. Spark's deduplication state drops ids seen in earlier micro-batches.
+    3. The watermark is defined on those first deliveries: newest event time minus
+       ``lateness``. A first delivery whose day ended at or before the watermark in force as
+       its micro-batch starts is dropped; it still counts for deduplication and the watermark.
+
+    The query runs with one global watermark so step 1 sees the watermark defined after step 2;
+    a constant epoch-zero watermark upstream makes it readable there. The deduplication state
+    holds one key per id; a RocksDB state store keeps it off the heap at scale.
     """
+    n_buckets = buckets or max(64, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     valid = source_stream(spark, landing, schema, files_per_trigger).where(rules.is_valid())
     floor = (valid.select(*SNAPSHOT_COLUMNS)
              .withColumn("floor_time", F.lit(0).cast("timestamp"))
-             .withWatermark("floor_time", "0 seconds"))
-    firsts = floor.groupBy("transaction_id").applyInPandasWithState(
-        _first_delivery, _FIRST_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+             .withWatermark("floor_time", "0 seconds")
+             .withColumn("bucket", F.pmod(F.xxhash64("transaction_id"), F.lit(n_buckets))))
+    picked = floor.groupBy("bucket").applyInPandasWithState(
+        _first_in_batch, _FIRST_SCHEMA, "unused boolean", "append", GroupStateTimeout.NoTimeout)
+    firsts = (picked.withColumn("late", F.coalesce(F.col("late"), F.lit(False)))
+              .dropDuplicates(["transaction_id"]))
     on_time = (firsts.withColumn("event_time", event_time()).withWatermark("event_time", lateness)
                .where(~F.col("late")).select(*KEPT_SCHEMA.names))
     writer = (on_time.writeStream.format("parquet").option("path", kept)
