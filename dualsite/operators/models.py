@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from dualsite.functions.rules import TRANSACTION_TYPES, cents, txn_date
 from dualsite.operators.accounts import lookup_join
 from dualsite.operators.runs import INGEST_WAIT_SECONDS, unique_tries
+from dualsite.sources.storage import work_root
 
 # Six-hour parts of the day used for the timing profile: night, morning, afternoon, evening.
 DAY_PARTS = ("night", "morning", "afternoon", "evening")
@@ -42,6 +43,14 @@ def account_profiles(clean: DataFrame) -> DataFrame:
         *[(F.count_if(part == i) / n).alias(f"{p}_share") for i, p in enumerate(DAY_PARTS)])
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """``df`` written once to the session's checkpoint folder, so iterative fitting reads the
+    features instead of recomputing them from the transactions, and a lost executor does not
+    replay the whole lineage."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 PROFILE_FEATURES = (["txn_count", "total_amount", "avg_amount", "active_days"]
                     + [f"{t.lower()}_share" for t in TRANSACTION_TYPES]
                     + [f"{p}_share" for p in DAY_PARTS])
@@ -57,17 +66,17 @@ def account_segments(clean: DataFrame, accounts: DataFrame, k: int = 5,
     """
     profiles = account_profiles(clean)
     kinds = accounts.select("account_number", "account_kind")
-    data = (profiles.join(kinds, "account_number", "left")
-            .withColumn("account_kind", F.coalesce("account_kind", F.lit("UNKNOWN")))
-            .withColumn("log_count", F.log1p("txn_count"))
-            .withColumn("log_total", F.log1p("total_amount")))
+    data = _materialized(profiles.join(kinds, "account_number", "left")
+                         .withColumn("account_kind", F.coalesce("account_kind", F.lit("UNKNOWN")))
+                         .withColumn("log_count", F.log1p("txn_count"))
+                         .withColumn("log_total", F.log1p("total_amount")))
     numeric = ["log_count", "log_total", "avg_amount", "active_days"] + PROFILE_FEATURES[4:]
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="account_kind", outputCol="kind_index", handleInvalid="keep"),
         OneHotEncoder(inputCols=["kind_index"], outputCols=["kind_vec"]),
         VectorAssembler(inputCols=numeric + ["kind_vec"], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment", maxIter=40),
+        KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment", maxIter=30),
     ])
     model = pipeline.fit(data)
     centres = model.stages[-1].clusterCenters()
@@ -207,8 +216,8 @@ def sync_failure_prediction(runs: DataFrame, files: DataFrame,
     Trained on the earliest ``train_fraction`` of slots (a time split, so the model never
     learns from the future of what it scores); every try is scored and marked as train or test.
     """
-    feats = sync_try_features(runs, files).withColumn(
-        "try_number", F.col("try_number").cast("double"))
+    feats = _materialized(sync_try_features(runs, files).withColumn(
+        "try_number", F.col("try_number").cast("double")))
     slot_time = F.unix_micros(F.col("scheduled_for").cast("timestamp"))
     cutoff = (feats.select("scheduled_for").distinct()
               .agg(F.percentile_approx(slot_time, train_fraction, 10000)).scalar())
@@ -218,9 +227,16 @@ def sync_failure_prediction(runs: DataFrame, files: DataFrame,
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.1,
                             elasticNetParam=0.0, maxIter=50)
     model = Pipeline(stages=[assembler, scaler, lr]).fit(split.where(F.col("split") == "train"))
-    scored = model.transform(split)
-    p_fail = vector_to_array("probability")[1]
-    return scored.select("run_id", "dataset", "scheduled_for",
-                         F.col("try_number").cast("int").alias("try_number"), "split",
-                         p_fail.alias("failure_probability"),
-                         (p_fail >= 0.5).alias("predicted_failure"), "state")
+    scale, fitted = model.stages[1], model.stages[2]
+    # Score with built-in expressions from the fitted weights: no model object is shipped to
+    # the tasks, only one weight, mean and scale per feature.
+    margin = F.lit(float(fitted.intercept))
+    for name, w, mu, sd in zip(FAILURE_FEATURES, fitted.coefficients.toArray(),
+                               scale.mean.toArray(), scale.std.toArray()):
+        if sd > 0:
+            margin = margin + F.lit(float(w)) * (F.col(name) - F.lit(float(mu))) / F.lit(float(sd))
+    p_fail = 1 / (1 + F.exp(-margin))
+    return split.select("run_id", "dataset", "scheduled_for",
+                        F.col("try_number").cast("int").alias("try_number"), "split",
+                        p_fail.alias("failure_probability"),
+                        (p_fail >= 0.5).alias("predicted_failure"), "state")
