@@ -1,7 +1,8 @@
 """Unicode text normalisation for raw transaction fields.
 
-Spark has no built-in Unicode compatibility normalisation, so this one step is an Arrow-batched
-pandas UDF; everything after it (pattern checks, casts) is built-in.
+Spark has no built-in Unicode compatibility normalisation, so that one step is an Arrow-batched
+pandas UDF, used only for values that hold a non-ASCII character; everything else (ASCII
+stripping and upper-casing, pattern checks, casts) is built-in.
 """
 
 from __future__ import annotations
@@ -9,6 +10,8 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
@@ -27,5 +30,18 @@ def normalize_value(value: str | None) -> str | None:
 
 
 @pandas_udf(StringType())
-def normalize_text(values: pd.Series) -> pd.Series:
+def _normalize_batch(values: pd.Series) -> pd.Series:
     return values.map(normalize_value, na_action="ignore")
+
+
+# ASCII members of STRIP_CHARS, as a Java character class.
+_ASCII_SPACE = "[\\t\\n\\x0B\\f\\r ]"
+
+
+def normalize_text(col: Column) -> Column:
+    """``normalize_value`` as a column. Compatibility normalisation leaves ASCII text unchanged,
+    so ASCII values are stripped and upper-cased by built-in expressions; only values with a
+    non-ASCII character are sent to Python (the others reach it as nulls)."""
+    ascii_only = col.rlike("^[\\x00-\\x7F]*$")
+    jvm = F.upper(F.regexp_replace(col, f"^{_ASCII_SPACE}+|{_ASCII_SPACE}+$", ""))
+    return F.when(ascii_only, jvm).otherwise(_normalize_batch(F.when(~ascii_only, col)))

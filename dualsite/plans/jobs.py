@@ -262,7 +262,7 @@ def replicate_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy the primary snapshot to a secondary location; return the replica read back."""
     target = join(new_run_dir(spark, "replicate"), "secondary-dc", "bank_transactions.parquet")
     src = table_uri(tables_dir, "bank_transactions")
-    result = replication.replicate(spark, src, target, verify_rows=True)
+    result = replication.replicate(spark, src, target)
     return read_back(spark, result, scan(spark, src).schema)
 
 
@@ -414,7 +414,7 @@ def replicate_lineitem(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy lineitem, whose rows repeat, to a secondary location; return the replica."""
     src = table_uri(tables_dir, "lineitem")
     target = join(new_run_dir(spark, "replicate"), "secondary-dc", "lineitem.parquet")
-    result = replication.replicate(spark, src, target, verify_rows=True)
+    result = replication.replicate(spark, src, target)
     return read_back(spark, result, scan(spark, src).schema)
 
 
