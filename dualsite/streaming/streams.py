@@ -62,6 +62,13 @@ def event_time(ts: str = "transaction_timestamp") -> Column:
     return F.timestamp_seconds(rules.epoch_seconds(ts))
 
 
+def _wall_time(instant: Column) -> Column:
+    """An ``event_time`` instant back as the written wall time (``timestamp_ntz``)."""
+    micros = F.unix_micros(instant)
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(
+        secs=(micros / 1_000_000).cast("decimal(18,6)"))
+
+
 def epoch_log_writer(log_uri: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that writes each micro-batch once to ``<log>/epoch=<id>``."""
     def write(batch: DataFrame, epoch_id: int) -> None:
@@ -280,7 +287,7 @@ def daily_totals(spark: SparkSession, kept: str) -> DataFrame:
 # Velocity alerts --------------------------------------------------------------------------
 
 ALERT_SCHEMA = _schema(
-    "account_number string, window_start timestamp, window_end timestamp, txn_count bigint")
+    "account_number string, window_start timestamp_ntz, window_end timestamp_ntz, txn_count bigint")
 
 
 def velocity_alert_stream(spark: SparkSession, landing: str, schema: StructType, log_uri: str,
@@ -297,8 +304,8 @@ def velocity_alert_stream(spark: SparkSession, landing: str, schema: StructType,
     counts = (valid.groupBy("account_number", F.window("event_time", window, slide))
               .agg(F.count(F.lit(1)).alias("txn_count"))
               .where(F.col("txn_count") >= min_count)
-              .select("account_number", F.col("window.start").alias("window_start"),
-                      F.col("window.end").alias("window_end"), "txn_count"))
+              .select("account_number", _wall_time(F.col("window.start")).alias("window_start"),
+                      _wall_time(F.col("window.end")).alias("window_end"), "txn_count"))
     query = (counts.writeStream.outputMode("update").foreachBatch(epoch_log_writer(log_uri))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     return _run(query)

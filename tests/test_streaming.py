@@ -96,3 +96,5 @@ def test_velocity_alerts_flag_bursts(spark, scratch):
     alerts = streams.velocity_alerts(spark, log).collect()
     assert alerts and {a.account_number for a in alerts} == {"ACCT00001"}
     assert max(a.txn_count for a in alerts) == 6
+    assert (dt.datetime(2025, 6, 1, 10, 0), dt.datetime(2025, 6, 1, 11, 0)) in {
+        (a.window_start, a.window_end) for a in alerts}
