@@ -98,3 +98,23 @@ def test_velocity_alerts_flag_bursts(spark, scratch):
     assert max(a.txn_count for a in alerts) == 6
     assert (dt.datetime(2025, 6, 1, 10, 0), dt.datetime(2025, 6, 1, 11, 0)) in {
         (a.window_start, a.window_end) for a in alerts}
+
+
+def test_daily_totals_restart_gives_the_same_totals(spark, scratch):
+    batches = [
+        [_row("TXN0001", "2025-06-01 10:00:00", "2025-06-01", 1)],
+        [_row("TXN0002", "2025-06-03 00:00:00", "2025-06-03", 1),
+         _row("TXN0001", "2025-06-04 09:00:00", "2025-06-03", 2, amount=20000.0)],
+        [_row("TXN0003", "2025-06-01 23:00:00", "2025-06-04", 1),
+         _row("TXN0004", "2025-06-02 01:00:00", "2025-06-04", 2)],
+        [_row("TXN0003", "2025-06-03 05:00:00", "2025-06-05", 1)],
+    ]
+    landing, kept, ck = (os.path.join(scratch, p) for p in ("landing", "kept", "ck"))
+    _land(spark, landing, batches[:2])
+    schema = spark.read.parquet(landing).schema
+    streams.daily_totals_stream(spark, landing, schema, kept, ck)
+    _land(spark, landing, batches[2:])
+    streams.daily_totals_stream(spark, landing, schema, kept, ck)
+    got = sorted(rows_of_spark(streams.daily_totals(spark, kept)))
+    assert got == [("ACCT00001", "2025-06-01", 1, "10000"), ("ACCT00001", "2025-06-02", 1, "10000"),
+                   ("ACCT00001", "2025-06-03", 1, "10000")]
