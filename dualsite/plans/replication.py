@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dualsite.operators.cleaning import validate_transactions
+from dualsite.operators.cleaning import (SNAPSHOT_COLUMNS, latest_per_id, valid_rows,
+                                         validate_transactions)
 from dualsite.operators.compare import batch_sync_status, compare
 from dualsite.sources.generator import generate_transactions
 from dualsite.sources.snapshot import SnapshotResult, scan, write_snapshot
@@ -277,8 +278,6 @@ def merge_batch(spark: SparkSession, snapshot_uri: str, batch_rows: DataFrame) -
     snapshot replaces the old one only once it is complete; merging the same batch again gives
     the same snapshot.
     """
-    from dualsite.operators.cleaning import SNAPSHOT_COLUMNS, latest_per_id, valid_rows
-
     current = spark.read.parquet(snapshot_uri)
     incoming = valid_rows(batch_rows.select(*SNAPSHOT_COLUMNS)).select(*SNAPSHOT_COLUMNS)
     merged = latest_per_id(current.select(*SNAPSHOT_COLUMNS).unionByName(incoming))

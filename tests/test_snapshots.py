@@ -9,8 +9,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, DateType, DecimalType,
-                               DoubleType, IntegerType, MapType, StringType, StructField,
-                               StructType)
+                               IntegerType, MapType, StringType, StructField, StructType)
 
 from conftest import rows_of_spark
 from dualsite.operators.compare import SchemaMismatch, compare
@@ -115,11 +114,14 @@ def test_schema_mismatch_fails_before_rows(spark):
 
 def test_mixed_file_schemas_are_merged(spark, scratch):
     src = os.path.join(scratch, "mixed")
-    spark.createDataFrame([(1,)], "a int").write.parquet(os.path.join(src, "f1"))
-    spark.createDataFrame([(2, "b")], "a int, b string").write.parquet(os.path.join(src, "f2"))
-    spark.createDataFrame([(3, 1.5)], "a int, c double").write.parquet(os.path.join(src, "f3"))
-    df = spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true").parquet(src)
+    spark.createDataFrame([(1,)], "a int").write.mode("append").parquet(src)
+    spark.createDataFrame([(2, "b")], "a int, b string").write.mode("append").parquet(src)
+    spark.createDataFrame([(3, 1.5)], "a int, c double").write.mode("append").parquet(src)
+    df = scan(spark, src)
     assert sorted(df.columns) == ["a", "b", "c"] and df.count() == 3
+    dst = os.path.join(scratch, "mixed-copy")
+    replication.replicate(spark, src, dst, verify_rows=True)
+    assert sorted(scan(spark, dst).columns) == ["a", "b", "c"]
 
 
 def test_partition_text_survives_with_an_explicit_schema(spark, scratch):
