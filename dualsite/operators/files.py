@@ -75,7 +75,21 @@ def unfinished_datasets(files: DataFrame) -> DataFrame:
         F.col("files_after_marker") == 0, F.lit(False)))
 
 
-# DuckDB reference SQL over dataset_files.
+def untrusted_files(files: DataFrame, runs: DataFrame) -> DataFrame:
+    """Data files whose writing try did not succeed, or whose try is not in the job log.
+
+    A file left by a failed, killed or skipped try may be partial; a sync should neither copy
+    nor count it. The job log is reduced to one state per run id and joined on that id.
+    """
+    states = runs.dropDuplicates(["run_id"]).select("run_id", F.col("state").alias("run_state"))
+    data = _data_files(files).select("dataset", "site", "file_path", "run_id", "size_bytes")
+    joined = data.join(states, "run_id", "left")
+    return (joined.where(~F.col("run_state").eqNullSafe(F.lit("success")))
+            .select("dataset", "site", "file_path", "run_id",
+                    F.coalesce("run_state", F.lit("unknown")).alias("run_state"), "size_bytes"))
+
+
+# DuckDB reference SQL over dataset_files and sync_runs.
 DATASET_STORAGE_SUMMARY_SQL = """
 SELECT dataset, site, count(*)::BIGINT AS data_files, sum(size_bytes)::BIGINT AS total_bytes,
        CASE WHEN count(*) = count(row_count) THEN sum(row_count) END::BIGINT AS total_rows,
@@ -111,3 +125,11 @@ SELECT d.dataset, d.site, count(*)::BIGINT AS data_files, bool_or(m.marker_at IS
 FROM dataset_files d LEFT JOIN m USING (dataset, site)
 WHERE NOT d.is_marker GROUP BY 1, 2
 """
+
+
+UNTRUSTED_FILES_SQL = """
+WITH states AS (SELECT run_id, any_value(state) AS state FROM sync_runs GROUP BY run_id)
+SELECT f.dataset, f.site, f.file_path, f.run_id, coalesce(s.state, 'unknown') AS run_state, f.size_bytes
+FROM dataset_files f LEFT JOIN states s ON s.run_id = f.run_id
+WHERE NOT f.is_marker AND s.state IS DISTINCT FROM 'success'
+"""

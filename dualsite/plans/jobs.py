@@ -387,6 +387,11 @@ def unfinished_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.unfinished_datasets(table(spark, tables_dir, "dataset_files"))
 
 
+def untrusted_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return files.untrusted_files(table(spark, tables_dir, "dataset_files"),
+                                 table(spark, tables_dir, "sync_runs"))
+
+
 # Generic snapshot operators over any table -------------------------------------------------
 
 def parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,6 +71,7 @@ CASES = {
     "compaction_candidates": (jobs.compaction_candidates, files.COMPACTION_CANDIDATES_SQL),
     "file_listing_reconcile": (jobs.file_listing_reconcile, files.FILE_LISTING_RECONCILE_SQL),
     "unfinished_datasets": (jobs.unfinished_datasets, files.UNFINISHED_DATASETS_SQL),
+    "untrusted_files": (jobs.untrusted_files, files.UNTRUSTED_FILES_SQL),
     "parquet_scan": (jobs.parquet_scan, jobs.PARQUET_SCAN_SQL),
     "readback_count": (jobs.readback_count, jobs.READBACK_COUNT_SQL),
     "preview_orders": (jobs.preview_orders, jobs.PREVIEW_ORDERS_SQL),
