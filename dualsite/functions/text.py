@@ -7,9 +7,11 @@ stripping and upper-casing, pattern checks, casts) is built-in.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -21,6 +23,10 @@ STRIP_CHARS = ("\u0009\u000a\u000b\u000c\u000d\u0020\u0085\u00a0\u1680"
                "\u2028\u2029\u202f\u205f\u3000"
                "\u200b")
 
+# Python workers receive this module's functions by value, so they need only pandas, not
+# this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def normalize_value(value: str | None) -> str | None:
     """NFKC, strip surrounding white space (and U+200B), upper-case."""

@@ -14,9 +14,11 @@ the table's size every trigger.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 from collections.abc import Callable
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,6 +35,10 @@ _TYPES = {"string": StringType(), "bigint": LongType(), "double": DoubleType(),
           "date": DateType(), "timestamp": TimestampType(), "timestamp_ntz": TimestampNTZType(),
           "boolean": BooleanType()}
 
+# Python workers receive this module's functions by value, so they need only pandas, not
+# this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _schema(columns: str) -> StructType:
     """A schema from ``"name type, name type"`` text, without a session."""
