@@ -1,4 +1,4 @@
-"""Generator properties and the F2 seeded rows."""
+"""Generator properties and the rows seed 42 gives."""
 
 from __future__ import annotations
 
