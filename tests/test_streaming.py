@@ -23,6 +23,7 @@ def _land(spark, landing, batches):
 
 
 def _row(tid, ts, batch, minute, acct="ACCT00001", typ="DEPOSIT", amount=10000.0):
+    """A made-up transaction for the tests, landed ``minute`` minutes after its batch run."""
     landed = dt.datetime.fromisoformat(batch) + dt.timedelta(hours=10, minutes=minute)
     return (tid, acct, typ, amount, ts, batch, landed)
 
