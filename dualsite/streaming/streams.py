@@ -112,6 +112,27 @@ def _run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def _start_with(spark: SparkSession, settings: dict[str, str], writer) -> StreamingQuery:
+    """Start ``writer`` with ``settings`` in force; the query keeps them, the session is
+    restored. A query runs on a copy of the session's settings taken at start."""
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        return writer.start()
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def _state_settings(state_partitions: int | None) -> dict[str, str]:
+    """Settings fixed at a stateful query's first start: the number of state partitions."""
+    return {} if state_partitions is None else {"spark.sql.shuffle.partitions": str(state_partitions)}
+
+
 # Replication ------------------------------------------------------------------------------
 
 def replicate_stream(spark: SparkSession, landing: str, schema: StructType, replica: str,
@@ -159,7 +180,8 @@ def accepted_table(spark: SparkSession, accepted_log: str) -> DataFrame:
 # Ledger corrections -----------------------------------------------------------------------
 
 def corrections_stream(spark: SparkSession, landing: str, schema: StructType, log_uri: str,
-                       checkpoint: str, files_per_trigger: int | None = None) -> StreamingQuery:
+                       checkpoint: str, files_per_trigger: int | None = None,
+                       state_partitions: int | None = None) -> StreamingQuery:
     """Keep, in streaming state, the change with the greatest ``change_id`` per transaction id.
 
     Out-of-order and repeated changes cannot lower a key's state, so a delete stays in force
@@ -169,9 +191,9 @@ def corrections_stream(spark: SparkSession, landing: str, schema: StructType, lo
     latest = (stream.groupBy("transaction_id")
               .agg(F.max(F.struct("change_id", "op", *IMAGE_COLUMNS)).alias("c"))
               .select("transaction_id", "c.change_id", "c.op", *[f"c.{c}" for c in IMAGE_COLUMNS]))
-    query = (latest.writeStream.outputMode("update").foreachBatch(epoch_log_writer(log_uri))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    return _run(query)
+    writer = (latest.writeStream.outputMode("update").foreachBatch(epoch_log_writer(log_uri))
+              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    return _run(_start_with(spark, _state_settings(state_partitions), writer))
 
 
 CHANGE_SCHEMA = _schema(
@@ -227,26 +249,10 @@ def _first_in_batch(key, batches, state: GroupState):
         _FIRST_SCHEMA.names]
 
 
-def _start_with(spark: SparkSession, settings: dict[str, str], writer) -> StreamingQuery:
-    """Start ``writer`` with ``settings`` in force; the query keeps them, the session is
-    restored. A query runs on a copy of the session's settings taken at start."""
-    previous = {k: spark.conf.get(k, None) for k in settings}
-    for k, v in settings.items():
-        spark.conf.set(k, v)
-    try:
-        return writer.start()
-    finally:
-        for k, v in previous.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-
-
 def daily_totals_stream(spark: SparkSession, landing: str, schema: StructType, kept: str,
                         checkpoint: str, lateness: str = DAILY_LATENESS,
-                        files_per_trigger: int | None = 1,
-                        buckets: int | None = None) -> StreamingQuery:
+                        files_per_trigger: int | None = 1, buckets: int | None = None,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Keep first deliveries of valid rows whose day is still open, through the exactly-once
     file sink; ``daily_totals`` sums them per account and day.
 
@@ -263,7 +269,8 @@ def daily_totals_stream(spark: SparkSession, landing: str, schema: StructType, k
     a constant epoch-zero watermark upstream makes it readable there. The deduplication state
     holds one key per id; a RocksDB state store keeps it off the heap at scale.
     """
-    n_buckets = buckets or max(64, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    partitions = state_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = buckets or max(64, 4 * partitions)
     valid = source_stream(spark, landing, schema, files_per_trigger).where(rules.is_valid())
     floor = (valid.select(*SNAPSHOT_COLUMNS)
              .withColumn("floor_time", F.lit(0).cast("timestamp"))
@@ -278,7 +285,8 @@ def daily_totals_stream(spark: SparkSession, landing: str, schema: StructType, k
     writer = (on_time.writeStream.format("parquet").option("path", kept)
               .option("checkpointLocation", checkpoint).outputMode("append")
               .trigger(availableNow=True))
-    return _run(_start_with(spark, _GLOBAL_WATERMARK, writer))
+    settings = _GLOBAL_WATERMARK | _state_settings(state_partitions)
+    return _run(_start_with(spark, settings, writer))
 
 
 def daily_totals(spark: SparkSession, kept: str) -> DataFrame:
@@ -299,7 +307,8 @@ ALERT_SCHEMA = _schema(
 def velocity_alert_stream(spark: SparkSession, landing: str, schema: StructType, log_uri: str,
                           checkpoint: str, window: str = "1 hour", slide: str = "10 minutes",
                           min_count: int = 5, lateness: str = DAILY_LATENESS,
-                          files_per_trigger: int | None = 1) -> StreamingQuery:
+                          files_per_trigger: int | None = 1,
+                          state_partitions: int | None = None) -> StreamingQuery:
     """Burst alerts: accounts with at least ``min_count`` valid transactions in a sliding
     event-time window. Repeated ids are dropped within the watermark, and windows older than
     the watermark are evicted, so both state stores stay bounded."""
@@ -312,9 +321,9 @@ def velocity_alert_stream(spark: SparkSession, landing: str, schema: StructType,
               .where(F.col("txn_count") >= min_count)
               .select("account_number", _wall_time(F.col("window.start")).alias("window_start"),
                       _wall_time(F.col("window.end")).alias("window_end"), "txn_count"))
-    query = (counts.writeStream.outputMode("update").foreachBatch(epoch_log_writer(log_uri))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    return _run(query)
+    writer = (counts.writeStream.outputMode("update").foreachBatch(epoch_log_writer(log_uri))
+              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    return _run(_start_with(spark, _state_settings(state_partitions), writer))
 
 
 def velocity_alerts(spark: SparkSession, log_uri: str) -> DataFrame:
