@@ -322,15 +322,16 @@ def sampled_audit(source: DataFrame, replica: DataFrame, rate: float = 0.05, see
     An id is sampled when a seeded hash of it falls below ``rate``, so both sites pick the same
     ids and the filter runs before any shuffle; only sampled rows are compared (whole rows, as
     multisets per id). Returns the sample size, differing ids, the estimated share with a
-    Wilson interval at ``z`` standard errors, and the estimated number of differing ids.
+    Wilson interval at ``z`` standard errors, and the estimated number of differing ids (the
+    share times a HyperLogLog estimate of all ids, so no full distinct is shuffled).
     """
     check_schemas(source, replica)
     scale = 1 << 20
     picked = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(scale)) < F.lit(int(rate * scale))
     s, r = source.where(picked), replica.where(picked)
     per_id = keyed_diff(s, r, key)
-    total_ids = (source.select(key).unionByName(replica.select(key)).distinct()
-                 .agg(F.count(F.lit(1)))).scalar()
+    total_ids = (source.select(key).unionByName(replica.select(key))
+                 .agg(F.approx_count_distinct(key, 0.01))).scalar()
     counted = per_id.agg(F.count(F.lit(1)).alias("sampled_ids"),
                          F.count_if((F.col("missing_rows") > 0) | (F.col("extra_rows") > 0))
                          .alias("differing_ids"))

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dualsite.functions.rules import TRANSACTION_TYPES, cents, txn_date
-from dualsite.operators.accounts import lookup_join
 from dualsite.operators.runs import INGEST_WAIT_SECONDS, unique_tries
 from dualsite.sources.storage import work_root
 
@@ -93,9 +92,9 @@ def account_segments(clean: DataFrame, accounts: DataFrame, k: int = 5,
 def transaction_anomaly_scores(clean: DataFrame) -> DataFrame:
     """Score each clean transaction by how unusual it is for its own account.
 
-    Three parts, each computed from one per-account aggregation joined back to the rows (the
-    per-account table is broadcast when a bounded probe shows it is small, so a hot account
-    does not land in one join task):
+    Three parts, each computed from one per-account aggregation joined back to the rows.
+    Adaptive execution sees the per-account table's real size after its shuffle: it broadcasts
+    it when small, and otherwise splits a hot account's partition in the sort-merge join:
     ``amount_z`` (distance of the amount from the account's mean in standard deviations),
     ``type_rarity`` (one minus the account's share of that type) and ``time_rarity`` (one minus
     the account's share of that part of the day). ``score`` is ``|amount_z|`` plus both
@@ -110,7 +109,7 @@ def transaction_anomaly_scores(clean: DataFrame) -> DataFrame:
         *[(F.count_if(part == i) / n).alias(f"part_{i}") for i in range(len(DAY_PARTS))])
     rows = clean.select("transaction_id", "account_number", "transaction_type", "amount",
                         "transaction_timestamp", part.alias("part"))
-    joined = lookup_join(rows, stats, ["account_number"], "inner")
+    joined = rows.join(stats, "account_number")
     type_share = F.coalesce(*[F.when(typ == t, F.col(f"type_{t}")) for t in TRANSACTION_TYPES],
                             F.lit(0.0))
     part_share = F.coalesce(*[F.when(F.col("part") == i, F.col(f"part_{i}"))
