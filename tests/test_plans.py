@@ -148,3 +148,48 @@ def test_replication_rejects_an_unfinished_source_on_request(spark, scratch):
     os.remove(os.path.join(src, "_SUCCESS"))
     with pytest.raises(replication.ReplicationError):
         replication.replicate(spark, src, os.path.join(scratch, "dst"), require_marker=True)
+
+
+def test_incremental_sync_finishes_after_a_stop(spark, sf0001, scratch, monkeypatch):
+    primary, replica = _bank(spark, sf0001), _replica(spark, sf0001)
+    uri = os.path.join(scratch, "replica")
+    write_snapshot(replica, uri, partition_by=("ingest_batch",))
+    real_rename = Storage.rename
+    calls = {"n": 0}
+
+    def stop_after_three(self, src, dst):
+        calls["n"] += 1
+        if calls["n"] > 3:
+            raise OSError("stopped")
+        return real_rename(self, src, dst)
+
+    monkeypatch.setattr(Storage, "rename", stop_after_three)
+    with pytest.raises(OSError):
+        replication.incremental_sync(spark, primary, uri)
+    monkeypatch.setattr(Storage, "rename", real_rename)
+    replication.incremental_sync(spark, primary, uri)
+    assert compare(primary, spark.read.schema(primary.schema).parquet(uri)).first()["in_sync"]
+
+
+def test_failed_compaction_keeps_the_old_files(spark, sf0001, scratch, monkeypatch):
+    rows = _bank(spark, sf0001)
+    uri = os.path.join(scratch, "small")
+    write_snapshot(rows.repartition(6), uri)
+    before = sorted(f.path for f in Storage(spark).data_files(uri))
+
+    def refuse(source):
+        def check(staged):
+            raise replication.ReplicationError("refused")
+        return check
+
+    monkeypatch.setattr(replication, "replica_check", refuse)
+    with pytest.raises(replication.ReplicationError):
+        replication.compact(spark, uri, target_bytes=1 << 30)
+    assert sorted(f.path for f in Storage(spark).data_files(uri)) == before
+
+
+def test_corrections_job_rerun_is_a_no_op(spark, odd):
+    from dualsite.plans import jobs
+    first = jobs.apply_corrections(spark, odd)
+    second = jobs.apply_corrections(spark, odd)
+    assert compare(first, second).first()["in_sync"]
