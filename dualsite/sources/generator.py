@@ -8,6 +8,7 @@ in the 13 days from 2025-06-01.
 
 from __future__ import annotations
 
+import math
 import random
 from collections.abc import Sequence
 
@@ -57,9 +58,23 @@ def new_seed() -> int:
     return random.SystemRandom().randrange(1 << 31)
 
 
+# Rows per generated partition: at most this many, and no partition smaller than the minimum
+# unless the whole run is.
+MAX_ROWS_PER_PARTITION = 2_000_000
+MIN_ROWS_PER_PARTITION = 10_000
+
+
+def default_partitions(spark: SparkSession, n: int) -> int:
+    """Enough partitions to keep every core busy and each partition bounded in size."""
+    by_size = math.ceil(n / MAX_ROWS_PER_PARTITION)
+    by_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n / MIN_ROWS_PER_PARTITION))
+    return max(1, by_size, by_cores)
+
+
 def generate_transactions(spark: SparkSession, n: int = 100, seed: int | None = None,
                           accounts: int = 20, partitions: int | None = None) -> DataFrame:
-    """``n`` synthetic transactions with the published schema, spread over ``partitions``."""
+    """``n`` synthetic transactions with the published schema, spread over ``partitions``
+    (by default enough to use every core, with bounded partitions)."""
     seed = new_seed() if seed is None else seed
-    ids = spark.range(0, n, 1, partitions) if partitions else spark.range(0, n)
+    ids = spark.range(0, n, 1, partitions or default_partitions(spark, n))
     return bind_schema(ids.select(*transactions_from_index(F.col("id"), seed, accounts)))
