@@ -200,7 +200,7 @@ def incremental_sync(spark: SparkSession, primary: DataFrame, replica_uri: str,
                 staged_dirs[name] = entry.path
     live_dirs = {e.path.rstrip("/").rsplit("/", 1)[-1]: e.path
                  for e in storage.list_dir(replica_uri) if e.is_dir}
-    values = {b: _partition_dir_name(spark, key, b) for b in actions}
+    values = {b: f"{key}={storage.escape_path_name(str(b))}" for b in actions}
     for batch, (action, _) in actions.items():
         if action == "unchanged":
             continue
@@ -215,20 +215,6 @@ def incremental_sync(spark: SparkSession, primary: DataFrame, replica_uri: str,
     return spark.createDataFrame(rows, f"{key} string, action string, rows_after bigint")
 
 
-def _partition_value(spark: SparkSession, directory: str) -> str | None:
-    value = directory.split("=", 1)[1]
-    if value == "__HIVE_DEFAULT_PARTITION__":
-        return None
-    return spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog \
-        .ExternalCatalogUtils.unescapePathName(value)
-
-
-def _partition_dir_name(spark: SparkSession, key: str, value: str) -> str:
-    escaped = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog \
-        .ExternalCatalogUtils.escapePathName(str(value))
-    return f"{key}={escaped}"
-
-
 def compact(spark: SparkSession, uri: str, target_bytes: int = 128 * 1024 * 1024,
             partition_by: tuple[str, ...] = (), schema: StructType | None = None,
             verify_rows: bool = True) -> SnapshotResult:
@@ -253,7 +239,7 @@ def compact(spark: SparkSession, uri: str, target_bytes: int = 128 * 1024 * 1024
             sizes[dirs] = sizes.get(dirs, 0) + f.size
         rows = []
         for dirs, size in sizes.items():
-            values = [_partition_value(spark, d) for d in dirs]
+            values = [storage.partition_value(d) for d in dirs]
             rows.append(tuple(values) + (max(1, math.ceil(size / target_bytes)),))
         per_part = spark.createDataFrame(
             rows, ", ".join(f"__p{i} string" for i in range(len(partition_by))) + ", __files int")

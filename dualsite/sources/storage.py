@@ -108,6 +108,20 @@ class Storage:
     def has_marker(self, uri: str) -> bool:
         return self.exists(join(uri, SUCCESS_MARKER))
 
+    def _catalog_utils(self):
+        return self._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+
+    def escape_path_name(self, value: str) -> str:
+        """A partition value as Spark writes it in a ``key=value`` directory name."""
+        return str(self._catalog_utils().escapePathName(value))
+
+    def partition_value(self, directory: str) -> str | None:
+        """The value of a ``key=value`` directory name; null for Spark's null partition."""
+        value = directory.split("=", 1)[1]
+        if value == "__HIVE_DEFAULT_PARTITION__":
+            return None
+        return str(self._catalog_utils().unescapePathName(value))
+
 
 def join(base: str, *parts: str) -> str:
     out = base.rstrip("/")
