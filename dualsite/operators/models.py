@@ -16,7 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dualsite.functions.rules import TRANSACTION_TYPES, cents, txn_date
+from dualsite.functions.rules import OUTFLOW_TYPES, TRANSACTION_TYPES, cents, txn_date
+from dualsite.operators.accounts import lookup_join
 from dualsite.operators.runs import INGEST_WAIT_SECONDS, unique_tries
 from dualsite.sources.storage import work_root
 
@@ -89,16 +90,20 @@ def account_segments(clean: DataFrame, accounts: DataFrame, k: int = 5,
                          distance.alias("distance"), "account_kind", *PROFILE_FEATURES)
 
 
-def transaction_anomaly_scores(clean: DataFrame) -> DataFrame:
+def transaction_anomaly_scores(clean: DataFrame, accounts: DataFrame) -> DataFrame:
     """Score each clean transaction by how unusual it is for its own account.
 
-    Three parts, each computed from one per-account aggregation joined back to the rows.
-    Adaptive execution sees the per-account table's real size after its shuffle: it broadcasts
-    it when small, and otherwise splits a hot account's partition in the sort-merge join:
-    ``amount_z`` (distance of the amount from the account's mean in standard deviations),
-    ``type_rarity`` (one minus the account's share of that type) and ``time_rarity`` (one minus
-    the account's share of that part of the day). ``score`` is ``|amount_z|`` plus both
-    rarities; accounts with one transaction score only on rarity (z is 0).
+    Four parts: ``amount_z`` (distance of the amount from the account's mean in standard
+    deviations), ``type_rarity`` (one minus the account's share of that type), ``time_rarity``
+    (one minus the account's share of that part of the day) and ``limit_excess`` (how far an
+    outflow alone exceeds the account's daily limit, as a fraction of the limit; 0 without a
+    limit or below it). ``score`` is ``|amount_z|`` plus the other three; accounts with one
+    transaction have ``amount_z`` 0.
+
+    The per-account statistics come from one aggregation joined back to the rows; adaptive
+    execution sees that table's real size after its shuffle, broadcasts it when small and
+    otherwise splits a hot account's partition in the sort-merge join. The daily limits are
+    broadcast only when a bounded probe shows the account list is small.
     """
     typ = F.col("transaction_type")
     part = F.floor(_hour() / 6).cast("int")
@@ -109,17 +114,21 @@ def transaction_anomaly_scores(clean: DataFrame) -> DataFrame:
         *[(F.count_if(part == i) / n).alias(f"part_{i}") for i in range(len(DAY_PARTS))])
     rows = clean.select("transaction_id", "account_number", "transaction_type", "amount",
                         "transaction_timestamp", part.alias("part"))
-    joined = rows.join(stats, "account_number")
+    limits = accounts.select("account_number", "daily_limit")
+    joined = lookup_join(rows.join(stats, "account_number"), limits, ["account_number"])
     type_share = F.coalesce(*[F.when(typ == t, F.col(f"type_{t}")) for t in TRANSACTION_TYPES],
                             F.lit(0.0))
     part_share = F.coalesce(*[F.when(F.col("part") == i, F.col(f"part_{i}"))
                               for i in range(len(DAY_PARTS))], F.lit(0.0))
     z = F.when(F.col("sd") > 0, (F.col("amount") - F.col("mean")) / F.col("sd")).otherwise(0.0)
+    limit = F.col("daily_limit")
+    excess = F.coalesce(F.when(typ.isin(*OUTFLOW_TYPES) & (limit > 0),
+                               F.greatest(F.col("amount") / limit - 1, F.lit(0.0))), F.lit(0.0))
     return joined.select(
         "transaction_id", "account_number", "transaction_type", "amount",
         "transaction_timestamp", z.alias("amount_z"), (1 - type_share).alias("type_rarity"),
-        (1 - part_share).alias("time_rarity"),
-        (F.abs(z) + (1 - type_share) + (1 - part_share)).alias("score"))
+        (1 - part_share).alias("time_rarity"), excess.alias("limit_excess"),
+        (F.abs(z) + (1 - type_share) + (1 - part_share) + excess).alias("score"))
 
 
 def daily_volume_forecast(clean: DataFrame, horizon_days: int = 7) -> DataFrame:

@@ -329,7 +329,8 @@ def account_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def transaction_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.transaction_anomaly_scores(_clean(spark, tables_dir))
+    return models.transaction_anomaly_scores(_clean(spark, tables_dir),
+                                             table(spark, tables_dir, "accounts"))
 
 
 def daily_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

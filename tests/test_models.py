@@ -28,7 +28,14 @@ def test_anomaly_scores_match_pandas(spark, odd):
     pdf["z"] = np.where(pdf["sd"] > 0, (pdf["amount"] - pdf["mean"]) / pdf["sd"].replace(0, 1), 0.0)
     pdf["type_share"] = pdf.groupby(["account_number", "transaction_type"])["amount"].transform("size") / g["amount"].transform("size")
     pdf["part_share"] = pdf.groupby(["account_number", "part"])["amount"].transform("size") / g["amount"].transform("size")
-    want = dict(zip(pdf["transaction_id"], np.abs(pdf["z"]) + 2 - pdf["type_share"] - pdf["part_share"]))
+    limits = spark.read.parquet(os.path.join(odd, "accounts.parquet")).select(
+        "account_number", "daily_limit").toPandas()
+    pdf = pdf.merge(limits, on="account_number", how="left")
+    outflow = pdf["transaction_type"].isin(["WITHDRAWAL", "TRANSFER", "PAYMENT"]) & (pdf["daily_limit"] > 0)
+    pdf["excess"] = np.where(outflow, np.maximum(pdf["amount"] / pdf["daily_limit"] - 1, 0), 0.0)
+    pdf["excess"] = pdf["excess"].fillna(0.0)
+    want = dict(zip(pdf["transaction_id"],
+                    np.abs(pdf["z"]) + 2 - pdf["type_share"] - pdf["part_share"] + pdf["excess"]))
     got = {r.transaction_id: r.score for r in jobs.transaction_anomaly_scores(spark, odd).collect()}
     assert set(got) == set(want)
     for tid, score in want.items():
