@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import rows_of_spark
@@ -119,3 +120,34 @@ def test_daily_totals_restart_gives_the_same_totals(spark, scratch):
     got = sorted(rows_of_spark(streams.daily_totals(spark, kept)))
     assert got == [("ACCT00001", "2025-06-01", 1, "10000"), ("ACCT00001", "2025-06-02", 1, "10000"),
                    ("ACCT00001", "2025-06-03", 1, "10000")]
+
+
+def test_ingest_stream_restart_loses_and_repeats_nothing(spark, odd, scratch):
+    rows = spark.read.parquet(os.path.join(odd, "bank_transactions.parquet"))
+    batches = sorted(r[0] for r in rows.select("ingest_batch").distinct().collect())
+    landing, accepted, held, ck = (os.path.join(scratch, p) for p in
+                                   ("landing", "accepted", "quarantine", "ck"))
+    half = len(batches) // 2
+    for part in (batches[:half], batches[half:]):
+        for batch in part:
+            rows.where(F.col("ingest_batch") == batch).coalesce(1).write.mode("append").parquet(landing)
+        streams.ingest_stream(spark, landing, rows.schema, accepted, held, ck, files_per_trigger=4)
+    assert compare(clean_transactions(rows), streams.accepted_table(spark, accepted)).first()["in_sync"]
+    assert compare(quarantine(rows), spark.read.parquet(held)).first()["in_sync"]
+
+
+def test_corrections_stream_restart_keeps_deletes(spark, odd, scratch):
+    feed = spark.read.parquet(os.path.join(odd, "txn_corrections.parquet"))
+    clean = clean_transactions(spark.read.parquet(os.path.join(odd, "bank_transactions.parquet")))
+    landing, log, ck = (os.path.join(scratch, p) for p in ("landing", "log", "ck"))
+    n = feed.count()
+    # Newest changes land first, so older changes (including older ones for deleted ids) arrive
+    # after a restart and must not bring rows back.
+    ranked = feed.withColumn("r", F.row_number().over(
+        Window.orderBy(F.col("change_id").desc())))
+    for lo, hi in ((0, n // 2), (n // 2, n + 1)):
+        part = ranked.where((F.col("r") > lo) & (F.col("r") <= hi)).drop("r")
+        part.coalesce(1).write.mode("append").parquet(landing)
+        streams.corrections_stream(spark, landing, feed.schema, log, ck, files_per_trigger=1)
+    got = streams.corrected_snapshot(spark, clean, log)
+    assert compare(apply_corrections(clean, feed), got).first()["in_sync"]
