@@ -220,7 +220,9 @@ def compact(spark: SparkSession, uri: str, target_bytes: int = 128 * 1024 * 1024
             verify_rows: bool = True) -> SnapshotResult:
     """Rewrite the dataset at ``uri`` into about ``total bytes / target_bytes`` files.
 
-    An unpartitioned dataset is redistributed round-robin into that many even files. A
+    An unpartitioned dataset is coalesced into that many tasks without a shuffle: the scan
+    already packs small files into splits of about the target size, and neighbouring splits are
+    concatenated. A
     partitioned one gets, per partition value, as many files as its own bytes need, by hashing
     rows into that many buckets, so a large partition is spread over several tasks. The
     compacted copy must read back equal to the old rows before it replaces them.
@@ -230,7 +232,7 @@ def compact(spark: SparkSession, uri: str, target_bytes: int = 128 * 1024 * 1024
     total = sum(f.size for f in files)
     df = scan(spark, uri, schema)
     if not partition_by:
-        out = df.repartition(max(1, math.ceil(total / target_bytes)))
+        out = df.coalesce(max(1, math.ceil(total / target_bytes)))
     else:
         root = storage.qualify(uri).rstrip("/")
         sizes: dict[tuple, int] = {}
