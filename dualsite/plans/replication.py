@@ -60,6 +60,16 @@ def replicate(spark: SparkSession, source: str, target: str, schema: StructType
     return write_snapshot(df, target, partition_by, source_uri=source, check=check)
 
 
+def _copy_checked(spark: SparkSession, source: str, target: str, check) -> SnapshotResult:
+    """``replicate`` of a finished source with a caller's check of the staged copy."""
+    storage = Storage(spark)
+    if overlaps(storage, source, target):
+        raise ValueError(f"source {source} and target {target} overlap")
+    if not storage.has_marker(source):
+        raise ReplicationError(f"source {source} has no completion marker")
+    return write_snapshot(scan(spark, source), target, source_uri=source, check=check)
+
+
 def failback_restore(spark: SparkSession, replica: str, primary: str,
                      schema: StructType | None = None) -> SnapshotResult:
     """Rebuild the primary snapshot from the secondary replica, with the same safety rules as
@@ -78,9 +88,9 @@ def ingest_and_replicate(spark: SparkSession, primary: str, secondary: str, n: i
                          generated: DataFrame | None = None) -> DataFrame:
     """Ingest, validate, replicate, validate the replica; stop at the first failed stage.
 
-    The replica changes only after the ingest and its validation succeed, and the staged replica
-    must equal the primary before it replaces the previous one. Returns one row per stage run:
-    ``stage``, ``row_count``, ``ok``.
+    The replica changes only after the ingest and its validation succeed. The replica is
+    validated on its staged copy, before it replaces the previous one, so a differing copy is
+    never published. Returns one row per stage run: ``stage``, ``row_count``, ``ok``.
     """
     stages: list[tuple[str, int, bool]] = []
     rows = generated if generated is not None else generate_transactions(spark, n, seed,
@@ -93,10 +103,22 @@ def ingest_and_replicate(spark: SparkSession, primary: str, secondary: str, n: i
     ok = all(v == 0 for v in report.values())
     stages.append(("validate_ingest", published.row_count, ok))
     if ok:
-        copied = replicate(spark, primary, secondary, require_marker=True, verify_rows=True)
-        stages.append(("replicate", copied.row_count, True))
-        check = compare(scan(spark, primary), scan(spark, secondary)).first()
-        stages.append(("validate_replica", int(check["replica_rows"]), bool(check["in_sync"])))
+        source = scan(spark, primary)
+        reports = []
+
+        def validate_staged(staged: DataFrame) -> None:
+            reports.append(compare(source, staged).first())
+            if not reports[-1]["in_sync"]:
+                raise ReplicationError("staged replica differs from the primary")
+
+        try:
+            copied = _copy_checked(spark, primary, secondary, validate_staged)
+            stages.append(("replicate", copied.row_count, True))
+        except ReplicationError:
+            stages.append(("replicate", 0, False))
+        if reports:
+            stages.append(("validate_replica", int(reports[-1]["replica_rows"]),
+                           bool(reports[-1]["in_sync"])))
     return spark.createDataFrame(stages, "stage string, row_count bigint, ok boolean")
 
 

@@ -230,3 +230,17 @@ def test_failback_keeps_damaged_primary_aside(spark, scratch):
     assert result.replaced and result.row_count == 30
     assert compare(scan(spark, replica), scan(spark, primary)).first()["in_sync"]
     assert scan(spark, result.previous_uri).collect()[0]["x"] == "junk"
+
+
+def test_differing_staged_replica_is_never_published(spark, scratch, monkeypatch):
+    primary, secondary = os.path.join(scratch, "p"), os.path.join(scratch, "s")
+    write_snapshot(generate_transactions(spark, 10, seed=9), secondary)
+    real = replication.compare
+
+    def drifted(source, staged):
+        return real(source, staged.limit(1))
+
+    monkeypatch.setattr(replication, "compare", drifted)
+    stages = replication.ingest_and_replicate(spark, primary, secondary, n=50, seed=3).collect()
+    assert [(s.stage, s.ok) for s in stages][-2:] == [("replicate", False), ("validate_replica", False)]
+    assert scan(spark, secondary).count() == 10
