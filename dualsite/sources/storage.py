@@ -154,10 +154,11 @@ def work_root(spark: SparkSession) -> str:
     local-mode session without the setting gets a fresh local folder, which is then also set as
     the session's checkpoint directory.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    context_dir = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context_dir
     if configured:
+        if not context_dir:
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
