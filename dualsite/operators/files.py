@@ -89,6 +89,21 @@ def untrusted_files(files: DataFrame, runs: DataFrame) -> DataFrame:
                     F.coalesce("run_state", F.lit("unknown")).alias("run_state"), "size_bytes"))
 
 
+
+def file_lineage(files: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per (dataset, site, writing run): data files and bytes, with that run's job, slot and
+    state; files with no run id, or one missing from the log, form one group with nulls.
+
+    Listings are reduced to one row per (dataset, site, run) before meeting the job log, so the
+    join sees one row per run rather than per file.
+    """
+    per_run = (_data_files(files).groupBy("dataset", "site", "run_id")
+               .agg(F.count(F.lit(1)).alias("files"), F.sum("size_bytes").alias("total_bytes")))
+    log = runs.dropDuplicates(["run_id"]).select("run_id", "job_name", "scheduled_for", "state")
+    return (per_run.join(log, "run_id", "left")
+            .select("dataset", "site", "run_id", "job_name", "scheduled_for", "state", "files",
+                    "total_bytes"))
+
 # DuckDB reference SQL over dataset_files and sync_runs.
 DATASET_STORAGE_SUMMARY_SQL = """
 SELECT dataset, site, count(*)::BIGINT AS data_files, sum(size_bytes)::BIGINT AS total_bytes,
@@ -133,3 +148,12 @@ SELECT f.dataset, f.site, f.file_path, f.run_id, coalesce(s.state, 'unknown') AS
 FROM dataset_files f LEFT JOIN states s ON s.run_id = f.run_id
 WHERE NOT f.is_marker AND s.state IS DISTINCT FROM 'success'
 """
+
+FILE_LINEAGE_SQL = """
+WITH log AS (SELECT run_id, any_value(job_name) AS job_name, any_value(scheduled_for) AS scheduled_for,
+                    any_value(state) AS state FROM sync_runs GROUP BY run_id),
+per_run AS (SELECT dataset, site, run_id, count(*)::BIGINT AS files, sum(size_bytes)::BIGINT AS total_bytes
+            FROM dataset_files WHERE NOT is_marker GROUP BY 1, 2, 3)
+SELECT p.dataset, p.site, p.run_id, l.job_name, l.scheduled_for, l.state, p.files, p.total_bytes
+FROM per_run p LEFT JOIN log l ON l.run_id = p.run_id
+"""

@@ -388,6 +388,11 @@ def unfinished_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.unfinished_datasets(table(spark, tables_dir, "dataset_files"))
 
 
+def file_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return files.file_lineage(table(spark, tables_dir, "dataset_files"),
+                              table(spark, tables_dir, "sync_runs"))
+
+
 def untrusted_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.untrusted_files(table(spark, tables_dir, "dataset_files"),
                                  table(spark, tables_dir, "sync_runs"))

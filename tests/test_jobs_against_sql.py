@@ -72,6 +72,7 @@ CASES = {
     "file_listing_reconcile": (jobs.file_listing_reconcile, files.FILE_LISTING_RECONCILE_SQL),
     "unfinished_datasets": (jobs.unfinished_datasets, files.UNFINISHED_DATASETS_SQL),
     "untrusted_files": (jobs.untrusted_files, files.UNTRUSTED_FILES_SQL),
+    "file_lineage": (jobs.file_lineage, files.FILE_LINEAGE_SQL),
     "parquet_scan": (jobs.parquet_scan, jobs.PARQUET_SCAN_SQL),
     "readback_count": (jobs.readback_count, jobs.READBACK_COUNT_SQL),
     "preview_orders": (jobs.preview_orders, jobs.PREVIEW_ORDERS_SQL),
