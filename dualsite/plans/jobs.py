@@ -71,84 +71,104 @@ def quarantine_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row with its text normalised and typed; unreadable values become null."""
     return cleaning.parse_transactions(table(spark, tables_dir, "bank_transactions"))
 
 
 def conflicting_transaction_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction ids delivered with more than one distinct content."""
     return cleaning.conflicting_ids(table(spark, tables_dir, "bank_transactions"))
 
 
 def missing_transaction_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps in the sequence of transaction numbers seen."""
     return cleaning.missing_id_ranges(table(spark, tables_dir, "bank_transactions"))
 
 
 def batch_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ingest batch: rows, invalid rows, repeats, late rows, accounts."""
     return cleaning.batch_quality(table(spark, tables_dir, "bank_transactions"))
 
 
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per column: nulls, distinct values, least and greatest value."""
     return cleaning.column_profile(table(spark, tables_dir, "bank_transactions"))
 
 
 def arrival_delay_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per ingest batch and days between transaction and landing."""
     return cleaning.arrival_delays(table(spark, tables_dir, "bank_transactions"))
 
 
 # Analytics over the clean snapshot --------------------------------------------------------
 
 def daily_account_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account and day: count, money in, money out, net."""
     return activity.daily_account_summary(_clean(spark, tables_dir))
 
 
 def daily_type_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and type: count, exact total, least, greatest and mean amount."""
     return activity.daily_type_totals(_clean(spark, tables_dir))
 
 
 def hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour of day and type: count and exact total."""
     return activity.hourly_volume(_clean(spark, tables_dir))
 
 
 def amount_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per type and 10,000-wide amount bucket: count and exact total."""
     return activity.amount_histogram(_clean(spark, tables_dir))
 
 
 def type_mix_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account: count and the share of each transaction type."""
     return activity.type_mix_by_account(_clean(spark, tables_dir))
 
 
 def top_accounts_by_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten accounts that moved the most money."""
     return activity.top_accounts_by_volume(_clean(spark, tables_dir))
 
 
 def account_running_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net position of the account after each transaction."""
     return activity.account_running_balance(_clean(spark, tables_dir))
 
 
 def end_of_day_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account and calendar day: position and that day's count."""
     return activity.end_of_day_positions(_clean(spark, tables_dir))
 
 
 def account_inactivity_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account: the longest gap between consecutive transactions."""
     return activity.account_inactivity_gaps(_clean(spark, tables_dir))
 
 
 def velocity_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts with five or more transactions within an hour of a start time."""
     return activity.velocity_alerts(_clean(spark, tables_dir))
 
 
 def rapid_repeat_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of equal transactions under different ids within two minutes."""
     return activity.rapid_repeat_payments(_clean(spark, tables_dir))
 
 
 def approx_distinct_accounts_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: estimated distinct accounts (HyperLogLog)."""
     return approx.approx_distinct_accounts_per_day(_clean(spark, tables_dir))
 
 
 def approx_amount_quantiles_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per type: estimated median, 90th and 99th percentile amount."""
     return approx.approx_amount_quantiles(_clean(spark, tables_dir))
 
 
 def heavy_hitter_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts holding at least one percent of all rows."""
     return approx.heavy_hitters(table(spark, tables_dir, "bank_transactions"))
 
 
@@ -162,19 +182,23 @@ def enrich_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def branch_type_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and totals per branch and type, branch subtotals, grand total."""
     return acc.branch_type_rollup(_clean(spark, tables_dir), table(spark, tables_dir, "accounts"))
 
 
 def daily_limit_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account-days whose outflow exceeded the account's daily limit."""
     return acc.daily_limit_breaches(_clean(spark, tables_dir), table(spark, tables_dir, "accounts"))
 
 
 def inactive_account_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions on accounts not yet open, already closed or frozen."""
     return acc.inactive_account_activity(_clean(spark, tables_dir),
                                          table(spark, tables_dir, "accounts"))
 
 
 def orphan_account_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account numbers used by transactions but missing from the account list."""
     return acc.orphan_account_rows(table(spark, tables_dir, "bank_transactions"),
                                    table(spark, tables_dir, "accounts"))
 
@@ -191,11 +215,13 @@ def apply_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def as_of_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean, corrected snapshot as it stood at 2025-06-10 00:00:00."""
     return ledger.as_of_snapshot(table(spark, tables_dir, "bank_transactions"),
                                  table(spark, tables_dir, "txn_corrections"))
 
 
 def correction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per corrected transaction: changes, first and last time, final op, deletes."""
     return ledger.correction_audit(table(spark, tables_dir, "txn_corrections"))
 
 
@@ -207,39 +233,48 @@ def _sites(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def validate_replica(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Schema check, then counts and missing and extra row copies of the replica."""
     return compare.compare(*_sites(spark, tables_dir))
 
 
 def replica_row_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct row whose copies differ between primary and replica."""
     return compare.row_diff(*_sites(spark, tables_dir))
 
 
 def replica_key_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per transaction id whose rows differ: missing, extra or changed."""
     return compare.key_diff(*_sites(spark, tables_dir))
 
 
 def batch_sync_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ingest batch: counts, missing and extra copies, in sync or not."""
     return compare.batch_sync_status(*_sites(spark, tables_dir))
 
 
 def approx_batch_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ingest batch: counts and a hash-fingerprint comparison."""
     return compare.batch_fingerprints(*_sites(spark, tables_dir))
 
 
 def cross_site_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch and type as stored: rows and amount totals on both sites."""
     return compare.cross_site_totals(*_sites(spark, tables_dir))
 
 
 def replica_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the replica trails the primary in landed data."""
     return compare.replica_freshness(*_sites(spark, tables_dir))
 
 
 def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Column names and types of primary and replica, side by side."""
     p, r = _sites(spark, tables_dir)
     return compare.schema_drift(p.schema, r.schema, spark)
 
 
 def snapshot_change_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inserts, updates and deletes turning the replica's clean rows into the primary's."""
     p, r = _sites(spark, tables_dir)
     return compare.change_set(cleaning.clean_transactions(p), cleaning.clean_transactions(r))
 
@@ -283,14 +318,17 @@ def overwrite_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row and column of the replica dataset, file schemas merged."""
     return scan(spark, table_uri(tables_dir, "replica_transactions"))
 
 
 def snapshot_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count of the replica dataset from a fresh read."""
     return count_rows(spark, table_uri(tables_dir, "replica_transactions"))
 
 
 def preview_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first five primary rows in landing, then column order."""
     order = ["landed_at", "transaction_id", "account_number", "transaction_type", "amount",
              "transaction_timestamp"]
     return preview(table(spark, tables_dir, "bank_transactions"), 5, order)
@@ -325,75 +363,92 @@ def incremental_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Models and estimates ---------------------------------------------------------------------
 
 def account_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """K-means behavioural segment of every account."""
     return models.account_segments(_clean(spark, tables_dir), table(spark, tables_dir, "accounts"))
 
 
 def transaction_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How unusual each clean transaction is for its account."""
     return models.transaction_anomaly_scores(_clean(spark, tables_dir),
                                              table(spark, tables_dir, "accounts"))
 
 
 def daily_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next seven days of count and amount per type, linear trend."""
     return models.daily_volume_forecast(_clean(spark, tables_dir))
 
 
 def sync_failure_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failure probability of every sync try, trained on earlier slots."""
     return models.sync_failure_prediction(table(spark, tables_dir, "sync_runs"),
                                           table(spark, tables_dir, "dataset_files"))
 
 
 def sampled_replica_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated share of ids that differ, from a hash sample of ids."""
     return compare.sampled_audit(*_sites(spark, tables_dir))
 
 
 # Job log and file listings -----------------------------------------------------------------
 
 def failure_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed tries per job and exception class."""
     return runs.failure_reasons(table(spark, tables_dir, "sync_runs"))
 
 
 def runs_to_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Slots whose latest try did not succeed."""
     return runs.runs_to_restart(table(spark, tables_dir, "sync_runs"))
 
 
 def run_duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per job and dataset: tries, successes, failures, run times."""
     return runs.run_duration_stats(table(spark, tables_dir, "sync_runs"))
 
 
 def ingest_gate_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per slot: did ingest finish within the wait, did a sync run ungated."""
     return runs.ingest_gate_check(table(spark, tables_dir, "sync_runs"))
 
 
 def replication_lag_by_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dataset: newest ingested and synced slot, slots behind."""
     return runs.replication_lag_by_dataset(table(spark, tables_dir, "sync_runs"))
 
 
 def sync_sla_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per slot: when primary and replica were ready and the delay."""
     return runs.sync_sla_report(table(spark, tables_dir, "sync_runs"))
 
 
 def dataset_storage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dataset and site: files, bytes, rows, partitions, newest write."""
     return files.dataset_storage_summary(table(spark, tables_dir, "dataset_files"))
 
 
 def compaction_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partitions with more files than their bytes need."""
     return files.compaction_candidates(table(spark, tables_dir, "dataset_files"))
 
 
 def file_listing_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per relative path: sizes at both sites and a status."""
     return files.file_listing_reconcile(table(spark, tables_dir, "dataset_files"))
 
 
 def unfinished_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dataset and site: whether the write is provably complete."""
     return files.unfinished_datasets(table(spark, tables_dir, "dataset_files"))
 
 
 def file_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dataset, site and writing run: files, bytes and the run's state."""
     return files.file_lineage(table(spark, tables_dir, "dataset_files"),
                               table(spark, tables_dir, "sync_runs"))
 
 
 def untrusted_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data files from tries that did not succeed or are not in the log."""
     return files.untrusted_files(table(spark, tables_dir, "dataset_files"),
                                  table(spark, tables_dir, "sync_runs"))
 
