@@ -213,7 +213,10 @@ def incremental_sync(spark: SparkSession, primary: DataFrame, replica_uri: str,
     storage.mkdirs(replica_uri)
     staging = join(replica_uri, "." + unique_name("sync-staging"))
     if copied:
-        (primary.where(F.col(key).isin(copied)).write.partitionBy(key).parquet(staging))
+        chosen = F.col(key).isin([b for b in copied if b is not None])
+        if None in copied:
+            chosen = chosen | F.col(key).isNull()
+        primary.where(chosen).write.partitionBy(key).parquet(staging)
     staged_dirs = {}
     if copied:
         for entry in storage.list_dir(staging):
@@ -222,7 +225,8 @@ def incremental_sync(spark: SparkSession, primary: DataFrame, replica_uri: str,
                 staged_dirs[name] = entry.path
     live_dirs = {e.path.rstrip("/").rsplit("/", 1)[-1]: e.path
                  for e in storage.list_dir(replica_uri) if e.is_dir}
-    values = {b: f"{key}={storage.escape_path_name(str(b))}" for b in actions}
+    values = {b: f"{key}=" + ("__HIVE_DEFAULT_PARTITION__" if b is None
+                              else storage.escape_path_name(str(b))) for b in actions}
     for batch, (action, _) in actions.items():
         if action == "unchanged":
             continue

@@ -193,3 +193,12 @@ def test_corrections_job_rerun_is_a_no_op(spark, odd):
     first = jobs.apply_corrections(spark, odd)
     second = jobs.apply_corrections(spark, odd)
     assert compare(first, second).first()["in_sync"]
+
+
+def test_incremental_sync_handles_a_null_batch(spark, scratch):
+    rows = spark.createDataFrame([("a", "b1"), ("b", None), ("c", None)], "v string, ingest_batch string")
+    uri = os.path.join(scratch, "replica")
+    write_snapshot(rows.where(F.col("v") == "a"), uri, partition_by=("ingest_batch",))
+    actions = {r.ingest_batch: r.action for r in replication.incremental_sync(spark, rows, uri).collect()}
+    assert actions == {"b1": "unchanged", None: "copied"}
+    assert compare(rows, spark.read.schema(rows.schema).parquet(uri)).first()["in_sync"]
