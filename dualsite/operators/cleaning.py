@@ -8,7 +8,7 @@ globally.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, NumericType, StringType, TimestampNTZType,
                                TimestampType)
@@ -168,7 +168,8 @@ def arrival_delays(df: DataFrame) -> DataFrame:
 
 
 def column_profile(df: DataFrame) -> DataFrame:
-    """Per column: nulls, distinct non-null values (NaN is one value), least and greatest value.
+    """Per column: nulls, distinct non-null values (NaN is one value, -0.0 equals 0.0), least and
+    greatest value.
 
     Counts and ranges come from one wide aggregation. Distinct counts use a long form of
     (column, value text) pairs deduplicated map-side, instead of one distinct aggregate per
@@ -191,8 +192,14 @@ def column_profile(df: DataFrame) -> DataFrame:
                  F.col(f"{f.name}__min").alias("min_value"),
                  F.col(f"{f.name}__max").alias("max_value")) for f in fields])).alias("r")
     ).select("r.*")
+    def as_text(f) -> Column:
+        c = F.col(f.name)
+        if f.dataType.typeName() in ("double", "float"):
+            c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+        return c.cast("string")
+
     pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).cast("string").alias("v"))
+        F.struct(F.lit(f.name).alias("column_name"), as_text(f).alias("v"))
         for f in fields])).alias("p")).select("p.*").where(F.col("v").isNotNull())
     distinct = (pairs.distinct().groupBy("column_name")
                 .agg(F.count(F.lit(1)).alias("distinct_count")))

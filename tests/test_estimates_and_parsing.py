@@ -15,9 +15,6 @@ from conftest import duck
 from dualsite.functions.text import STRIP_CHARS
 from dualsite.plans import jobs
 
-CLEAN = "(SELECT * FROM bank_transactions)"
-
-
 @pytest.mark.parametrize("tables_fixture", ["sf001", "odd"])
 def test_distinct_accounts_within_five_percent(spark, request, tables_fixture):
     from dualsite.operators.cleaning import CLEAN_SQL
@@ -131,3 +128,18 @@ def test_parse_accepts_padding_and_full_width_forms(spark):
     r = parse_transactions(df).first()
     assert (r.transaction_id, r.account_number, r.transaction_type) == ("TXN0042", "ACCT00012", "PAYMENT")
     assert r.transaction_ts == dt.datetime(2025, 6, 1)
+
+
+def test_column_profile_counts_against_duckdb(spark, odd):
+    con = duck(odd)
+    got = {r.column_name: r for r in jobs.column_profile(spark, odd).collect()}
+    assert set(got) == {"transaction_id", "account_number", "transaction_type", "amount",
+                        "transaction_timestamp", "ingest_batch", "landed_at"}
+    for col in got:
+        nulls, distinct = con.execute(
+            f"SELECT count(*) - count({col}), count(DISTINCT {col}) FROM bank_transactions").fetchall()[0]
+        assert (got[col].null_count, got[col].distinct_count) == (nulls, distinct), col
+    lo, hi = con.execute("SELECT min(transaction_id), max(transaction_id) FROM bank_transactions").fetchall()[0]
+    assert (got["transaction_id"].min_value, got["transaction_id"].max_value) == (lo, hi)
+    lo, hi = con.execute("SELECT min(amount), max(amount) FROM bank_transactions WHERE NOT isnan(amount)").fetchall()[0]
+    assert (float(got["amount"].min_value), float(got["amount"].max_value)) == (lo, hi)
