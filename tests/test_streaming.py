@@ -151,3 +151,25 @@ def test_corrections_stream_restart_keeps_deletes(spark, odd, scratch):
         streams.corrections_stream(spark, landing, feed.schema, log, ck, files_per_trigger=1)
     got = streams.corrected_snapshot(spark, clean, log)
     assert compare(apply_corrections(clean, feed), got).first()["in_sync"]
+
+
+def test_velocity_stream_matches_batch_windows(spark, sf0001, scratch):
+    rows = clean_transactions(spark.read.parquet(os.path.join(sf0001, "bank_transactions.parquet")))
+    landing = os.path.join(scratch, "landing")
+    rows.coalesce(1).write.parquet(landing)
+    log = os.path.join(scratch, "alerts")
+    streams.velocity_alert_stream(spark, landing, rows.schema, log, os.path.join(scratch, "ck"),
+                                  min_count=3)
+    got = sorted(tuple(r) for r in streams.velocity_alerts(spark, log).collect())
+    pdf = rows.select("account_number", "transaction_timestamp").toPandas()
+    pdf["t"] = pdf["transaction_timestamp"].map(dt.datetime.fromisoformat)
+    counts: dict[tuple, int] = {}
+    for acct, t in zip(pdf["account_number"], pdf["t"]):
+        minute = t.replace(second=0, microsecond=0)
+        first_start = minute - dt.timedelta(minutes=minute.minute % 10)
+        for k in range(6):
+            start = first_start - dt.timedelta(minutes=10 * k)
+            if start <= t < start + dt.timedelta(hours=1):
+                counts[(acct, start)] = counts.get((acct, start), 0) + 1
+    want = sorted((a, s, s + dt.timedelta(hours=1), n) for (a, s), n in counts.items() if n >= 3)
+    assert got == want
