@@ -76,7 +76,7 @@ def account_segments(clean: DataFrame, accounts: DataFrame, k: int = 5,
         OneHotEncoder(inputCols=["kind_index"], outputCols=["kind_vec"]),
         VectorAssembler(inputCols=numeric + ["kind_vec"], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment", maxIter=30),
+        KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment", maxIter=20),
     ])
     model = pipeline.fit(data)
     centres = model.stages[-1].clusterCenters()
