@@ -119,7 +119,9 @@ def missing_id_ranges(df: DataFrame) -> DataFrame:
 
     Numbers are made distinct with a map-side-combined aggregation, then bucketed into fixed
     ranges of 2^20 numbers. Gaps inside a bucket come from ``lead`` within the bucket; gaps that
-    cross buckets come from one small row per non-empty bucket (its min and max).
+    cross buckets come from one small row per non-empty bucket (its min and max), ordered in a
+    single window: at most one row per 2^20 numbers, about a thousand rows per billion
+    transactions.
     """
     tid = F.col("transaction_id")
     num = F.substring(tid, 4, 1 << 20).try_cast("long")
