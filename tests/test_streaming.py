@@ -173,3 +173,18 @@ def test_velocity_stream_matches_batch_windows(spark, sf0001, scratch):
                 counts[(acct, start)] = counts.get((acct, start), 0) + 1
     want = sorted((a, s, s + dt.timedelta(hours=1), n) for (a, s), n in counts.items() if n >= 3)
     assert got == want
+
+
+def test_replica_is_readable_while_the_stream_runs(spark, scratch):
+    landing, replica, ck = (os.path.join(scratch, p) for p in ("landing", "replica", "ck"))
+    _land(spark, landing, [[_row("TXN0001", "2025-06-01 01:00:00", "2025-06-01", 1)]])
+    schema = spark.read.parquet(landing).schema
+    query = streams.replicate_stream(spark, landing, schema, replica, ck, available_now=False)
+    try:
+        query.processAllAvailable()
+        assert spark.read.parquet(replica).count() == 1
+        _land(spark, landing, [[_row("TXN0002", "2025-06-01 02:00:00", "2025-06-02", 1)]])
+        query.processAllAvailable()
+        assert spark.read.parquet(replica).count() == 2
+    finally:
+        query.stop()
