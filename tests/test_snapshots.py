@@ -244,3 +244,14 @@ def test_differing_staged_replica_is_never_published(spark, scratch, monkeypatch
     stages = replication.ingest_and_replicate(spark, primary, secondary, n=50, seed=3).collect()
     assert [(s.stage, s.ok) for s in stages][-2:] == [("replicate", False), ("validate_replica", False)]
     assert scan(spark, secondary).count() == 10
+
+
+def test_partitioned_publication_keeps_rows_and_types(spark, sf0001, scratch):
+    accounts = spark.read.parquet(os.path.join(sf0001, "accounts.parquet"))
+    target = os.path.join(scratch, "accounts")
+    write_snapshot(spark.createDataFrame([(1,)], "other int"), target)
+    result = write_snapshot(accounts, target, partition_by=("account_kind",))
+    assert result.replaced and result.row_count == accounts.count()
+    back = spark.read.schema(accounts.schema).parquet(target)
+    assert back.dtypes == accounts.dtypes
+    assert compare(accounts, back).first()["in_sync"]
