@@ -88,7 +88,7 @@ def write_snapshot(df: DataFrame, uri: str, partition_by: Sequence[str] = (),
             writer = writer.partitionBy(*partition_by)
         writer.parquet(staging)
         written = int(observation.get["rows"])
-        staged = spark.read.schema(df.schema).parquet(staging)
+        staged = spark.read.schema(df.schema).parquet(staging).select(*df.columns)
         readback = staged.count()
         if readback != written:
             raise OSError(f"staged copy holds {readback} rows, {written} were written")
@@ -115,5 +115,6 @@ def write_snapshot(df: DataFrame, uri: str, partition_by: Sequence[str] = (),
 
 
 def read_back(spark: SparkSession, result: SnapshotResult, schema: StructType) -> DataFrame:
-    """The published snapshot, read fresh from storage with the schema it was written with."""
-    return spark.read.schema(schema).parquet(result.uri)
+    """The published snapshot, read fresh from storage with the schema it was written with, in
+    its column order (a partitioned read would otherwise put partition columns last)."""
+    return spark.read.schema(schema).parquet(result.uri).select(*schema.names)

@@ -15,7 +15,7 @@ from conftest import rows_of_spark
 from dualsite.operators.compare import SchemaMismatch, compare
 from dualsite.plans import replication
 from dualsite.sources.generator import TRANSACTIONS, generate_transactions
-from dualsite.sources.snapshot import count_rows, preview, scan, write_snapshot
+from dualsite.sources.snapshot import count_rows, preview, read_back, scan, write_snapshot
 from dualsite.sources.storage import Storage
 
 
@@ -252,6 +252,6 @@ def test_partitioned_publication_keeps_rows_and_types(spark, sf0001, scratch):
     write_snapshot(spark.createDataFrame([(1,)], "other int"), target)
     result = write_snapshot(accounts, target, partition_by=("account_kind",))
     assert result.replaced and result.row_count == accounts.count()
-    back = spark.read.schema(accounts.schema).parquet(target)
+    back = read_back(spark, result, accounts.schema)
     assert back.dtypes == accounts.dtypes
     assert compare(accounts, back).first()["in_sync"]
