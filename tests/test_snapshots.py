@@ -255,3 +255,10 @@ def test_partitioned_publication_keeps_rows_and_types(spark, sf0001, scratch):
     back = read_back(spark, result, accounts.schema)
     assert back.dtypes == accounts.dtypes
     assert compare(accounts, back).first()["in_sync"]
+
+
+def test_publication_report_as_a_dataframe(spark, scratch):
+    target = os.path.join(scratch, "t")
+    first = write_snapshot(spark.range(4), target).to_df(spark).first()
+    second = write_snapshot(spark.range(6), target).to_df(spark).first()
+    assert (first.replaced, first.row_count, second.replaced, second.row_count) == (False, 4, True, 6)
