@@ -128,6 +128,15 @@ def _start_with(spark: SparkSession, settings: dict[str, str], writer) -> Stream
                 spark.conf.set(k, v)
 
 
+def _launch(spark: SparkSession, settings: dict[str, str], writer,
+            available_now: bool) -> StreamingQuery:
+    """Run the query over all data available now and wait for it, or start it continuously
+    (micro-batches as data lands) and return the running query."""
+    if available_now:
+        return _run(_start_with(spark, settings, writer.trigger(availableNow=True)))
+    return _start_with(spark, settings, writer)
+
+
 def _state_settings(state_partitions: int | None) -> dict[str, str]:
     """Settings fixed at a stateful query's first start: the number of state partitions."""
     return {} if state_partitions is None else {"spark.sql.shuffle.partitions": str(state_partitions)}
@@ -181,7 +190,8 @@ def accepted_table(spark: SparkSession, accepted_log: str) -> DataFrame:
 
 def corrections_stream(spark: SparkSession, landing: str, schema: StructType, log_uri: str,
                        checkpoint: str, files_per_trigger: int | None = None,
-                       state_partitions: int | None = None) -> StreamingQuery:
+                       state_partitions: int | None = None,
+                       available_now: bool = True) -> StreamingQuery:
     """Keep, in streaming state, the change with the greatest ``change_id`` per transaction id.
 
     Out-of-order and repeated changes cannot lower a key's state, so a delete stays in force
@@ -192,8 +202,8 @@ def corrections_stream(spark: SparkSession, landing: str, schema: StructType, lo
               .agg(F.max(F.struct("change_id", "op", *IMAGE_COLUMNS)).alias("c"))
               .select("transaction_id", "c.change_id", "c.op", *[f"c.{c}" for c in IMAGE_COLUMNS]))
     writer = (latest.writeStream.outputMode("update").foreachBatch(epoch_log_writer(log_uri))
-              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
-    return _run(_start_with(spark, _state_settings(state_partitions), writer))
+              .option("checkpointLocation", checkpoint))
+    return _launch(spark, _state_settings(state_partitions), writer, available_now)
 
 
 CHANGE_SCHEMA = _schema(
@@ -252,7 +262,8 @@ def _first_in_batch(key, batches, state: GroupState):
 def daily_totals_stream(spark: SparkSession, landing: str, schema: StructType, kept: str,
                         checkpoint: str, lateness: str = DAILY_LATENESS,
                         files_per_trigger: int | None = 1, buckets: int | None = None,
-                        state_partitions: int | None = None) -> StreamingQuery:
+                        state_partitions: int | None = None,
+                        available_now: bool = True) -> StreamingQuery:
     """Keep first deliveries of valid rows whose day is still open, through the exactly-once
     file sink; ``daily_totals`` sums them per account and day.
 
@@ -283,10 +294,9 @@ def daily_totals_stream(spark: SparkSession, landing: str, schema: StructType, k
     on_time = (firsts.withColumn("event_time", event_time()).withWatermark("event_time", lateness)
                .where(~F.col("late")).select(*KEPT_SCHEMA.names))
     writer = (on_time.writeStream.format("parquet").option("path", kept)
-              .option("checkpointLocation", checkpoint).outputMode("append")
-              .trigger(availableNow=True))
+              .option("checkpointLocation", checkpoint).outputMode("append"))
     settings = _GLOBAL_WATERMARK | _state_settings(state_partitions)
-    return _run(_start_with(spark, settings, writer))
+    return _launch(spark, settings, writer, available_now)
 
 
 def daily_totals(spark: SparkSession, kept: str) -> DataFrame:
@@ -308,7 +318,8 @@ def velocity_alert_stream(spark: SparkSession, landing: str, schema: StructType,
                           checkpoint: str, window: str = "1 hour", slide: str = "10 minutes",
                           min_count: int = 5, lateness: str = DAILY_LATENESS,
                           files_per_trigger: int | None = 1,
-                          state_partitions: int | None = None) -> StreamingQuery:
+                          state_partitions: int | None = None,
+                          available_now: bool = True) -> StreamingQuery:
     """Burst alerts: accounts with at least ``min_count`` valid transactions in a sliding
     event-time window. Repeated ids are dropped within the watermark, and windows older than
     the watermark are evicted, so both state stores stay bounded."""
@@ -322,8 +333,8 @@ def velocity_alert_stream(spark: SparkSession, landing: str, schema: StructType,
               .select("account_number", _wall_time(F.col("window.start")).alias("window_start"),
                       _wall_time(F.col("window.end")).alias("window_end"), "txn_count"))
     writer = (counts.writeStream.outputMode("update").foreachBatch(epoch_log_writer(log_uri))
-              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
-    return _run(_start_with(spark, _state_settings(state_partitions), writer))
+              .option("checkpointLocation", checkpoint))
+    return _launch(spark, _state_settings(state_partitions), writer, available_now)
 
 
 def velocity_alerts(spark: SparkSession, log_uri: str) -> DataFrame:
