@@ -16,6 +16,8 @@ import hashlib
 import os
 import re
 import sys
+from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,8 @@ BREAK = re.compile(r"(?<=\S)(?= \S)")
 WIDE_SPACE = re.compile(r"\s | \s")
 #: Parts of texts whose ids a worker remembers, and their greatest length in characters.
 REMEMBERED, REMEMBERED_LENGTH = 1_000_000, 64
+#: New parts that are encoded as one string.
+JOINED = 500
 SLICE_BYTES = 4_000_000
 
 
@@ -80,17 +84,29 @@ class Codec:
         parts = [BREAK.split(t) if WIDE_SPACE.search(t) else spaced(t) for t in texts]
         if len(self.seen) > REMEMBERED:
             self.seen.clear()
-        seen = self.seen
-        new = list({p for text in parts for p in text if p not in seen})
-        ids = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        packed = {p: np.array(e.ids, np.int32).tobytes() for p, e in zip(new, ids)}
-        seen.update(packed)
-        out = [b"".join(map(seen.__getitem__, text)) for text in parts]
-        for part in packed:
+        new = set(chain.from_iterable(parts)).difference(self.seen)
+        self.seen.update(self._encode_parts(new))
+        out = [b"".join(map(self.seen.__getitem__, text)) for text in parts]
+        for part in new:
             if len(part) > REMEMBERED_LENGTH:
-                del seen[part]
+                del self.seen[part]
         return out
 
+    def _encode_parts(self, parts: set[str]) -> Iterator[tuple[str, bytes]]:
+        """Parts with their ids. Those that a token can't reach across go through in long strings."""
+        spaced_parts = [p for p in parts if p[:1] == " " and not p[-1].isspace()]
+        groups = [spaced_parts[i:i + JOINED] for i in range(0, len(spaced_parts), JOINED)]
+        groups += [[p] for p in parts.difference(spaced_parts)]
+        coded = self.tokenizer.encode_batch_fast(["".join(g) for g in groups],
+                                                 add_special_tokens=False)
+        for group, encoding in zip(groups, coded):
+            ids = np.array(encoding.ids, np.int32)
+            token_ends = np.cumsum(self.lengths[ids])
+            part_ends = np.cumsum([len(p.encode()) for p in group])
+            cuts = [0, *(4 * np.searchsorted(token_ends, part_ends, side="right")).tolist()]
+            packed = ids.tobytes()
+            yield from zip(group, (packed[a:b] for a, b in pairwise(cuts)))
+
     def decode(self, ids: np.ndarray) -> np.ndarray:
         """Bytes of a run of ids."""
         n = self.lengths[ids]
