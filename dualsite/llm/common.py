@@ -8,7 +8,8 @@ from collections.abc import Callable
 from typing import Any
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from dualsite.sources.storage import new_run_dir
 
@@ -40,3 +41,31 @@ def once_per_worker(key: str, build: Callable[[], Any]) -> Any:
     if key not in kept:
         kept[key] = build()
     return kept[key]
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def running_total(df: DataFrame, value: Column, group: list[str], order: Column, name: str,
+                  part: Column | None = None, parts: int = 4096) -> DataFrame:
+    """``df`` with ``name``: the sum of ``value`` over rows of the group up to this one in ``order``.
+
+    No task gets a whole group. Rows are cut into ranges ``part``, which must not fall where
+    ``order`` rises; sums of the ranges (at most ``parts`` a group) give each range its start.
+    Without ``part``, ``order`` must be a 64-bit hash. Rows equal in ``order`` have equal totals.
+    """
+    if part is None:
+        part = F.floor(order / (2.0 ** 64 / parts)).cast("int")
+    cut = df.withColumns({"_part": part, "_order": order, "_value": value})
+    keys = [*group, "_part"]
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (cut.groupBy(*keys).agg(F.sum("_value").alias("_sum"))
+              .withColumn("_start", F.coalesce(F.sum("_sum").over(before), F.lit(0))))
+    starts = starts.select(*[F.col(k).alias(f"{k}_of_start") for k in keys], "_start")
+    same = [F.col(k).eqNullSafe(F.col(f"{k}_of_start")) for k in keys]
+    upto = Window.partitionBy(*keys).orderBy("_order").rangeBetween(Window.unboundedPreceding, 0)
+    return (cut.join(starts, same, "left")
+            .withColumn(name, F.col("_start") + F.sum("_value").over(upto))
+            .drop("_part", "_order", "_value", "_start", *[f"{k}_of_start" for k in keys]))
