@@ -79,7 +79,7 @@ def mix(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, budget: float = BU
         last = (in_slot.withColumn("sent", sent + before).where(F.col("sent") <= total)
                 .agg(F.max("finish")).first()[0])
         last = slot / SLOTS if last is None else last
-    served = [F.when(F.col("finish") + i * F.col("pass_time") <= last, 1).otherwise(0)
+    served = [F.when((F.col("size") > 0) & (F.col("finish") + i * F.col("pass_time") <= last), 1).otherwise(0)
               for i in range(passes)]
     return timed.withColumn("times", sum(served[1:], served[0])).withColumn(
         "taken", F.col("times") * F.col("size"))

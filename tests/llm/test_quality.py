@@ -37,7 +37,7 @@ def test_counts_match_brute_force(spark, documents):
 
 
 def test_failed_lines_go_and_documents_that_lose_too_much_are_rejected(spark, documents):
-    prose = " ".join(f"Word{i} in a plain sentence." for i in range(20))
+    prose = " ".join(f"Word{i} in{i} a plain{i} sentence{i}." for i in range(20))
     shout = " ".join(f"BUY{i} NOW!!" for i in range(60))
     menu = " | ".join(f"item{i}" for i in range(60))
     docs = documents([(1, prose, "s"), (2, prose + "\nHome | News | Contact\nAccept all cookies", "s"),
