@@ -69,3 +69,49 @@ def running_total(df: DataFrame, value: Column, group: list[str], order: Column,
     return (cut.join(starts, same, "left")
             .withColumn(name, F.col("_start") + F.sum("_value").over(upto))
             .drop("_part", "_order", "_value", "_start", *[f"{k}_of_start" for k in keys]))
+
+
+def numbered(df: DataFrame, group: list[str], order: Column, name: str, parts: int = 4096) -> DataFrame:
+    """``df`` with ``name``: the row's number in its group from 0, without gaps.
+
+    ``order`` is a 64-bit hash; no task gets a whole group.
+    """
+    part = F.floor(order / (2.0 ** 64 / parts)).cast("int")
+    cut = df.withColumns({"_part": part, "_order": order})
+    keys = [*group, "_part"]
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = cut.groupBy(*keys).agg(F.count("*").alias("_n")).select(
+        *[F.col(k).alias(f"{k}_of_start") for k in keys],
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    same = [F.col(k).eqNullSafe(F.col(f"{k}_of_start")) for k in keys]
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("_order")) - 1
+    return (cut.join(starts, same, "left").withColumn(name, F.col("_start") + place)
+            .drop("_part", "_order", "_start", *[f"{k}_of_start" for k in keys]))
+
+
+def connected(links: DataFrame, a: str, b: str) -> DataFrame:
+    """(node, root) of every linked node; nodes have the same root if links connect them.
+
+    Each round, every node joins the neighbour, or itself, that comes first in a fresh random order,
+    and the nodes that were joined become one. A constant share of the nodes goes each round, however
+    long the chains or large the hubs.
+    """
+    pairs = stored(links.select(F.col(a).alias("a"), F.col(b).alias("b"))
+                   .union(links.select(F.col(b), F.col(a))).where("a != b").distinct(), "links")
+    rounds: list[DataFrame] = []
+    while not rounds or not pairs.isEmpty():
+        drawn = [F.struct(F.xxhash64(F.lit(len(rounds)), node).alias("drawn"), F.col(node).alias("node"))
+                 for node in ("a", "b")]
+        joined = stored(pairs.groupBy("a").agg(F.min(drawn[1]).alias("first"))
+                        .select(F.col("a").alias("node"), F.least("first", drawn[0])["node"].alias("root")),
+                        "joined")
+        rounds.append(joined)
+        pairs = stored(pairs.join(joined.toDF("a", "root_a"), "a").join(joined.toDF("b", "root_b"), "b")
+                       .where("root_a != root_b").select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
+                       .distinct(), "links")
+    roots = rounds.pop()
+    while rounds:
+        later = roots.toDF("root", "last_root")
+        roots = rounds.pop().join(later, "root", "left").select(
+            "node", F.coalesce("last_root", "root").alias("root"))
+    return roots

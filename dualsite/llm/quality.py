@@ -85,10 +85,12 @@ def judge(docs: DataFrame, max_lost: float = MAX_LOST) -> DataFrame:
 
 def clean_documents(docs: DataFrame) -> DataFrame:
     """Kept documents without their failed lines, in the columns of ``docs``."""
+    own = docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_own"))
     new = {"text": F.col("clean_text")}
     if "n_chars" in docs.columns:
         new["n_chars"] = F.length("clean_text").cast(docs.schema["n_chars"].dataType)
-    return judge(docs).where("kept").withColumns(new).select(*docs.columns)
+    return judge(own).where("kept").select(
+        *[new.get(c, F.col("_own")[c]).alias(c) for c in docs.columns])
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
