@@ -21,6 +21,7 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -155,7 +156,7 @@ class ByteBpe:
         @F.arrow_udf("array<int>")
         def token_ids(texts: pa.Array) -> pa.Array:
             codec = _codec(ranks.value)
-            sizes = np.asarray(pa.compute.fill_null(pa.compute.binary_length(texts), 0), np.int64)
+            sizes = np.asarray(pc.fill_null(pc.binary_length(texts), 0), np.int64)
             packed, lengths = [], [0]
             for start, stop in _row_ranges(sizes, SLICE_BYTES):
                 rows = [t or "" for t in texts.slice(start, stop - start).to_pylist()]
@@ -175,14 +176,14 @@ class ByteBpe:
         def token_bytes(rows: pa.Array) -> pa.Array:
             codec = _codec(ranks.value)
             values = np.asarray(rows.flatten(), np.int64)
-            sizes = np.asarray(pa.compute.fill_null(pa.compute.list_value_length(rows), 0), np.int64)
+            sizes = np.asarray(pc.fill_null(pc.list_value_length(rows), 0), np.int64)
             steps = range(0, len(values), SLICE_BYTES // 16)
             data = b"".join(codec.decode(values[i:i + steps.step]).tobytes() for i in steps)
             size_before = np.concatenate([[0], np.cumsum(codec.lengths[values])])
             ends = size_before[np.concatenate([[0], np.cumsum(sizes)])]
             whole = pa.Array.from_buffers(pa.large_binary(), len(rows),
                                           [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(data)])
-            return pa.compute.if_else(rows.is_valid(), whole, None).cast(pa.binary())
+            return pc.if_else(rows.is_valid(), whole, None).cast(pa.binary())
 
         return token_bytes(ids)
 
