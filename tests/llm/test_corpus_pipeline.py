@@ -18,7 +18,7 @@ def test_stages_over_table(spark, sf0001):
 
 def test_odd_and_no_rows(spark, documents):
     prose = " ".join(f"word{i} of{i} a" for i in range(40))
-    odd = [(1, prose, None), (1, prose, None), (None, prose + " more", "s"), (3, None, "s"), (4, "", "t"),
+    odd = [(1, prose, None), (1, prose, None), (None, prose, "s"), (3, None, "s"), (4, "", "t"),
            (5, "long " * 50_000, "t")]
     for rows in (odd, []):
         docs = documents(rows)
