@@ -16,6 +16,9 @@ from dualsite.sources.storage import new_run_dir
 #: A word is a run of characters other than space, tab, line feed, vertical tab, form feed, return.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Removes a query's shuffle files when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -31,7 +34,13 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     session's scratch space.
     """
     path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP)
+    conf.set(SHUFFLE_CLEANUP, "true")  # the files that are read from now on hold it all
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

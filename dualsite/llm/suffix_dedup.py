@@ -1,15 +1,15 @@
 """Remove byte passages that occur earlier in the corpus, by prefix-free parsing.
 
 A byte goes if some string of 100 bytes that covers it also starts earlier. Strings are not compared
-one by one. Every string is led by its trigger, the place with the least rolling hash among its first
-80 bytes. Strings next to each other mostly share their trigger; together they form a phrase. As the
+one by one. Every string has a trigger, the place with the least rolling hash among 60 places in its
+middle. Strings next to each other mostly share their trigger; together they form a phrase. As the
 hash sees only the string itself, equal strings have the same trigger wherever they stand, and equal
 passages are parsed into equal phrases.
 
 Equal phrases make the dictionary: all strings of a phrase but its first occurrence are repeats. Only
-where different phrases agree right after their triggers can they share strings in part, at the ends of
+where different phrases agree around their triggers can they share strings in part, at the ends of
 repeated passages. There the dictionary's phrases are opened and their strings ordered with their
-places. Phrases and strings are ordered by 128-bit hashes rather than by alphabet, since only equality
+places. Phrases and strings are ordered by hashes of 128 and 96 bits rather than by alphabet, since only equality
 over 100 bytes counts; so all orders are plain Spark groupings, and no task holds a suffix array.
 
 Defined results: a null text is empty; texts shorter than a string lose nothing; places are ordered by
@@ -33,13 +33,15 @@ from dualsite.llm.common import stored, table
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LENGTH = 100
-#: Trigger places in a string, bytes that a hash sees, and so the bytes that follow every trigger.
-PLACES, GRAM = 80, 8
-AFTER = LENGTH - PLACES + 1
+#: Bytes before the trigger places of a string, the places, and the bytes that a rolling hash sees.
+LEAD, PLACES, GRAM = 20, 60, 8
+#: Bytes from LEAD before a trigger that all its strings hold.
+CONTEXT = LENGTH - PLACES + 1
 #: Strings parsed at a time; a phrase across the end of a slice is cut in two.
 SLICE = 1_000_000
 ODD_A, ODD_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
-PHRASE = "id long, start int, strings int, after long, phrase long"
+STRING = "id long, start int, plain long, placed int"
+PHRASE = "id long, start int, strings int, around long, phrase long"
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -55,8 +57,7 @@ class Hashes:
 
     def __init__(self, data: np.ndarray):
         data = np.ascontiguousarray(data)
-        self.words = np.ndarray(len(data) - GRAM + 1, np.uint64, data, strides=(1,))
-        self.grams = _mix(self.words)
+        self.grams = _mix(np.ndarray(len(data) - GRAM + 1, np.uint64, data, strides=(1,)))
         self.sums = np.concatenate([[np.uint64(0)], np.cumsum(self.grams)])
         weighted = (self.grams ^ ODD_A) * np.arange(len(self.grams), dtype=np.uint64)
         self.weighted = np.concatenate([[np.uint64(0)], np.cumsum(weighted)])
@@ -86,9 +87,9 @@ def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # The place is in the low bits, so the first of equal hashes leads.
             least = (hashes.grams >> np.uint64(21) << np.uint64(21)) | np.arange(
                 len(hashes.grams), dtype=np.uint64)
-            for width in (1, 2, 4, 8, 16, 32):
+            for width in (1, 2, 4, 8, 16):
                 least = np.minimum(least[:-width], least[width:])
-            least = np.minimum(least[:n], least[PLACES - 64:PLACES - 64 + n])
+            least = np.minimum(least[LEAD:LEAD + n], least[LEAD + PLACES - 32:LEAD + PLACES - 32 + n])
             trigger = (least & np.uint64(2 ** 21 - 1)).astype(np.int64)
             row = np.repeat(np.arange(len(ids)), np.diff(np.clip(offsets - at, 0, n)))
             inside = np.arange(at, at + n) + LENGTH <= offsets[row + 1]
@@ -98,15 +99,12 @@ def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ends = np.flatnonzero(np.append(new[1:] | ~inside[1:], True) & inside) + 1
             strings = ends - start
             plain, placed = hashes.of(start, strings + LENGTH - 1)
-            follows = trigger[start]
-            after = _mix(hashes.words[follows]) ^ ODD_B
-            for more in (GRAM, AFTER - GRAM):
-                after = _mix(after ^ hashes.words[follows + more])
+            around = np.bitwise_xor(*hashes.of(trigger[start] - LEAD, CONTEXT))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids[row[start]]), pa.array((start + at - offsets[row[start]]).astype(np.int32)),
-                 pa.array(strings.astype(np.int32)), pa.array(after.view(np.int64)),
+                 pa.array(strings.astype(np.int32)), pa.array(around.view(np.int64)),
                  pa.array((plain ^ (placed * ODD_A)).view(np.int64))],
-                ["id", "start", "strings", "after", "phrase"])
+                ["id", "start", "strings", "around", "phrase"])
 
 
 def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,39 +121,40 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     plain, placed = Hashes(data[at:at + SLICE + LENGTH - 1]).of(own - at, LENGTH)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(len(own), own_id.as_py())), pa.array(own.astype(np.int32)),
-                         pa.array(plain.view(np.int64)), pa.array(placed.view(np.int64))],
+                         pa.array(plain.view(np.int64)), pa.array(placed.astype(np.uint32).view(np.int32))],
                         ["id", "start", "plain", "placed"])
 
 
+def _meeting(rows: DataFrame, key: list[str], label: str) -> DataFrame:
+    """Rows whose key occurs more than once."""
+    twice = rows.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1").select(*key)
+    return stored(rows.join(twice.hint("shuffle_hash"), key), label)
+
+
 def _repeats(rows: DataFrame, key: list[str], first: DataFrame) -> DataFrame:
-    """Rows that are not the first of their key."""
-    return rows.join(first.where("n > 1").select(*key, "first"), key).where(
+    """Rows that are not the ``first`` of their key."""
+    return rows.join(first, key).where(
         (F.col("id") != F.col("first.id")) | (F.col("start") != F.col("first.start")))
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """(id, start, end) of repeated bytes in ``texts`` (id long, text string), both without nulls."""
-    phrases = texts.mapInArrow(_phrases, PHRASE)
-    twice = phrases.groupBy("after").agg(F.count("*").alias("n")).where("n > 1").select("after")
-    met = stored(phrases.join(twice.hint("shuffle_hash"), "after"), "phrases")
-
-    place = F.min(F.struct("id", "start", "strings")).alias("first")
-    key = ["after", "phrase"]
-    dictionary = stored(met.groupBy(*key).agg(place, F.count("*").alias("n")), "dictionary")
-    whole = _repeats(met, key, dictionary).select(
+    phrases = _meeting(texts.mapInArrow(_phrases, PHRASE), ["around"], "phrases")
+    key = ["around", "phrase"]
+    dictionary = stored(phrases.groupBy(*key).agg(
+        F.min(F.struct("id", "start", "strings")).alias("first"), F.count("*").alias("n")), "dictionary")
+    whole = _repeats(phrases, key, dictionary.where("n > 1").select(*key, "first")).select(
         "id", "start", (F.col("start") + F.col("strings") + LENGTH - 1).alias("end"))
 
-    differing = dictionary.groupBy("after").agg(F.count("*").alias("n")).where("n > 1").select("after")
-    opened = (dictionary.join(differing, "after").select("first.*").groupBy(F.col("id").alias("own_id"))
+    differing = dictionary.groupBy("around").agg(F.count("*").alias("n")).where("n > 1").select("around")
+    opened = (dictionary.join(differing, "around").select("first.*").groupBy(F.col("id").alias("own_id"))
               .agg(F.collect_set(F.struct("start", "strings")).alias("phrases")))
     strings = (texts.join(opened.hint("shuffle_hash"), F.col("id") == F.col("own_id"))
-               .select("id", F.col("text").cast("binary"), "phrases")
-               .mapInArrow(_strings, "id long, start int, plain long, placed long"))
-    strings = stored(strings, "strings")
+               .select("id", F.col("text").cast("binary"), "phrases").mapInArrow(_strings, STRING))
     key = ["plain", "placed"]
-    firsts = strings.groupBy(*key).agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n"))
-    single = _repeats(strings, key, firsts).select("id", "start", (F.col("start") + LENGTH).alias("end"))
-    return whole.union(single)
+    strings = _meeting(stored(strings, "strings"), key, "equal-strings")
+    single = _repeats(strings, key, strings.groupBy(*key).agg(F.min(F.struct("id", "start")).alias("first")))
+    return whole.union(single.select("id", "start", (F.col("start") + LENGTH).alias("end")))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,8 +188,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     own_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(-2 ** 63))
     texts = docs.where("text is not null").select(own_id.alias("id"), "text")
-    spans = (repeated_spans(texts).groupBy(F.col("id").alias("_id"))
-             .agg(F.collect_set(F.struct("start", "end")).alias("_spans")))
+    spans = stored(repeated_spans(texts).groupBy(F.col("id").alias("_id"))
+                   .agg(F.collect_set(F.struct("start", "end")).alias("_spans")), "spans")
     results = ["kept_bytes", "n_removed", "n_spans"]
     joined = (docs.withColumn("_text", F.col("text").cast("binary")).drop("text", *results)
               .join(spans.hint("shuffle_hash"), own_id == F.col("_id"), "left").drop("_id"))
