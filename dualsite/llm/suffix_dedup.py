@@ -128,7 +128,8 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _meeting(rows: DataFrame, key: list[str], label: str) -> DataFrame:
     """Rows whose key occurs more than once."""
     twice = rows.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1").select(*key)
-    return stored(rows.join(twice.hint("shuffle_hash"), key), label)
+    # A stored side frees its shuffle files first, and lets Spark split a frequent key in the join.
+    return stored(rows.join(stored(twice, f"{label}-keys").hint("shuffle_hash"), key), label)
 
 
 def _repeats(rows: DataFrame, key: list[str], first: DataFrame) -> DataFrame:
