@@ -48,6 +48,6 @@ def normalize_text(col: Column) -> Column:
     """``normalize_value`` as a column. Compatibility normalisation leaves ASCII text unchanged,
     so ASCII values are stripped and upper-cased by built-in expressions; only values with a
     non-ASCII character are sent to Python (the others reach it as nulls)."""
-    ascii_only = col.rlike("^[\\x00-\\x7F]*$")
-    jvm = F.upper(F.regexp_replace(col, f"^{_ASCII_SPACE}+|{_ASCII_SPACE}+$", ""))
+    ascii_only = col.rlike("^[\\x00-\\x7F]*\\z")
+    jvm = F.upper(F.regexp_replace(col, f"^{_ASCII_SPACE}+|{_ASCII_SPACE}+\\z", ""))
     return F.when(ascii_only, jvm).otherwise(_normalize_batch(F.when(~ascii_only, col)))

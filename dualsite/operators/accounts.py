@@ -2,9 +2,8 @@
 
 Transactions are aggregated to the grain the report needs before they meet the account list,
 so the join sees at most one row per account (or account-day) instead of every transaction, and a
-hot account cannot skew it. Where every transaction must be kept (enrichment, issue flags), the
-account side is broadcast only when a bounded probe shows it is small; otherwise the shuffle join
-relies on adaptive skew handling.
+hot account cannot skew it. Where every transaction must be kept (enrichment, issue flags), adaptive
+execution broadcasts the account side if its measured size allows, and else splits hot accounts.
 """
 
 from __future__ import annotations
@@ -16,27 +15,11 @@ from dualsite.functions.rules import (OUTFLOW_TYPES, cents, cents_to_decimal, no
                                       txn_date, txn_ts)
 from dualsite.operators.cleaning import CLEAN_SQL, SNAPSHOT_COLUMNS
 
-# Largest number of account rows that is broadcast to every task.
-BROADCAST_ROWS = 500_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup_join(fact: DataFrame, dim: DataFrame, on: list[str], how: str = "left",
-                max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Join ``fact`` to the dimension ``dim``, broadcasting ``dim`` only when it is proven small."""
-    side = F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
-    return fact.join(side, on, how)
-
-
 def enrich_transactions(clean: DataFrame, accounts: DataFrame) -> DataFrame:
     """Clean transactions with holder, branch, kind and normalised status of their account."""
     attrs = accounts.select("account_number", "holder_name", "branch_code", "account_kind",
                             normalized_status().alias("account_status"))
-    return lookup_join(clean, attrs, ["account_number"]).select(
+    return clean.join(attrs, "account_number", "left").select(
         *SNAPSHOT_COLUMNS, "holder_name", "branch_code", "account_kind", "account_status")
 
 
@@ -51,7 +34,7 @@ def branch_type_rollup(clean: DataFrame, accounts: DataFrame) -> DataFrame:
     branches = accounts.select("account_number", "branch_code")
     joined = per_account.join(branches, "account_number")
     rolled = (joined.rollup("branch_code", "transaction_type")
-              .agg(F.sum("n").alias("txn_count"), F.sum("c").alias("c"),
+              .agg(F.sum("n").alias("txn_count"), F.sum(F.col("c").cast("decimal(38,0)")).alias("c"),
                    F.grouping_id().alias("g")))
     level = (F.when(F.col("g") == 0, "branch_type").when(F.col("g") == 1, "branch")
              .otherwise("total"))
@@ -76,8 +59,7 @@ def inactive_account_activity(clean: DataFrame, accounts: DataFrame) -> DataFram
     """One row per (clean transaction, issue): before_open, after_close or frozen."""
     acc = accounts.select("account_number", normalized_status().alias("status"), "opened_at",
                           "closed_at")
-    joined = lookup_join(clean.select("transaction_id", "account_number",
-                                      txn_ts().alias("t")), acc, ["account_number"], "inner")
+    joined = clean.select("transaction_id", "account_number", txn_ts().alias("t")).join(acc, "account_number")
     status = F.col("status")
     issues = F.array(
         F.when(F.col("t") < F.col("opened_at"), F.lit("before_open")),

@@ -175,21 +175,20 @@ def velocity_alerts(clean: DataFrame, window: int = 3600, min_count: int = 5) ->
     when at least ``min_count``.
 
     Time is cut into slices of ``window`` seconds. A window starting in slice k ends inside
-    slice k + 1, so each row is copied once into the previous slice; a range frame partitioned by
+    slice k + 1, so each second with transactions is copied once into the previous slice; a range frame partitioned by
     (account, slice) then counts exactly, without one account's history in one task.
     """
-    base = _timeline(clean, window).select("account_number", "txn_ts", "s", "slice")
+    base = (_timeline(clean, window).groupBy("account_number", "txn_ts", "s", "slice")
+            .agg(F.count(F.lit(1)).alias("n")))
     copies = F.explode(F.array(
         F.struct(F.col("slice").alias("k"), F.lit(True).alias("own")),
         F.struct((F.col("slice") - 1).alias("k"), F.lit(False).alias("own")))).alias("c")
-    placed = base.select("account_number", "txn_ts", "s", copies).select(
-        "account_number", "txn_ts", "s", "c.k", "c.own")
+    placed = base.select("account_number", "txn_ts", "s", "n", copies).select(
+        "account_number", "txn_ts", "s", "n", "c.k", "c.own")
     frame = Window.partitionBy("account_number", "k").orderBy("s").rangeBetween(0, window - 1)
-    counted = placed.withColumn("txn_count", F.count(F.lit(1)).over(frame))
+    counted = placed.withColumn("txn_count", F.sum("n").over(frame))
     return (counted.where(F.col("own") & (F.col("txn_count") >= min_count))
-            .groupBy("account_number", "k", F.col("txn_ts").alias("window_start"))
-            .agg(F.max("txn_count").alias("txn_count"))
-            .select("account_number", "window_start", "txn_count"))
+            .select("account_number", F.col("txn_ts").alias("window_start"), "txn_count"))
 
 
 def rapid_repeat_payments(clean: DataFrame, max_gap: int = 120) -> DataFrame:

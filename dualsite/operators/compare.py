@@ -130,7 +130,7 @@ def batch_fingerprints(source: DataFrame, replica: DataFrame,
     """Per batch: exact row counts and whether the two multisets of rows look equal.
 
     A batch's fingerprint is its row count and the sums of two 64-bit row hashes, kept exact by
-    summing the 32-bit halves of each hash in ``bigint``. Equal multisets always agree; unequal
+    summing the 16-bit quarters of each hash in ``bigint``. Equal multisets always agree; unequal
     ones collide only if both 64-bit hash sums do.
     """
     check_schemas(source, replica)
@@ -138,8 +138,8 @@ def batch_fingerprints(source: DataFrame, replica: DataFrame,
     def prints(df: DataFrame, side: str) -> DataFrame:
         parts = []
         for i, h in enumerate(row_hashes(df)):
-            parts += [F.sum(F.col(f"h{i}").bitwiseAND(F.lit(0xFFFFFFFF))).alias(f"lo{i}_{side}"),
-                      F.sum(F.shiftrightunsigned(F.col(f"h{i}"), 32)).alias(f"hi{i}_{side}")]
+            parts += [F.sum(F.shiftrightunsigned(F.col(f"h{i}"), 16 * q).bitwiseAND(F.lit(0xFFFF)))
+                      .alias(f"q{i}{q}_{side}") for q in range(4)]
         hashed = df.select(F.col(key).alias(f"key_{side}"),
                            *[h.alias(f"h{i}") for i, h in enumerate(row_hashes(df))])
         return hashed.groupBy(f"key_{side}").agg(F.count(F.lit(1)).alias(f"rows_{side}"), *parts)
@@ -147,7 +147,7 @@ def batch_fingerprints(source: DataFrame, replica: DataFrame,
     p, r = prints(source, "p"), prints(replica, "r")
     joined = p.join(r, F.col("key_p").eqNullSafe(F.col("key_r")), "full")
     same = F.lit(True)
-    for name in ("rows", "lo0", "hi0", "lo1", "hi1"):
+    for name in ("rows", *[f"q{i}{q}" for i in range(2) for q in range(4)]):
         same = same & F.col(f"{name}_p").eqNullSafe(F.col(f"{name}_r"))
     return joined.select(F.coalesce("key_p", "key_r").alias(key),
                          F.coalesce("rows_p", F.lit(0)).alias("primary_rows"),

@@ -28,16 +28,17 @@ def latest_changes(feed: DataFrame) -> DataFrame:
 def apply_corrections(clean: DataFrame, feed: DataFrame) -> DataFrame:
     """Upsert the feed into the clean rows: the latest change per id wins; DELETE removes it.
 
-    Idempotent: applying the same feed to the result gives the result again.
+    ``clean`` may be corrected already: a change applied earlier, in its ``last_change_id``, stays
+    unless the feed has a later one. Idempotent: applying the same feed again changes nothing.
     """
-    latest = latest_changes(feed)
-    untouched = (clean.select("transaction_id", *IMAGE_COLUMNS)
-                 .join(latest.select("transaction_id"), "transaction_id", "left_anti")
-                 .withColumn("last_change_id", F.lit(None).cast("long")))
-    upserts = (latest.where(F.col("op") != "DELETE")
-               .select("transaction_id", *IMAGE_COLUMNS,
-                       F.col("change_id").alias("last_change_id")))
-    return untouched.unionByName(upserts).select(*CORRECTED_COLUMNS)
+    applied = (F.col("last_change_id") if "last_change_id" in clean.columns else F.lit(None)).cast("long")
+    old = clean.select("transaction_id", *[F.col(c).alias(f"old_{c}") for c in IMAGE_COLUMNS],
+                       applied.alias("applied"), F.lit(True).alias("present"))
+    both = old.join(latest_changes(feed), "transaction_id", "full")
+    stays = F.col("change_id").isNull() | F.coalesce(F.col("applied") > F.col("change_id"), F.lit(False))
+    return both.where((stays & F.col("present")) | (~stays & (F.col("op") != "DELETE"))).select(
+        "transaction_id", *[F.when(stays, F.col(f"old_{c}")).otherwise(F.col(c)).alias(c) for c in IMAGE_COLUMNS],
+        F.when(stays, F.col("applied")).otherwise(F.col("change_id")).alias("last_change_id"))
 
 
 def as_of_snapshot(transactions: DataFrame, feed: DataFrame,

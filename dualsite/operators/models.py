@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dualsite.functions.rules import OUTFLOW_TYPES, TRANSACTION_TYPES, cents, txn_date
-from dualsite.operators.accounts import lookup_join
 from dualsite.operators.runs import INGEST_WAIT_SECONDS, unique_tries
 from dualsite.sources.storage import work_root
 
@@ -51,6 +50,15 @@ def _materialized(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+#: Fitting stops on convergence, far below this.
+MAX_ITERATIONS = 1000
+
+
+def _require_convergence(iterations: int) -> None:
+    if iterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"the model did not converge in {MAX_ITERATIONS} iterations")
+
+
 PROFILE_FEATURES = (["txn_count", "total_amount", "avg_amount", "active_days"]
                     + [f"{t.lower()}_share" for t in TRANSACTION_TYPES]
                     + [f"{p}_share" for p in DAY_PARTS])
@@ -76,9 +84,10 @@ def account_segments(clean: DataFrame, accounts: DataFrame, k: int = 5,
         OneHotEncoder(inputCols=["kind_index"], outputCols=["kind_vec"]),
         VectorAssembler(inputCols=numeric + ["kind_vec"], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment", maxIter=20),
+        KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment", maxIter=MAX_ITERATIONS),
     ])
     model = pipeline.fit(data)
+    _require_convergence(model.stages[-1].summary.numIter)
     centres = model.stages[-1].clusterCenters()
     scored = model.transform(data)
     centre_col = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres])
@@ -102,8 +111,8 @@ def transaction_anomaly_scores(clean: DataFrame, accounts: DataFrame) -> DataFra
 
     The per-account statistics come from one aggregation joined back to the rows; adaptive
     execution sees that table's real size after its shuffle, broadcasts it when small and
-    otherwise splits a hot account's partition in the sort-merge join. The daily limits are
-    broadcast only when a bounded probe shows the account list is small.
+    otherwise splits a hot account's partition in the sort-merge join. The daily limits join the
+    statistics first, so the rows are joined once.
     """
     typ = F.col("transaction_type")
     part = F.floor(_hour() / 6).cast("int")
@@ -115,7 +124,7 @@ def transaction_anomaly_scores(clean: DataFrame, accounts: DataFrame) -> DataFra
     rows = clean.select("transaction_id", "account_number", "transaction_type", "amount",
                         "transaction_timestamp", part.alias("part"))
     limits = accounts.select("account_number", "daily_limit")
-    joined = lookup_join(rows.join(stats, "account_number"), limits, ["account_number"])
+    joined = rows.join(stats.join(limits, "account_number", "left"), "account_number")
     type_share = F.coalesce(*[F.when(typ == t, F.col(f"type_{t}")) for t in TRANSACTION_TYPES],
                             F.lit(0.0))
     part_share = F.coalesce(*[F.when(F.col("part") == i, F.col(f"part_{i}"))
@@ -233,9 +242,10 @@ def sync_failure_prediction(runs: DataFrame, files: DataFrame,
     assembler = VectorAssembler(inputCols=FAILURE_FEATURES, outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.1,
-                            elasticNetParam=0.0, maxIter=50)
+                            elasticNetParam=0.0, maxIter=MAX_ITERATIONS)
     model = Pipeline(stages=[assembler, scaler, lr]).fit(split.where(F.col("split") == "train"))
     scale, fitted = model.stages[1], model.stages[2]
+    _require_convergence(fitted.summary.totalIterations)
     # Score with built-in expressions from the fitted weights: no model object is shipped to
     # the tasks, only one weight, mean and scale per feature.
     margin = F.lit(float(fitted.intercept))

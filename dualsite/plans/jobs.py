@@ -210,7 +210,7 @@ def apply_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     uri = join(new_run_dir(spark, "corrections"), "clean_transactions")
     write_snapshot(_clean(spark, tables_dir), uri)
     feed = table(spark, tables_dir, "txn_corrections")
-    merged = ledger.apply_corrections(spark.read.parquet(uri), feed)
+    merged = ledger.apply_corrections(scan(spark, uri), feed)
     return _publish(merged, uri)
 
 
@@ -297,7 +297,7 @@ def replicate_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy the primary snapshot to a secondary location; return the replica read back."""
     target = join(new_run_dir(spark, "replicate"), "secondary-dc", "bank_transactions.parquet")
     src = table_uri(tables_dir, "bank_transactions")
-    result = replication.replicate(spark, src, target)
+    result = replication.replicate(spark, src, target, verify_rows=True)
     return read_back(spark, result, scan(spark, src).schema)
 
 
@@ -480,7 +480,7 @@ def replicate_lineitem(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy lineitem, whose rows repeat, to a secondary location; return the replica."""
     src = table_uri(tables_dir, "lineitem")
     target = join(new_run_dir(spark, "replicate"), "secondary-dc", "lineitem.parquet")
-    result = replication.replicate(spark, src, target)
+    result = replication.replicate(spark, src, target, verify_rows=True)
     return read_back(spark, result, scan(spark, src).schema)
 
 

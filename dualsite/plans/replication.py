@@ -9,11 +9,11 @@ scale with the cluster.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,7 +21,7 @@ from dualsite.operators.cleaning import (SNAPSHOT_COLUMNS, latest_per_id, valid_
                                          validate_transactions)
 from dualsite.operators.compare import batch_sync_status, compare
 from dualsite.sources.generator import generate_transactions
-from dualsite.sources.snapshot import SnapshotResult, scan, write_snapshot
+from dualsite.sources.snapshot import SnapshotResult, recover, scan, write_snapshot
 from dualsite.sources.storage import Storage, join, overlaps, unique_name
 
 
@@ -41,14 +41,17 @@ def replica_check(source: DataFrame):
 
 def replicate(spark: SparkSession, source: str, target: str, schema: StructType | None = None,
               partition_by: tuple[str, ...] = (), require_marker: bool = False,
-              verify_rows: bool = False) -> SnapshotResult:
+              verify_rows: bool = False,
+              check: Callable[[DataFrame], None] | None = None) -> SnapshotResult:
     """Copy the dataset at ``source`` to ``target`` as a full replacement.
 
     Refused before the target is touched when the source is missing, unfinished (no completion
     marker, with ``require_marker``) or overlaps the target. ``verify_rows`` compares the staged
-    copy row by row with the source before it replaces the old one.
+    copy row by row with the source before it replaces the old one; ``check`` is a check of the
+    caller's own in its place.
     """
     storage = Storage(spark)
+    recover(storage, source)
     if not storage.exists(source):
         raise FileNotFoundError(f"source dataset does not exist: {source}")
     if overlaps(storage, source, target):
@@ -56,7 +59,7 @@ def replicate(spark: SparkSession, source: str, target: str, schema: StructType
     if require_marker and not storage.has_marker(source):
         raise ReplicationError(f"source {source} has no completion marker")
     df = scan(spark, source, schema)
-    check = replica_check(df) if verify_rows else None
+    check = check or (replica_check(df) if verify_rows else None)
     return write_snapshot(df, target, partition_by, source_uri=source, check=check)
 
 
@@ -160,22 +163,32 @@ def multi_dataset_replication(spark: SparkSession, datasets: Mapping[str, str],
 
 def retry_until_consistent(spark: SparkSession, source: str, target: str,
                            max_attempts: int = 3) -> DataFrame:
-    """Replicate then validate, up to ``max_attempts`` times, stopping at the first consistent
-    replica. A failed attempt keeps the last good replica; every attempt is reported."""
+    """Copy and validate, up to ``max_attempts`` times, until a copy is consistent.
+
+    Each copy is validated before it is published, so copies that differ or fail leave the last
+    good replica in place. Every attempt is reported; one that gave no copy misses all rows.
+    """
     attempts = []
-    storage = Storage(spark)
+    reports: list[Row] = []
+
+    def validate(staged: DataFrame) -> None:
+        reports.append(compare(scan(spark, source), staged).first())
+        if not reports[-1]["in_sync"]:
+            raise ReplicationError("the copy differs from the source")
+
     for attempt in range(1, max_attempts + 1):
+        reports.clear()
         try:
-            replicate(spark, source, target)
+            replicate(spark, source, target, check=validate)
+            in_sync = True
         except (FileNotFoundError, ValueError):
             raise
-        except Exception:  # a failed copy is an attempt; the last good replica stays in place
-            pass
-        if storage.exists(target):
-            r = compare(scan(spark, source), scan(spark, target)).first()
-            missing, extra, in_sync = int(r["missing_rows"]), int(r["extra_rows"]), bool(r["in_sync"])
+        except Exception:  # a failed copy is an attempt
+            in_sync = False
+        if reports:
+            missing, extra = int(reports[-1]["missing_rows"]), int(reports[-1]["extra_rows"])
         else:
-            missing, extra, in_sync = scan(spark, source).count(), 0, False
+            missing, extra = scan(spark, source).count(), 0
         attempts.append((attempt, missing, extra, in_sync))
         if in_sync:
             break
@@ -254,6 +267,7 @@ def compact(spark: SparkSession, uri: str, target_bytes: int = 128 * 1024 * 1024
     compacted copy must read back equal to the old rows before it replaces them.
     """
     storage = Storage(spark)
+    recover(storage, uri)
     files = storage.data_files(uri)
     total = sum(f.size for f in files)
     df = scan(spark, uri, schema)
@@ -292,7 +306,7 @@ def merge_batch(spark: SparkSession, snapshot_uri: str, batch_rows: DataFrame) -
     snapshot replaces the old one only once it is complete; merging the same batch again gives
     the same snapshot.
     """
-    current = spark.read.parquet(snapshot_uri)
+    current = scan(spark, snapshot_uri)
     incoming = valid_rows(batch_rows.select(*SNAPSHOT_COLUMNS)).select(*SNAPSHOT_COLUMNS)
     merged = latest_per_id(current.select(*SNAPSHOT_COLUMNS).unionByName(incoming))
     return write_snapshot(merged.select(*SNAPSHOT_COLUMNS), snapshot_uri)

@@ -32,6 +32,19 @@ class SnapshotResult:
                                      "replaced boolean, row_count bigint")
 
 
+def recover(storage: Storage, uri: str) -> None:
+    """Finish what a publication left undone when it was killed between its two renames: if there is
+    no snapshot at ``uri``, the newest one set aside there is put back."""
+    if storage.exists(uri):
+        return
+    parent, name = parent_and_name(storage.qualify(uri))
+    if storage.exists(parent):
+        aside = [f for f in storage.list_dir(parent)
+                 if parent_and_name(f.path)[1].startswith(f".{name}.replaced-")]
+        if aside:
+            storage.rename(max(aside, key=lambda f: f.modified_ms).path, join(parent, name))
+
+
 def scan(spark: SparkSession, uri: str, schema: StructType | str | None = None,
          merge_schema: bool = True) -> DataFrame:
     """Every row and column of the Parquet dataset at ``uri``.
@@ -40,6 +53,7 @@ def scan(spark: SparkSession, uri: str, schema: StructType | str | None = None,
     the types, which also keeps directory partition values such as ``p=007`` as text.
     """
     storage = Storage(spark)
+    recover(storage, uri)
     if not storage.exists(uri):
         raise FileNotFoundError(f"no dataset at {uri}")
     reader = spark.read.option("mergeSchema", str(merge_schema).lower())
@@ -70,7 +84,8 @@ def write_snapshot(df: DataFrame, uri: str, partition_by: Sequence[str] = (),
     * The rows are written to a hidden staging sibling while being counted. The staged copy is
       read back and must hold exactly that many rows; ``check`` may inspect it further and raise.
     * Only then is the old snapshot moved aside and the staged one renamed into place. If the
-      second rename fails, the old snapshot is moved back.
+      second rename fails, the old snapshot is moved back; if the process is killed there, the next
+      read or write of the snapshot does so.
     """
     spark = df.sparkSession
     storage = Storage(spark)
@@ -78,6 +93,7 @@ def write_snapshot(df: DataFrame, uri: str, partition_by: Sequence[str] = (),
         raise ValueError(f"source {source_uri} and target {uri} overlap")
     parent, name = parent_and_name(storage.qualify(uri))
     storage.mkdirs(parent)
+    recover(storage, uri)
     staging = join(parent, "." + unique_name(f"{name}.staging"))
 
     observation = Observation(unique_name("rows"))

@@ -7,10 +7,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from dualsite.operators.cleaning import clean_transactions
-from dualsite.operators.compare import apply_change_set, change_set, compare
+from dualsite.functions.text import normalize_text
+from dualsite.operators.cleaning import SNAPSHOT_COLUMNS, clean_transactions
+from dualsite.operators.compare import apply_change_set, change_set, compare, schema_drift
 from dualsite.operators.ledger import apply_corrections
-from dualsite.plans import replication
+from dualsite.plans import jobs, replication
 from dualsite.sources.snapshot import scan, write_snapshot
 from dualsite.sources.storage import Storage
 
@@ -202,3 +203,75 @@ def test_incremental_sync_handles_a_null_batch(spark, scratch):
     actions = {r.ingest_batch: r.action for r in replication.incremental_sync(spark, rows, uri).collect()}
     assert actions == {"b1": "unchanged", None: "copied"}
     assert compare(rows, spark.read.schema(rows.schema).parquet(uri)).first()["in_sync"]
+
+
+def test_retry_never_publishes_a_differing_copy(spark, scratch, monkeypatch):
+    src, target = os.path.join(scratch, "src"), os.path.join(scratch, "dst")
+    spark.range(4).write.parquet(src)
+    spark.range(2).write.parquet(target)
+    write = replication.write_snapshot
+    monkeypatch.setattr(replication, "write_snapshot",
+                        lambda df, *args, **kwargs: write(df.selectExpr("id + 1 AS id"), *args, **kwargs))
+    rows = replication.retry_until_consistent(spark, src, target, max_attempts=2).collect()
+    assert [tuple(r) for r in rows] == [(1, 1, 1, False), (2, 1, 1, False)]
+    assert sorted(r.id for r in scan(spark, target).collect()) == [0, 1]
+
+
+@pytest.mark.parametrize("job", ["replicate_snapshot", "replicate_lineitem"])
+def test_copy_jobs_refuse_an_altered_row(spark, sf0001, monkeypatch, job):
+    write = replication.write_snapshot
+
+    def altered(df, *args, **kwargs):
+        first = df.columns[0]
+        return write(df.withColumn(first, F.lit(None).cast(df.schema[first].dataType)), *args, **kwargs)
+
+    monkeypatch.setattr(replication, "write_snapshot", altered)
+    with pytest.raises(replication.ReplicationError):
+        getattr(jobs, job)(spark, sf0001)
+
+
+@pytest.mark.parametrize("step", ["merge", "compact", "overwrite"])
+def test_rerun_after_a_kill_between_the_renames(spark, sf0001, scratch, step):
+    target = os.path.join(scratch, "snapshot")
+    rows = clean_transactions(_bank(spark, sf0001))
+    write_snapshot(rows.select(*SNAPSHOT_COLUMNS), target)
+    before = scan(spark, target).count()
+    os.rename(target, os.path.join(scratch, ".snapshot.replaced-0123456789ab"))
+    if step == "merge":
+        replication.merge_batch(spark, target, _bank(spark, sf0001).limit(0))
+    elif step == "compact":
+        replication.compact(spark, target)
+    else:
+        assert write_snapshot(spark.range(before), target).replaced
+    assert scan(spark, target).count() == before
+
+
+def test_later_feeds_keep_later_changes(spark):
+    image = "account_number string, transaction_type string, amount double, transaction_timestamp string"
+    clean = spark.createDataFrame([(f"TXN000{i}", "A", "PAYMENT", 1.0, "t") for i in range(3)],
+                                  f"transaction_id string, {image}")
+    schema = f"change_id long, transaction_id string, op string, {image}"
+    late = spark.createDataFrame([(9, "TXN0000", "UPDATE", "B", "PAYMENT", 9.0, "t")], schema)
+    early = spark.createDataFrame([(5, "TXN0000", "UPDATE", "C", "PAYMENT", 5.0, "t"),
+                                   (6, "TXN0001", "DELETE", None, None, None, None)], schema)
+    one = apply_corrections(apply_corrections(clean, late), early)
+    other = apply_corrections(apply_corrections(clean, early), late)
+    rows = sorted(map(tuple, one.collect()))
+    assert rows == sorted(map(tuple, other.collect()))
+    assert [(r[0], r[3], r[5]) for r in rows] == [("TXN0000", 9.0, 9), ("TXN0002", 1.0, None)]
+
+
+def test_line_separators_are_white_space(spark):
+    values = [("TXN0042" + c,) for c in ("\u0085", "\u2028", "\u2029", "\n", "")]
+    df = spark.createDataFrame(values, "v string").select(normalize_text(F.col("v")).alias("v"))
+    assert {r.v for r in df.collect()} == {"TXN0042"}
+
+
+def test_schema_drift(spark):
+    primary = spark.createDataFrame([], "a int, b string, c double").schema
+    replica = spark.createDataFrame([], "c double, a long, d date").schema
+    rows = {r.column_name: (r.primary_type, r.replica_type, r.status)
+            for r in schema_drift(primary, replica, spark).collect()}
+    assert {name: row[2] for name, row in rows.items()} == {
+        "a": "type_changed", "b": "only_primary", "c": "same", "d": "only_replica"}
+    assert rows["b"][1] is None and rows["d"][0] is None
