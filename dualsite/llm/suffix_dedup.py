@@ -134,8 +134,9 @@ def _meeting(rows: DataFrame, key: list[str], label: str) -> DataFrame:
 
 def _repeats(rows: DataFrame, key: list[str], first: DataFrame) -> DataFrame:
     """Rows that are not the ``first`` of their key."""
-    return rows.join(first, key).where(
+    return stored(rows.join(stored(first, "firsts"), key).where(
         (F.col("id") != F.col("first.id")) | (F.col("start") != F.col("first.start")))
+        .select("id", "start", *(["strings"] if "strings" in rows.columns else [])), "repeats")
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
