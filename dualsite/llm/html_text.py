@@ -3,7 +3,8 @@
 A page is cut into blocks of text, each with its path of block elements from the root. Text length
 and punctuation are summed per path. A path's ratio is its text outside links a block, times its
 punctuation a block; it is smoothed with the ratios of the paths under the same parent, so that a
-headline stands with the paragraphs below it. Paths whose ratio comes near the page's best are
+headline stands with the paragraphs below it. In an article it is also smoothed with those further up,
+so that short list items and table cells stand with the paragraphs around them. Paths whose ratio comes near the page's best are
 content. Menus, notices, comments and the like score nothing wherever they stand, and neither does
 anything outside ``article`` or ``main`` on pages that have such an element with text.
 
@@ -53,8 +54,9 @@ FURNITURE_NAMES = re.compile(
     re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 PUNCTUATION = re.compile(r"[.,;:!?、。，！？]")
-#: Share of the siblings' best ratio that a path gets, and share of the page's best that it needs.
-SMOOTHING, THRESHOLD = 0.5, 0.1
+#: Share of the siblings' best ratio that a path gets, again for each step up, and share of the page's
+#: best that it needs.
+SMOOTHING, THRESHOLD = 0.7, 0.1
 
 
 def blocks(page: str) -> list[tuple[str, bool, str, int]]:
@@ -110,7 +112,8 @@ def blocks(page: str) -> list[tuple[str, bool, str, int]]:
 
 def main_text(page: str) -> str:
     found = blocks(page)
-    if any(article for _, article, _, _ in found):
+    in_article = any(article for _, article, _, _ in found)
+    if in_article:
         found = [b for b in found if b[1]]
     sums = defaultdict(lambda: [0, 0, 0])
     for path, _, text, linked in found:
@@ -123,8 +126,16 @@ def main_text(page: str) -> str:
     for path, ratio in ratios.items():
         parent = path.rpartition("/")[0]
         siblings[parent] = max(siblings[parent], ratio)
-    fused = {path: max(ratio, SMOOTHING * siblings[path.rpartition("/")[0]]) if sums[path][1] else 0
-             for path, ratio in ratios.items()}
+
+    def smoothed(path: str) -> float:
+        ratio, share = ratios[path], SMOOTHING
+        for _ in range(path.count("/") if in_article else 1):
+            path = path.rpartition("/")[0]
+            ratio = max(ratio, share * siblings.get(path, 0))
+            share *= SMOOTHING
+        return ratio
+
+    fused = {path: smoothed(path) if sums[path][1] else 0 for path in ratios}
     least = THRESHOLD * max(fused.values(), default=0)
     return "\n".join(text for path, _, text, _ in found if fused[path] >= least)
 

@@ -17,6 +17,9 @@ TEXT = "Head & line\nFirst part, with bold and a link.\nSecond part."
     (f"<body><header>Site, name.</header><div class='cookie-notice'>We, use. Cookies, here.</div>"
      f"<div id=content>{ARTICLE}</div><div class='sidebar'>Side, bar. Text.</div></body>", TEXT),
     (f"<main>{ARTICLE}<form>Mail, me.</form><section id='comments'><p>Nice, one. Thanks!</p></section></main>", TEXT),
+    (f"<article>{ARTICLE}<p>{'Long, long. ' * 40}</p><ul><li>Tea<li>Milk</ul><table><tbody><tr><td>Four</td></tr>"
+     "</tbody></table><ul><li><a>Menu</a></ul></article>",
+     f"{TEXT}\n{('Long, long. ' * 40).strip()}\nTea\nMilk\nFour\nMenu"),
     ("<title>t</title><style>p{}</style><script>x='</p>, <p>long. text.'</script><p>Only, this.", "Only, this."),
     ("<ul><li><a>One</a><li><a>Two</a></ul><p>Body text, of a page.</p>", "Body text, of a page."),
     ("<p>open <b title='a>b'>quote", "open quote"), ("<!-- never closed <p>x", ""), ("<script>x", ""),
