@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import sys
 import types
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dualsite.sources.storage import new_run_dir
+from dualsite.sources.storage import Storage, new_run_dir
 
 #: A word is a run of characters other than space, tab, line feed, vertical tab, form feed, return.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -26,12 +27,17 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+#: Folders that ``stored`` made, by the DataFrame that reads them.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def stored(df: DataFrame, label: str, done: Iterable[DataFrame] = ()) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 
     Later steps read files instead of computing ``df`` again, also after executors are lost. The
     files stay, because the returned DataFrame reads them lazily; the folder belongs to the
-    session's scratch space.
+    session's scratch space. ``done`` names results of earlier calls that nothing reads from now on;
+    their files go once ``df`` is written.
     """
     path = new_run_dir(df.sparkSession, label)
     conf = df.sparkSession.conf
@@ -41,7 +47,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         conf.set(SHUFFLE_CLEANUP, before)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    for table_read in done:
+        Storage(df.sparkSession).delete_own(_folders.pop(table_read))
+    result = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[result] = path
+    return result
 
 
 def once_per_worker(key: str, build: Callable[[], Any]) -> Any:

@@ -125,38 +125,49 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         ["id", "start", "plain", "placed"])
 
 
-def _meeting(rows: DataFrame, key: list[str], label: str) -> DataFrame:
+def _meeting(rows: DataFrame, key: list[str], label: str, done: tuple[DataFrame, ...] = ()) -> DataFrame:
     """Rows whose key occurs more than once."""
     twice = rows.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1").select(*key)
     # A stored side frees its shuffle files first, and lets Spark split a frequent key in the join.
-    return stored(rows.join(stored(twice, f"{label}-keys").hint("shuffle_hash"), key), label)
+    twice = stored(twice, f"{label}-keys")
+    return stored(rows.join(twice.hint("shuffle_hash"), key), label, done=[twice, *done])
 
 
 def _repeats(rows: DataFrame, key: list[str], first: DataFrame) -> DataFrame:
-    """Rows that are not the ``first`` of their key."""
-    return stored(rows.join(stored(first, "firsts"), key).where(
+    """Rows that are not the ``first`` of their key; the stored ``rows`` are used up."""
+    first = stored(first, "firsts")
+    return stored(rows.join(first, key).where(
         (F.col("id") != F.col("first.id")) | (F.col("start") != F.col("first.start")))
-        .select("id", "start", *(["strings"] if "strings" in rows.columns else [])), "repeats")
+        .select("id", "start", *(["strings"] if "strings" in rows.columns else [])), "repeats",
+        done=[first, rows])
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
-    """(id, start, end) of repeated bytes in ``texts`` (id long, text string), both without nulls."""
+    """(id, spans) of documents with repeated bytes, spans as an array of (start, end) that may
+    overlap. ``texts`` has id long and text string, both without nulls."""
     phrases = _meeting(texts.mapInArrow(_phrases, PHRASE), ["around"], "phrases")
     key = ["around", "phrase"]
     dictionary = stored(phrases.groupBy(*key).agg(
         F.min(F.struct("id", "start", "strings")).alias("first"), F.count("*").alias("n")), "dictionary")
-    whole = _repeats(phrases, key, dictionary.where("n > 1").select(*key, "first")).select(
-        "id", "start", (F.col("start") + F.col("strings") + LENGTH - 1).alias("end"))
-
-    differing = dictionary.groupBy("around").agg(F.count("*").alias("n")).where("n > 1").select("around")
-    opened = (dictionary.join(differing, "around").select("first.*").groupBy(F.col("id").alias("own_id"))
-              .agg(F.collect_set(F.struct("start", "strings")).alias("phrases")))
-    strings = (texts.join(opened.hint("shuffle_hash"), F.col("id") == F.col("own_id"))
-               .select("id", F.col("text").cast("binary"), "phrases").mapInArrow(_strings, STRING))
+    whole = _repeats(phrases, key, dictionary.where("n > 1").select(*key, "first"))
+
+    # Stored as well, since one frequent trigger can stand in very many different phrases.
+    differing = stored(dictionary.groupBy("around").agg(F.count("*").alias("n")).where("n > 1").select("around"),
+                       "differing")
+    opened = stored(dictionary.join(differing, "around").select("first.*"), "opened", done=[dictionary, differing])
+    by_text = opened.groupBy(F.col("id").alias("own_id")).agg(
+        F.collect_set(F.struct("start", "strings")).alias("phrases"))
+    strings = stored(texts.join(by_text.hint("shuffle_hash"), F.col("id") == F.col("own_id"))
+                     .select("id", F.col("text").cast("binary"), "phrases").mapInArrow(_strings, STRING),
+                     "strings", done=[opened])
     key = ["plain", "placed"]
-    strings = _meeting(stored(strings, "strings"), key, "equal-strings")
+    strings = _meeting(strings, key, "equal-strings", done=(strings,))
     single = _repeats(strings, key, strings.groupBy(*key).agg(F.min(F.struct("id", "start")).alias("first")))
-    return whole.union(single.select("id", "start", (F.col("start") + LENGTH).alias("end")))
+
+    spans = whole.select("id", "start", (F.col("start") + F.col("strings") + LENGTH - 1).alias("end")).union(
+        single.select("id", "start", (F.col("start") + LENGTH).alias("end")))
+    return stored(spans.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "spans",
+                  done=[whole, single])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,8 +201,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     own_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(-2 ** 63))
     texts = docs.where("text is not null").select(own_id.alias("id"), "text")
-    spans = stored(repeated_spans(texts).groupBy(F.col("id").alias("_id"))
-                   .agg(F.collect_set(F.struct("start", "end")).alias("_spans")), "spans")
+    spans = repeated_spans(texts).toDF("_id", "_spans")
     results = ["kept_bytes", "n_removed", "n_spans"]
     joined = (docs.withColumn("_text", F.col("text").cast("binary")).drop("text", *results)
               .join(spans.hint("shuffle_hash"), own_id == F.col("_id"), "left").drop("_id"))
