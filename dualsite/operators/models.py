@@ -183,43 +183,43 @@ def daily_volume_forecast(clean: DataFrame, horizon_days: int = 7) -> DataFrame:
 def sync_try_features(runs: DataFrame, files: DataFrame) -> DataFrame:
     """One row per sync try with features known when it starts and its logged outcome.
 
-    History features use only earlier slots of the same dataset (a window ordered by slot),
-    so no try sees its own or a later outcome.
+    Every feature comes from facts dated at or before the start (the slot's time for a try that never
+    started): ended tries of the dataset, that slot's ingest if it has finished, and primary files
+    written on earlier days. Per dataset, tries and facts stand on one timeline with running sums;
+    files count on it once a day.
     """
     tries = unique_tries(runs)
-    ingest = (tries.where(F.col("job_name") == "ingest")
-              .groupBy("dataset", "scheduled_for")
-              .agg(F.max((F.col("state") == "success") & F.col("finished_at").isNotNull()
-                         & (F.col("finished_at") <= F.col("scheduled_for")
-                            + F.make_dt_interval(secs=F.lit(INGEST_WAIT_SECONDS))))
-                   .alias("gate_open"),
-                   F.min(F.when(F.col("state") == "success",
-                                F.expr("timestampdiff(SECOND, scheduled_for, finished_at)")))
-                   .alias("ingest_seconds")))
+    begins = F.coalesce("started_at", "scheduled_for")
+    ingested = (tries.where((F.col("job_name") == "ingest") & (F.col("state") == "success"))
+                .groupBy("dataset", "scheduled_for").agg(F.min("finished_at").alias("ingested_at")))
     sync = tries.where(F.col("job_name") == "sync")
-    per_slot = (sync.groupBy("dataset", "scheduled_for")
-                .agg(F.count_if(F.col("state") == "failed").alias("slot_failures"),
-                     F.count(F.lit(1)).alias("slot_tries")))
-    earlier = Window.partitionBy("dataset").orderBy("scheduled_for").rowsBetween(
-        Window.unboundedPreceding, -1)
-    history = (per_slot.withColumn("prior_failures", F.coalesce(F.sum("slot_failures").over(earlier), F.lit(0)))
-               .withColumn("prior_tries", F.coalesce(F.sum("slot_tries").over(earlier), F.lit(0)))
-               .select("dataset", "scheduled_for", "prior_failures", "prior_tries"))
-    storage = (files.where((F.col("site") == "primary-dc") & ~F.col("is_marker"))
-               .groupBy("dataset").agg(F.count(F.lit(1)).alias("primary_files"),
-                                       F.sum("size_bytes").alias("primary_bytes")))
-    return (sync.join(ingest, ["dataset", "scheduled_for"], "left")
-            .join(history, ["dataset", "scheduled_for"], "left")
-            .join(storage, "dataset", "left")
-            .select("run_id", "dataset", "scheduled_for", "try_number",
-                    F.coalesce(F.col("gate_open").cast("double"), F.lit(0.0)).alias("gate_open"),
-                    F.coalesce("ingest_seconds", F.lit(-1)).cast("double").alias("ingest_seconds"),
-                    ((F.col("prior_failures") + 1) / (F.col("prior_tries") + 2)).alias("prior_failure_rate"),
-                    F.log1p(F.coalesce("primary_files", F.lit(0))).alias("log_files"),
-                    F.log1p(F.coalesce("primary_bytes", F.lit(0))).alias("log_bytes"),
-                    F.dayofweek("scheduled_for").cast("double").alias("weekday"),
-                    F.col("state"),
-                    (F.col("state") == "failed").cast("double").alias("label")))
+    asked = sync.join(ingested, ["dataset", "scheduled_for"], "left").select(
+        "dataset", begins.alias("at"),
+        F.struct("run_id", "scheduled_for", "try_number", "ingested_at", "state").alias("asked"))
+    # Some tries are logged as finished before they started; their outcome has no date to go by.
+    ended = (sync.where(F.col("state").isin("success", "failed") & (F.col("finished_at") > begins))
+             .groupBy("dataset", F.col("finished_at").alias("at"))
+             .agg(F.count_if(F.col("state") == "failed").alias("failures"), F.count("*").alias("ended")))
+    next_day = F.date_add(F.to_date("modified_at"), 1).cast("timestamp_ntz")
+    written = (files.where((F.col("site") == "primary-dc") & ~F.col("is_marker"))
+               .groupBy("dataset", next_day.alias("at"))
+               .agg(F.count("*").alias("files"), F.sum("size_bytes").alias("bytes")))
+    timeline = asked.unionByName(ended, allowMissingColumns=True).unionByName(written, allowMissingColumns=True)
+    upto = Window.partitionBy("dataset").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    known = timeline.select("dataset", "at", "asked", *[
+        F.coalesce(F.sum(c).over(upto), F.lit(0)).alias(c) for c in ("failures", "ended", "files", "bytes")])
+    known = known.where(F.col("asked").isNotNull()).select("*", "asked.*")
+    in_time = F.col("ingested_at") <= F.col("scheduled_for") + F.make_dt_interval(secs=F.lit(INGEST_WAIT_SECONDS))
+    finished = F.coalesce(F.col("ingested_at") <= F.col("at"), F.lit(False))
+    return known.select(
+        "run_id", "dataset", "scheduled_for", "try_number",
+        F.coalesce((finished & in_time).cast("double"), F.lit(0.0)).alias("gate_open"),
+        F.when(finished, F.expr("timestampdiff(SECOND, scheduled_for, ingested_at)")).otherwise(-1)
+        .cast("double").alias("ingest_seconds"),
+        ((F.col("failures") + 1) / (F.col("ended") + 2)).alias("prior_failure_rate"),
+        F.log1p("files").alias("log_files"), F.log1p("bytes").alias("log_bytes"),
+        F.dayofweek("scheduled_for").cast("double").alias("weekday"),
+        "state", (F.col("state") == "failed").cast("double").alias("label"))
 
 
 FAILURE_FEATURES = ["try_number", "gate_open", "ingest_seconds", "prior_failure_rate",
@@ -230,7 +230,7 @@ def sync_failure_prediction(runs: DataFrame, files: DataFrame,
                             train_fraction: float = 0.7) -> DataFrame:
     """Logistic-regression failure probability for every sync try.
 
-    Trained on the earliest ``train_fraction`` of slots (a time split, so the model never
+    Trained on ended tries of the earliest ``train_fraction`` of slots (a time split, so the model never
     learns from the future of what it scores); every try is scored and marked as train or test.
     """
     feats = _materialized(sync_try_features(runs, files).withColumn(
@@ -243,7 +243,8 @@ def sync_failure_prediction(runs: DataFrame, files: DataFrame,
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.1,
                             elasticNetParam=0.0, maxIter=MAX_ITERATIONS)
-    model = Pipeline(stages=[assembler, scaler, lr]).fit(split.where(F.col("split") == "train"))
+    model = Pipeline(stages=[assembler, scaler, lr]).fit(
+        split.where((F.col("split") == "train") & F.col("state").isin("success", "failed")))
     scale, fitted = model.stages[1], model.stages[2]
     _require_convergence(fitted.summary.totalIterations)
     # Score with built-in expressions from the fitted weights: no model object is shipped to

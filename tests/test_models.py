@@ -9,6 +9,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+
 from dualsite.operators import compare, models
 from dualsite.operators.cleaning import clean_transactions
 from dualsite.plans import jobs
@@ -121,3 +123,20 @@ def test_failure_prediction_learns_a_planted_rule(spark):
     assert len(out) == 80 and out["failure_probability"].between(0, 1).all()
     test = out[out.split == "test"]
     assert len(test) > 0 and (test["predicted_failure"] == (test["state"] == "failed")).mean() >= 0.9
+
+
+def test_later_facts_do_not_change_features(spark, sf001):
+    runs = spark.read.parquet(os.path.join(sf001, "sync_runs.parquet"))
+    files = spark.read.parquet(os.path.join(sf001, "dataset_files.parquet"))
+    begins = F.coalesce("started_at", "scheduled_for")
+    now = F.lit(runs.agg(F.percentile_approx(begins.cast("timestamp"), 0.5)).first()[0]).cast("timestamp_ntz")
+    ended = F.col("finished_at") <= now
+    seen = runs.where(begins <= now).withColumns({
+        "state": F.when(ended, F.col("state")).otherwise("running"), "finished_at": F.when(ended, F.col("finished_at"))})
+
+    def features(runs, files):
+        known = models.sync_try_features(runs, files).drop("state", "label")
+        return {r.run_id: r for r in known.collect()}
+
+    then, later = features(seen, files.where(F.col("modified_at") <= now)), features(runs, files)
+    assert then and all(later[run_id] == row for run_id, row in then.items())
