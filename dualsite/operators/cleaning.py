@@ -8,10 +8,11 @@ globally.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, DateType, NumericType, StringType, TimestampNTZType,
-                               TimestampType)
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StructType, VariantType
 
 from dualsite.functions import rules
 from dualsite.functions.rules import (ACCOUNT_PATTERN, ID_PATTERN, ROW_RULES, TRANSACTION_TYPES,
@@ -58,11 +59,14 @@ def valid_rows(df: DataFrame) -> DataFrame:
     return df.where(rules.is_valid())
 
 
+#: The greatest row of an id in this order is kept.
+TIE_ORDER = ("landed_at", "transaction_timestamp", "amount", "account_number", "transaction_type", "ingest_batch")
+
+
 def latest_per_id(df: DataFrame) -> DataFrame:
     """One row per ``transaction_id``: latest ``landed_at``, then the greatest
     ``transaction_timestamp``, ``amount``, ``account_number``, ``transaction_type``."""
-    order = ["landed_at", "transaction_timestamp", "amount", "account_number", "transaction_type",
-             "ingest_batch"]
+    order = list(TIE_ORDER)
     extra = [c for c in df.columns if c not in order and c != "transaction_id"]
     best = F.max(F.struct(*order, *extra)).alias("best")
     out = df.groupBy("transaction_id").agg(best)
@@ -74,6 +78,41 @@ def clean_transactions(df: DataFrame) -> DataFrame:
     return latest_per_id(valid_rows(df).select(*SNAPSHOT_COLUMNS)).select(*SNAPSHOT_COLUMNS)
 
 
+def merge_sites(primary: DataFrame, secondary: DataFrame) -> DataFrame:
+    """The clean snapshot over the rows of both sites, with each id's ``origin`` and whether the sites
+    disagree on it (``conflict``). One aggregation by id holds the best row overall and of each site."""
+    rest = [c for c in SNAPSHOT_COLUMNS if c not in ("transaction_id", *TIE_ORDER)]
+    row = F.struct(*TIE_ORDER, *rest)
+    both = valid_rows(primary).select(*SNAPSHOT_COLUMNS, F.lit(True).alias("at_primary")).union(
+        valid_rows(secondary).select(*SNAPSHOT_COLUMNS, F.lit(False)))
+    best = both.groupBy("transaction_id").agg(
+        F.max(row).alias("best"), F.max(F.when(F.col("at_primary"), row)).alias("p"),
+        F.max(F.when(~F.col("at_primary"), row)).alias("s"))
+    differs = [F.col("p")[c] != F.col("s")[c] for c in rules.TRANSACTION_COLUMNS[1:]]
+    return best.select(
+        "transaction_id", *[F.col("best")[c].alias(c) for c in SNAPSHOT_COLUMNS[1:]],
+        F.when(F.col("s").isNull(), "primary").when(F.col("p").isNull(), "secondary").otherwise("both").alias("origin"),
+        F.coalesce(F.greatest(*differs), F.lit(False)).alias("conflict"))
+
+
+def repair_quarantined(df: DataFrame) -> DataFrame:
+    """Rows that break a row rule: as ``stored``, with their ``reasons``, and with normalised text in
+    the snapshot's columns. Only these rows go through text normalisation."""
+    text = ("transaction_id", "account_number", "transaction_type", "transaction_timestamp")
+    held = quarantine(df.select(*SNAPSHOT_COLUMNS))
+    return held.select(F.struct(*SNAPSHOT_COLUMNS).alias("stored"), "reasons", *[
+        (normalize_text(F.col(c)) if c in text else F.col(c)).alias(c) for c in SNAPSHOT_COLUMNS])
+
+
+def replay_quarantine(df: DataFrame, repairs: DataFrame) -> DataFrame:
+    """The clean snapshot of ``df`` with the rows that ``repairs`` made valid. ``repaired`` tells that
+    no row was valid from the start in just this form."""
+    rows = valid_rows(df).select(*SNAPSHOT_COLUMNS, F.lit(True).alias("as_stored")).union(
+        valid_rows(repairs).select(*SNAPSHOT_COLUMNS, F.lit(False)))
+    # The flag comes last in the tie order, so among equal rows the one valid from the start is kept.
+    return latest_per_id(rows).select(*SNAPSHOT_COLUMNS, (~F.col("as_stored")).alias("repaired"))
+
+
 def parse_transactions(df: DataFrame) -> DataFrame:
     """Typed, normalised columns for every row (repeats kept); unreadable values become null.
 
@@ -117,27 +156,26 @@ GAP_BUCKET_BITS = 20
 def missing_id_ranges(df: DataFrame) -> DataFrame:
     """Ranges of transaction numbers absent between the lowest and highest number seen.
 
-    Numbers are made distinct with a map-side-combined aggregation, then bucketed into fixed
-    ranges of 2^20 numbers. Gaps inside a bucket come from ``lead`` within the bucket; gaps that
-    cross buckets come from one small row per non-empty bucket (its min and max), ordered in a
-    single window: at most one row per 2^20 numbers, about a thousand rows per billion
-    transactions.
+    Gaps are sought between neighbours in buckets of 2^20 numbers. Each bucket leaves one row, from its
+    lowest to its highest number, for buckets 2^20 times as wide, and so on. After the third level at
+    most eight rows are left for the last window, however sparse the numbers. A number beyond
+    ``bigint`` is an error, as the gap before it can't be reported.
     """
     tid = F.col("transaction_id")
-    num = F.substring(tid, 4, 1 << 20).try_cast("long")
-    nums = (df.where(full_match(tid, ID_PATTERN)).select(num.alias("n"))
-            .where(F.col("n").isNotNull()).distinct()
-            .withColumn("b", F.shiftright("n", GAP_BUCKET_BITS)))
-    inside = (nums.withColumn("nxt", F.lead("n").over(Window.partitionBy("b").orderBy("n")))
-              .where(F.col("nxt") > F.col("n") + 1)
-              .select("n", "nxt"))
-    bounds = nums.groupBy("b").agg(F.min("n").alias("lo"), F.max("n").alias("hi"))
-    across = (bounds.withColumn("nxt", F.lead("lo").over(Window.orderBy("b")))
-              .where(F.col("nxt") > F.col("hi") + 1)
-              .select(F.col("hi").alias("n"), "nxt"))
-    return (inside.unionByName(across)
-            .select((F.col("n") + 1).alias("gap_start"), (F.col("nxt") - 1).alias("gap_end"),
-                    (F.col("nxt") - F.col("n") - 1).alias("missing_count")))
+    number = F.coalesce(F.substring(tid, 4, 1 << 20).try_cast("long"),
+                        F.raise_error(F.concat(F.lit("transaction number beyond bigint: "), tid)).cast("long"))
+    spans = df.where(full_match(tid, ID_PATTERN)).select(number.alias("lo")).distinct().withColumn("hi", F.col("lo"))
+    gaps = []
+    for level in range(1, 5):
+        # The fourth shift would pass 63 bits: all rows that are left share one bucket.
+        bucket = F.shiftright("lo", GAP_BUCKET_BITS * level) if level < 4 else F.lit(0)
+        bucketed = spans.withColumn("bucket", bucket)
+        gaps.append(bucketed.withColumn("next", F.lead("lo").over(Window.partitionBy("bucket").orderBy("lo")))
+                    .where(F.col("next") > F.col("hi") + 1))
+        spans = bucketed.groupBy("bucket").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).select("lo", "hi")
+    return reduce(DataFrame.unionByName, gaps).select(
+        (F.col("hi") + 1).alias("gap_start"), (F.col("next") - 1).alias("gap_end"),
+        (F.col("next") - F.col("hi") - 1).alias("missing_count"))
 
 
 def batch_quality(df: DataFrame) -> DataFrame:
@@ -169,6 +207,24 @@ def arrival_delays(df: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("row_count")))
 
 
+def _has_order(kind: DataType) -> bool:
+    """Whether Spark orders values of this type; it has no order for maps and variants."""
+    if isinstance(kind, ArrayType):
+        return _has_order(kind.elementType)
+    if isinstance(kind, StructType):
+        return all(_has_order(f.dataType) for f in kind.fields)
+    return not isinstance(kind, (MapType, VariantType))
+
+
+def _as_text(value: Column, kind: DataType) -> Column:
+    """Text that differs for different values; hexadecimal for binary, JSON for nested types."""
+    if isinstance(kind, BinaryType):
+        return F.hex(value)
+    if isinstance(kind, (ArrayType, StructType, MapType)):
+        return F.to_json(value.cast(kind), {"ignoreNullFields": "false"})
+    return value.cast("string")
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: nulls, distinct non-null values (NaN is one value, -0.0 equals 0.0), least and
     greatest value.
@@ -177,31 +233,31 @@ def column_profile(df: DataFrame) -> DataFrame:
     (column, value text) pairs deduplicated map-side, instead of one distinct aggregate per
     column, which would replicate every row once per column.
     """
-    fields = [f for f in df.schema.fields
-              if isinstance(f.dataType, (StringType, NumericType, BooleanType, DateType,
-                                         TimestampType, TimestampNTZType))]
+    fields = df.schema.fields
     aggs = []
     for f in fields:
-        c = F.col(f.name)
+        c = F.col(f"`{f.name}`")
         ranged = F.when(~F.isnan(c), c) if f.dataType.typeName() in ("double", "float") else c
+        least, greatest = (F.min(ranged), F.max(ranged)) if _has_order(f.dataType) else (F.lit(None), F.lit(None))
         aggs += [F.count_if(c.isNull()).alias(f"{f.name}__nulls"),
-                 F.min(ranged).cast("string").alias(f"{f.name}__min"),
-                 F.max(ranged).cast("string").alias(f"{f.name}__max")]
+                 _as_text(least, f.dataType).alias(f"{f.name}__min"),
+                 _as_text(greatest, f.dataType).alias(f"{f.name}__max")]
     wide = df.agg(*aggs)
     ranges = wide.select(F.explode(F.array(*[
         F.struct(F.lit(f.name).alias("column_name"),
-                 F.col(f"{f.name}__nulls").alias("null_count"),
-                 F.col(f"{f.name}__min").alias("min_value"),
-                 F.col(f"{f.name}__max").alias("max_value")) for f in fields])).alias("r")
+                 F.col(f"`{f.name}__nulls`").alias("null_count"),
+                 F.col(f"`{f.name}__min`").alias("min_value"),
+                 F.col(f"`{f.name}__max`").alias("max_value")) for f in fields])).alias("r")
     ).select("r.*")
-    def as_text(f) -> Column:
-        c = F.col(f.name)
+
+    def distinct_text(f) -> Column:
+        c = F.col(f"`{f.name}`")
         if f.dataType.typeName() in ("double", "float"):
             c = F.when(c == 0, F.lit(0.0)).otherwise(c)
-        return c.cast("string")
+        return _as_text(c, f.dataType)
 
     pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), as_text(f).alias("v"))
+        F.struct(F.lit(f.name).alias("column_name"), distinct_text(f).alias("v"))
         for f in fields])).alias("p")).select("p.*").where(F.col("v").isNotNull())
     distinct = (pairs.distinct().groupBy("column_name")
                 .agg(F.count(F.lit(1)).alias("distinct_count")))
@@ -287,6 +343,26 @@ SELECT n + 1 AS gap_start, nxt - 1 AS gap_end, nxt - n - 1 AS missing_count
 FROM pairs WHERE nxt > n + 1
 """
 
+MERGE_DIVERGED_SITES_SQL = "WITH " + flagged_sql("""(
+    SELECT *, 'primary' AS site FROM bank_transactions
+    UNION ALL BY NAME SELECT *, 'secondary' AS site FROM replica_transactions)""") + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id, site ORDER BY landed_at DESC, transaction_timestamp DESC,
+              amount DESC, account_number DESC, transaction_type DESC, ingest_batch DESC) AS place
+  FROM flagged
+  WHERE NOT (null_value OR bad_id OR bad_account OR bad_type OR bad_amount OR bad_timestamp)),
+firsts AS (SELECT * FROM ranked WHERE place = 1),
+sites AS (
+  SELECT transaction_id, CASE WHEN count(*) = 2 THEN 'both' ELSE min(site) END AS origin,
+         count(DISTINCT (account_number, transaction_type, amount, transaction_timestamp)) > 1 AS conflict
+  FROM firsts GROUP BY 1)
+SELECT transaction_id, account_number, transaction_type, amount, transaction_timestamp, ingest_batch, landed_at,
+       origin, conflict
+FROM firsts JOIN sites USING (transaction_id)
+QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY landed_at DESC, transaction_timestamp DESC,
+          amount DESC, account_number DESC, transaction_type DESC, ingest_batch DESC) = 1
+"""
+
 BATCH_QUALITY_REPORT_SQL = "WITH " + flagged_sql("bank_transactions") + """,
 marked AS (
   SELECT *, (null_value OR bad_id OR bad_account OR bad_type OR bad_amount OR bad_timestamp) AS invalid

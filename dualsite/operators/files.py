@@ -60,6 +60,30 @@ def file_listing_reconcile(files: DataFrame) -> DataFrame:
                          "secondary_bytes")
 
 
+def replica_repair_plan(files: DataFrame, checksums: DataFrame) -> DataFrame:
+    """Copies and deletions that make the secondary site equal the primary byte for byte.
+
+    Each site's newest entry for a path counts. Files of equal size are equal only if both checksums
+    are known and agree; an unknown one asks for verification. All entries of a path meet in one
+    aggregation, after one join with the checksums.
+    """
+    known = checksums.groupBy("file_id").agg(F.max(F.lower("checksum")).alias("checksum"))
+    entry = F.struct("modified_at", "file_id", "size_bytes", "checksum")
+    listed = (files.join(known, "file_id", "left")
+              .groupBy("dataset", relative_path().alias("relative_path"))
+              .agg(F.max(F.when(F.col("site") == PRIMARY_SITE, entry)).alias("p"),
+                   F.max(F.when(F.col("site") == SECONDARY_SITE, entry)).alias("s")))
+    action = (F.when(F.col("s").isNull(), "copy").when(F.col("p").isNull(), "delete")
+              .when(~F.col("p.size_bytes").eqNullSafe(F.col("s.size_bytes")), "recopy")
+              .when(F.col("p.checksum") != F.col("s.checksum"), "recopy")
+              .when(F.col("p.checksum").isNull() | F.col("s.checksum").isNull(), "verify"))
+    size = F.when(F.col("p").isNull(), F.col("s.size_bytes")).otherwise(F.col("p.size_bytes"))
+    return (listed.where(F.col("p").isNotNull() | F.col("s").isNotNull())
+            .select("dataset", "relative_path", action.alias("action"), size.alias("bytes"),
+                    F.col("p.file_id").alias("primary_file_id"), F.col("s.file_id").alias("secondary_file_id"))
+            .where(F.col("action").isNotNull()))
+
+
 def unfinished_datasets(files: DataFrame) -> DataFrame:
     """Per (dataset, site) with data files: whether a completion marker exists and no data file
     was written after it."""
@@ -132,6 +156,29 @@ SELECT dataset, relative_path,
 FROM f GROUP BY 1, 2
 """
 
+REPLICA_REPAIR_PLAN_SQL = """
+WITH c AS (SELECT file_id, max(lower(checksum)) AS checksum FROM file_checksums GROUP BY 1),
+newest AS (
+  SELECT f.*, regexp_replace(file_path, '^.*?://[^/]*', '') AS relative_path, c.checksum
+  FROM dataset_files f LEFT JOIN c ON c.file_id = f.file_id
+  QUALIFY row_number() OVER (PARTITION BY dataset, relative_path, site ORDER BY modified_at DESC NULLS LAST, f.file_id DESC NULLS LAST) = 1),
+p AS (SELECT * FROM newest WHERE site = 'primary-dc'),
+s AS (SELECT * FROM newest WHERE site = 'secondary-dc'),
+work AS (
+  SELECT dataset, relative_path, 'copy' AS action, size_bytes AS bytes, file_id AS primary_file_id, NULL::BIGINT AS secondary_file_id
+  FROM p WHERE NOT EXISTS (FROM s WHERE s.dataset = p.dataset AND s.relative_path = p.relative_path)
+  UNION ALL
+  SELECT dataset, relative_path, 'delete', size_bytes, NULL, file_id
+  FROM s WHERE NOT EXISTS (FROM p WHERE s.dataset = p.dataset AND s.relative_path = p.relative_path)
+  UNION ALL
+  SELECT p.dataset, p.relative_path,
+         CASE WHEN p.size_bytes IS DISTINCT FROM s.size_bytes OR p.checksum <> s.checksum THEN 'recopy' ELSE 'verify' END,
+         p.size_bytes, p.file_id, s.file_id
+  FROM p JOIN s ON s.dataset = p.dataset AND s.relative_path = p.relative_path
+  WHERE p.size_bytes IS DISTINCT FROM s.size_bytes OR p.checksum IS NULL OR s.checksum IS NULL OR p.checksum <> s.checksum)
+SELECT * FROM work
+"""
+
 UNFINISHED_DATASETS_SQL = """
 WITH m AS (SELECT dataset, site, max(modified_at) AS marker_at FROM dataset_files WHERE is_marker GROUP BY 1, 2)
 SELECT d.dataset, d.site, count(*)::BIGINT AS data_files, bool_or(m.marker_at IS NOT NULL) AS has_marker,

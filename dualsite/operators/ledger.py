@@ -8,10 +8,10 @@ matter and redelivered copies cannot change the result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dualsite.operators.cleaning import CLEAN_SQL, clean_transactions, flagged_sql
+from dualsite.operators.cleaning import CLEAN_SQL, TIE_ORDER, clean_transactions, flagged_sql, valid_rows
 
 IMAGE_COLUMNS = ("account_number", "transaction_type", "amount", "transaction_timestamp")
 CORRECTED_COLUMNS = ("transaction_id",) + IMAGE_COLUMNS + ("last_change_id",)
@@ -50,6 +50,37 @@ def as_of_snapshot(transactions: DataFrame, feed: DataFrame,
     return apply_corrections(clean, feed.where(F.col("changed_at") <= cutoff))
 
 
+def transaction_history(transactions: DataFrame, feed: DataFrame) -> DataFrame:
+    """Every version of every transaction with the period in which it held.
+
+    The rows that hold at a moment are those of :func:`as_of_snapshot` for it. Landed rows and
+    changes are first reduced to one row per id and moment; from a running maximum of both follows
+    the version at each moment, and only moments at which it differs from the one before stay.
+    """
+    landed = valid_rows(transactions).where(F.col("landed_at").isNotNull()).groupBy(
+        "transaction_id", F.col("landed_at").alias("at")).agg(F.max(F.struct(*TIE_ORDER)).alias("row"))
+    changes = feed.where(F.col("changed_at").isNotNull() & F.col("change_id").isNotNull()).groupBy(
+        "transaction_id", F.col("changed_at").alias("at")).agg(
+        F.max(F.struct("change_id", "op", *IMAGE_COLUMNS)).alias("change"))
+    by_time = Window.partitionBy("transaction_id").orderBy("at")
+    upto = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = (landed.unionByName(changes, allowMissingColumns=True).groupBy("transaction_id", "at")
+             .agg(F.max("row").alias("row"), F.max("change").alias("change"))
+             .select("transaction_id", "at", F.max("row").over(upto).alias("row"),
+                     F.max("change").over(upto).alias("change")))
+
+    def version(source: str, change_id) -> F.Column:
+        return F.struct(*[F.col(source)[c].alias(c) for c in IMAGE_COLUMNS], change_id.alias("last_change_id"))
+
+    held = (F.when(F.col("change").isNull(), version("row", F.lit(None).cast("long")))
+            .when(F.col("change.op") != "DELETE", version("change", F.col("change.change_id"))))
+    turns = (known.select("transaction_id", "at", held.alias("held"))
+             .withColumn("before", F.lag("held").over(by_time))
+             .where(~F.col("held").eqNullSafe(F.col("before"))))
+    return (turns.withColumn("valid_to", F.lead("at").over(by_time)).where(F.col("held").isNotNull())
+            .select("transaction_id", "held.*", F.col("at").alias("valid_from"), "valid_to"))
+
+
 def correction_audit(feed: DataFrame) -> DataFrame:
     """Per transaction id in the feed: distinct changes, first and last commit time, the op of
     its latest change and the number of deletes."""

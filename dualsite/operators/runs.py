@@ -115,6 +115,39 @@ def sync_sla_report(runs: DataFrame) -> DataFrame:
                         "attempts")
 
 
+def _micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 of a time without zone, free of the session's zone."""
+    seconds = F.datediff(ts, F.lit("1970-01-01").cast("date")).cast("long") * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60
+    return seconds * 1000000 + (F.date_part(F.lit("SECOND"), ts) * 1000000).cast("long")
+
+
+def data_loss_exposure(runs: DataFrame) -> DataFrame:
+    """Per dataset, how long the replica lacked the newest primary data, up to the log's end.
+
+    Successful tries are reduced to one row per dataset and moment, and then to the moments at which
+    exposure begins or ends; windows see one row per finished try of a dataset.
+    """
+    done = unique_tries(runs).where((F.col("state") == "success") & F.col("finished_at").isNotNull())
+    slots = {job: F.when(F.col("job_name") == job, F.struct("scheduled_for")) for job in ("ingest", "sync")}
+    moments = done.groupBy("dataset", F.col("finished_at").alias("at")).agg(
+        *[F.max(slot).alias(job) for job, slot in slots.items()])
+    by_time = Window.partitionBy("dataset").orderBy("at")
+    upto = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    state = moments.select("dataset", "at", *[F.max(job).over(upto).alias(job) for job in slots])
+    state = state.where(F.col("ingest").isNotNull()).withColumn(
+        "exposed", F.col("sync").isNull() | (F.col("ingest") > F.col("sync")))
+    turns = (state.withColumn("before", F.lag("exposed").over(by_time))
+             .where(~F.col("exposed").eqNullSafe(F.col("before"))))
+    log_end = done.agg(F.max("finished_at")).scalar()
+    lasting = _micros(F.coalesce(F.lead("at").over(by_time), log_end)) - _micros(F.col("at"))
+    periods = turns.withColumn("lasting", F.when(F.col("exposed"), lasting).otherwise(F.lit(0)))
+    longest = F.max(F.when(F.col("lasting") > 0, F.struct(
+        "lasting", (-_micros(F.col("at"))).alias("earlier"), "at")))
+    return periods.groupBy("dataset").agg(
+        (F.sum("lasting") / 1e6).alias("exposed_seconds"), (F.max("lasting") / 1e6).alias("longest_seconds"),
+        longest["at"].alias("longest_from"), F.max_by("exposed", "at").alias("exposed_at_end"))
+
+
 # DuckDB reference SQL over sync_runs.
 _TRIES_SQL = "WITH tries AS (SELECT * FROM sync_runs QUALIFY row_number() OVER (PARTITION BY run_id) = 1)\n"
 _WS = "[\\s\\x{0085}\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
@@ -174,3 +207,25 @@ SELECT dataset, scheduled_for,
        count(*)::BIGINT AS attempts
 FROM tries GROUP BY 1, 2
 """
+
+DATA_LOSS_EXPOSURE_SQL = _TRIES_SQL + """,
+done AS (SELECT * FROM tries WHERE state = 'success' AND finished_at IS NOT NULL),
+moments AS (SELECT DISTINCT dataset, finished_at AS moment FROM done),
+state AS (
+  SELECT m.dataset, m.moment, coalesce(max(d.scheduled_for) FILTER (job_name = 'ingest')
+           > max(d.scheduled_for) FILTER (job_name = 'sync'),
+           bool_or(job_name = 'ingest') AND NOT bool_or(job_name = 'sync')) AS exposed
+  FROM moments m JOIN done d ON d.dataset = m.dataset AND d.finished_at <= m.moment GROUP BY 1, 2),
+pieces AS (
+  SELECT dataset, moment, exposed, lead(moment, 1, (SELECT max(finished_at) FROM done)) OVER w AS till,
+         count(*) FILTER (NOT exposed) OVER w AS period
+  FROM state WINDOW w AS (PARTITION BY dataset ORDER BY moment)),
+periods AS (
+  SELECT dataset, min(moment) AS since, sum(date_diff('microsecond', moment, till)) AS lasting
+  FROM pieces WHERE exposed GROUP BY dataset, period HAVING lasting > 0)
+SELECT d.dataset, coalesce((SELECT sum(lasting) FROM periods p WHERE p.dataset = d.dataset), 0) / 1e6 AS exposed_seconds,
+       coalesce((SELECT max(lasting) FROM periods p WHERE p.dataset = d.dataset), 0) / 1e6 AS longest_seconds,
+       (SELECT arg_min(since, (-lasting, since)) FROM periods p WHERE p.dataset = d.dataset) AS longest_from,
+       (SELECT arg_max(exposed, moment) FROM state s WHERE s.dataset = d.dataset) AS exposed_at_end
+FROM (SELECT DISTINCT dataset FROM done WHERE job_name = 'ingest') d
+"""

@@ -2,7 +2,7 @@
 
 A tables folder holds one Parquet dataset per table, ``<tables_dir>/<name>.parquet``:
 ``bank_transactions`` (primary snapshot), ``replica_transactions`` (secondary copy),
-``accounts``, ``txn_corrections``, ``sync_runs`` and ``dataset_files``. Jobs that publish data
+``accounts``, ``txn_corrections``, ``sync_runs``, ``dataset_files`` and ``file_checksums``. Jobs that publish data
 write under a fresh folder below the session's ``spark.checkpoint.dir`` and return what they
 published, read back from storage.
 """
@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dualsite.functions.columns import format_timestamp
+from dualsite.functions.rules import is_valid
 from dualsite.operators import accounts as acc
 from dualsite.operators import activity, approx, cleaning, compare, files, ledger, models, runs
-from dualsite.plans import replication
+from dualsite.plans import replication, site_jobs
 from dualsite.sources.snapshot import count_rows, preview, read_back, scan, write_snapshot
 from dualsite.sources.storage import join, new_run_dir
 
@@ -75,6 +76,16 @@ def parse_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.parse_transactions(table(spark, tables_dir, "bank_transactions"))
 
 
+def replay_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the clean snapshot with badly written transactions repaired, and a quarantine of the
+    rows that stay invalid, as stored and with their reasons. Returns the snapshot read back."""
+    bt = table(spark, tables_dir, "bank_transactions")
+    run = new_run_dir(spark, "replay")
+    repairs = cleaning.repair_quarantined(bt)
+    write_snapshot(repairs.where(~is_valid()).select("stored.*", "reasons"), join(run, "quarantine"))
+    return _publish(cleaning.replay_quarantine(bt, repairs), join(run, "clean_transactions"))
+
+
 def conflicting_transaction_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transaction ids delivered with more than one distinct content."""
     return cleaning.conflicting_ids(table(spark, tables_dir, "bank_transactions"))
@@ -220,6 +231,12 @@ def as_of_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  table(spark, tables_dir, "txn_corrections"))
 
 
+def transaction_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every transaction with the period in which it held."""
+    return ledger.transaction_history(table(spark, tables_dir, "bank_transactions"),
+                                      table(spark, tables_dir, "txn_corrections"))
+
+
 def correction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per corrected transaction: changes, first and last time, final op, deletes."""
     return ledger.correction_audit(table(spark, tables_dir, "txn_corrections"))
@@ -301,6 +318,28 @@ def replicate_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_back(spark, result, scan(spark, src).schema)
 
 
+def merge_diverged_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the transactions of both sites after a failover and publish the result at both.
+
+    The merged snapshot is a dataset of its own, so the diverged ones stay as they are and a rerun
+    starts from the same rows."""
+    merged = cleaning.merge_sites(table(spark, tables_dir, "bank_transactions"),
+                                  table(spark, tables_dir, "replica_transactions"))
+    run = new_run_dir(spark, "merge-sites")
+    primary, secondary = (join(run, site, "merged_transactions") for site in ("primary-dc", "secondary-dc"))
+    result = write_snapshot(merged, primary)
+    replication.replicate(spark, primary, secondary, verify_rows=True)
+    return read_back(spark, result, merged.schema)
+
+
+def submit_site_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest and sync as the command-line program runs them, with bank_transactions as the source."""
+    run = new_run_dir(spark, "sites")
+    settings = {"PRIMARY_DC": join(run, "primary-dc"), "SECONDARY_DC": join(run, "secondary-dc"),
+                "HDFS_PATH": "/data/finance/", "FILENAME": "bank_transactions.parquet"}
+    return site_jobs.run(spark, ["ingest", "sync"], settings, table_uri(tables_dir, "bank_transactions"))
+
+
 def failback_restore(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild a primary location from the replica; return the restored primary read back."""
     primary = join(new_run_dir(spark, "failback"), "primary-dc", "bank_transactions.parquet")
@@ -447,6 +486,17 @@ def file_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
                               table(spark, tables_dir, "sync_runs"))
 
 
+def replica_repair_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File copies, deletions and checks that make the secondary site equal the primary."""
+    return files.replica_repair_plan(table(spark, tables_dir, "dataset_files"),
+                                     table(spark, tables_dir, "file_checksums"))
+
+
+def data_loss_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dataset, how long the replica lacked the newest primary data."""
+    return runs.data_loss_exposure(table(spark, tables_dir, "sync_runs"))
+
+
 def untrusted_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data files from tries that did not succeed or are not in the log."""
     return files.untrusted_files(table(spark, tables_dir, "dataset_files"),
@@ -512,3 +562,7 @@ READBACK_COUNT_SQL = "SELECT count(*)::BIGINT AS row_count FROM lineitem"
 PREVIEW_ORDERS_SQL = "SELECT * FROM orders ORDER BY o_orderkey LIMIT 5"
 FORMAT_EVENT_TIMES_SQL = "SELECT event_id, strftime(ts, '%Y-%m-%d %H:%M:%S') AS ts_text FROM events"
 REPLICATE_LINEITEM_SQL = "SELECT * FROM lineitem"
+
+SUBMIT_SITE_JOBS_SQL = """
+SELECT unnest(['ingest', 'sync']) AS job, count(*)::BIGINT AS row_count FROM bank_transactions
+"""

@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ("bank_transactions", "replica_transactions", "accounts", "txn_corrections",
-          "sync_runs", "dataset_files", "orders", "lineitem", "events", "customer", "part",
+          "sync_runs", "dataset_files", "file_checksums", "orders", "lineitem", "events", "customer", "part",
           "supplier", "nation", "region")
 
 

@@ -71,6 +71,10 @@ CASES = {
     "compaction_candidates": (jobs.compaction_candidates, files.COMPACTION_CANDIDATES_SQL),
     "file_listing_reconcile": (jobs.file_listing_reconcile, files.FILE_LISTING_RECONCILE_SQL),
     "unfinished_datasets": (jobs.unfinished_datasets, files.UNFINISHED_DATASETS_SQL),
+    "replica_repair_plan": (jobs.replica_repair_plan, files.REPLICA_REPAIR_PLAN_SQL),
+    "data_loss_exposure": (jobs.data_loss_exposure, runs.DATA_LOSS_EXPOSURE_SQL),
+    "merge_diverged_sites": (jobs.merge_diverged_sites, cleaning.MERGE_DIVERGED_SITES_SQL),
+    "submit_site_jobs": (jobs.submit_site_jobs, jobs.SUBMIT_SITE_JOBS_SQL),
     "untrusted_files": (jobs.untrusted_files, files.UNTRUSTED_FILES_SQL),
     "file_lineage": (jobs.file_lineage, files.FILE_LINEAGE_SQL),
     "parquet_scan": (jobs.parquet_scan, jobs.PARQUET_SCAN_SQL),
