@@ -43,15 +43,16 @@ def repeated_chunks(docs: DataFrame, spacing: int = SPACING) -> DataFrame:
     found = (docs.select("doc_id", F.posexplode(chunks(F.col("text"), spacing)).alias("at", "chunk"))
              .where(F.col("chunk").contains("\n") & F.col("chunk").rlike(r"\S"))
              .withColumn("hash", F.xxhash64("chunk")))
-    # Stored join sides let Spark split a frequent hash.
+    # Stored join sides let Spark split a frequent hash. The hints keep one plan at every size.
     twice = (found.select("hash", F.struct("doc_id", "at").alias("place")).groupBy("hash")
              .agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1"))
-    again = stored(found.join(stored(twice.drop("n"), "repeated-hashes"), "hash"), "repeated-chunks")
+    again = stored(found.join(stored(twice.drop("n"), "repeated-hashes").hint("shuffle_hash"), "hash"),
+                   "repeated-chunks")
     is_first = F.struct("doc_id", "at").eqNullSafe(F.col("first"))
     # Repeated rows of one document can hold the first place twice.
     firsts = again.where(is_first).groupBy("hash").agg(F.min("chunk").alias("first_chunk"))
-    return (again.where(~is_first).join(stored(firsts, "first-chunks"), "hash").where("chunk = first_chunk")
-            .select("doc_id", "at", "hash"))
+    return (again.where(~is_first).join(stored(firsts, "first-chunks").hint("merge"), "hash")
+            .where("chunk = first_chunk").select("doc_id", "at", "hash"))
 
 
 def remove_repeats(docs: DataFrame, spacing: int = SPACING) -> DataFrame:
