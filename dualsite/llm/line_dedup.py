@@ -1,76 +1,92 @@
 """Remove passages of several lines that repeat across documents.
 
-The lines of a document are hashed and a rolling hash over neighbouring line hashes ends a chunk after
-about every third line. As only the lines around it decide a boundary, a passage is cut in the same
-places wherever it stands. Chunks of two lines or more that occur again anywhere in the corpus are
-removed, all but the first in order of document and place, if their bytes equal those of the first.
+A line goes if it stands in a run of two lines or more that occurs earlier in the corpus, in order of
+document and place. Every such run is made of neighbouring pairs that occur earlier, so it is enough to
+look up each pair of neighbouring lines; what surrounds a passage plays no part. Pairs are equal if the
+SHA-256 digests of their bytes are.
 
 Defined results: a null text stays null and an empty one empty; a document that is all repeats keeps
-an empty text; a single line never goes; rows that share an id are judged as one document, so that
-whole repeated rows keep the same text; other columns are kept.
+an empty text; a single line never goes, and neither do blank lines alone; a run that overlaps its own
+first occurrence is no repeat of it; documents are ordered by doc_id, null first, then by a hash of the
+text; whole repeated rows are judged as one document and keep the same text; other columns are kept.
 """
 
 from __future__ import annotations
 
+import sys
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType
 
 from dualsite.llm.common import bind, stored, table
 
-#: One in so many places between lines ends a chunk.
-SPACING = 3
-
-
-def chunks(text: Column, spacing: int = SPACING) -> Column:
-    """Runs of lines, ``array<string>``; joined by line feeds they give the text back."""
-    def cut(lines: Column) -> Column:
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
-
-        def of_hashes(h: Column) -> Column:
-            ends = F.filter(F.sequence(F.lit(1), F.size(h)), lambda i: (i == F.size(h)) | (
-                F.pmod(F.xxhash64(F.get(h, i - 1), F.get(h, i)), F.lit(spacing)) == 0))
-            return bind(ends, lambda e: F.transform(e, lambda end, i: F.array_join(
-                F.slice(lines, F.coalesce(F.get(e, i - 1), F.lit(0)) + 1,
-                        end - F.coalesce(F.get(e, i - 1), F.lit(0))), "\n")))
-
-        return bind(hashes, of_hashes)
-
-    return bind(F.split(text, "\n", -1), cut)
-
-
-def repeated_chunks(docs: DataFrame, spacing: int = SPACING) -> DataFrame:
-    """(doc_id, at, hash) of every chunk that goes."""
-    found = (docs.select("doc_id", F.posexplode(chunks(F.col("text"), spacing)).alias("at", "chunk"))
-             .where(F.col("chunk").contains("\n") & F.col("chunk").rlike(r"\S"))
-             .withColumn("hash", F.xxhash64("chunk")))
-    # Stored join sides let Spark split a frequent hash. The hints keep one plan at every size.
-    twice = (found.select("hash", F.struct("doc_id", "at").alias("place")).groupBy("hash")
-             .agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1"))
-    again = stored(found.join(stored(twice.drop("n"), "repeated-hashes").hint("shuffle_hash"), "hash"),
-                   "repeated-chunks")
-    is_first = F.struct("doc_id", "at").eqNullSafe(F.col("first"))
-    # Repeated rows of one document can hold the first place twice.
-    firsts = again.where(is_first).groupBy("hash").agg(F.min("chunk").alias("first_chunk"))
-    return (again.where(~is_first).join(stored(firsts, "first-chunks").hint("merge"), "hash")
-            .where("chunk = first_chunk").select("doc_id", "at", "hash"))
-
-
-def remove_repeats(docs: DataFrame, spacing: int = SPACING) -> DataFrame:
-    """``docs`` without the repeated chunks, and ``n_removed``, the number of lines that went."""
-    gone = (repeated_chunks(docs, spacing).groupBy("doc_id")
-            .agg(F.collect_set(F.struct("at", "hash")).alias("_gone"))
-            .withColumnRenamed("doc_id", "_gone_id"))
-    joined = docs.join(gone.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("_gone_id")), "left")
-    kept = F.array_join(F.filter(chunks(F.col("text"), spacing), lambda chunk, i: ~F.array_contains(
-        F.col("_gone"), F.struct(i.alias("at"), F.xxhash64(chunk).alias("hash")))), "\n")
-    lines = F.size(F.split("text", "\n", -1))
-    out = joined.withColumn("_kept", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept))
-    lost = F.when(F.col("_gone").isNull(), 0).otherwise(
-        lines - F.when(F.col("_kept") == "", 0).otherwise(F.size(F.split("_kept", "\n", -1))))
-    new = {"n_removed": lost.cast("long"), "text": F.col("_kept")}
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+CUT = StructType().add("text", StringType()).add("n_removed", LongType())
+
+
+def line_pairs(text: Column) -> Column:
+    """Digests of each line with the next one, ``array<binary>``."""
+    def digests(lines: Column) -> Column:
+        return F.transform(F.slice(lines, 2, F.size(lines)), lambda following, i: F.unhex(
+            F.sha2(F.concat_ws("\n", F.get(lines, i), following), 256)))
+
+    return bind(F.split(text, "\n", -1), digests)
+
+
+def repeated_pairs(docs: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, at) of every two lines, from line ``at``, that occur earlier."""
+    found = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
+                        F.posexplode(line_pairs(F.col("text"))).alias("at", "pair"))
+    place = F.struct("doc_id", "text_hash", "at")
+    twice = found.groupBy("pair").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    # A stored join side lets Spark split a frequent pair. The hint keeps one plan at every size.
+    again = found.join(stored(twice.drop("n"), "repeated-pairs").hint("shuffle_hash"), "pair")
+    overlaps = (F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+                & (F.col("at") < F.col("first.at") + 2))
+    return again.where(~overlaps).select("doc_id", "text_hash", "at")
+
+
+@F.arrow_udf(CUT)
+def _cut(texts: pa.Array, pairs: pa.Array) -> pa.Array:
+    """What is left of each text without the pairs of lines, and the number of lines that went."""
+    out = []
+    for text, starts in zip(texts, pairs):
+        if not starts.is_valid:
+            out.append(None)
+            continue
+        lines, runs = text.as_py().split("\n"), []
+        for at in sorted(starts.as_py()):
+            if runs and at <= runs[-1][1]:
+                runs[-1][1] = at + 2
+            else:
+                runs.append([at, at + 2])
+        kept, end = [], 0
+        for start, stop in runs:
+            if any(line.strip() for line in lines[start:stop]):
+                kept += lines[end:start]
+                end = stop
+        kept += lines[end:]
+        out.append({"text": "\n".join(kept), "n_removed": len(lines) - len(kept)})
+    return pa.array(out, pa.struct([("text", pa.string()), ("n_removed", pa.int64())]))
+
+
+def remove_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` without the repeated passages, and ``n_removed``, the number of lines that went."""
+    gone = (repeated_pairs(docs).groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("_gone"))
+            .withColumnsRenamed({"doc_id": "_gone_id", "text_hash": "_gone_hash"}))
+    joined = docs.join(gone.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("_gone_id"))
+                       & (F.xxhash64("text") == F.col("_gone_hash")), "left")
+    repeats = F.col("_gone").isNotNull()
+    out = joined.withColumn("_left", _cut(F.when(repeats, F.col("text")), F.col("_gone")))
+    new = {"n_removed": F.coalesce("_left.n_removed", F.lit(0).cast("long")),
+           "text": F.when(repeats, F.col("_left.text")).otherwise(F.col("text"))}
     if "n_chars" in docs.columns:
-        new["n_chars"] = F.length("_kept").cast(docs.schema["n_chars"].dataType)
-    return out.withColumns(new).drop("_gone", "_gone_id", "_kept")
+        new["n_chars"] = F.length(new["text"]).cast(docs.schema["n_chars"].dataType)
+    return out.withColumns(new).drop("_gone", "_gone_id", "_gone_hash", "_left")
 
 
 def clean_documents(docs: DataFrame) -> DataFrame:

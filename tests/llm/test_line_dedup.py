@@ -1,43 +1,57 @@
-"""Repeated passages against a plain version over small documents."""
+"""Repeated passages against plain repeated runs of lines over small documents."""
 
 import random
 
-from pyspark.sql import functions as F
-
 from dualsite.llm import line_dedup
 
 
-def plain(docs, chunks_of):
-    seen, out = set(), {}
+def plain(docs):
+    """Texts without the lines of any run of two lines or more that occurs earlier, by all runs."""
+    seen, out = {}, {}
     for doc_id in sorted(docs):
-        kept = []
-        for chunk in chunks_of[doc_id]:
-            repeated = "\n" in chunk and chunk.strip() and chunk in seen
-            seen.add(chunk)
-            kept += [] if repeated else [chunk]
-        out[doc_id] = "\n".join(kept)
+        lines = docs[doc_id].split("\n")
+        gone = set()
+        for start in range(len(lines)):
+            for end in range(start + 2, len(lines) + 1):
+                run = tuple(lines[start:end])
+                first = seen.setdefault(run, (doc_id, end))
+                if "".join(run).strip() and (first[0] != doc_id or first[1] <= start):
+                    gone |= {*range(start, end)}
+        out[doc_id] = "\n".join(line for i, line in enumerate(lines) if i not in gone)
     return out
 
 
-def test_against_plain_version(spark, documents):
+def test_against_plain_runs(spark, documents):
     rng = random.Random(4)
-    passages = [[f"passage {i} line {k}" for k in range(9)] for i in range(5)]
+    passages = [[f"passage {i} line {k}" for k in range(rng.randint(1, 9))] for i in range(12)]
     texts = {}
     for i in range(120):
         lines = [f"own {i} {k}" for k in range(rng.randint(0, 5))] + rng.choice([[], *passages])
-        texts[i] = "\n".join(lines + [f"end {i}"] * rng.randint(0, 3))
-    texts |= {200: "", 201: "\n\n\n", 202: "\n\n\n", 203: "one line", 204: "one line", 205: texts[3]}
+        texts[i] = "\n".join(lines + [f"end {i}"] * rng.randint(0, 5))
+    texts |= {200: "", 201: "\n\n\n", 202: "\n\n\n", 203: "one line", 204: "one line", 205: texts[3],
+              206: "a\n\n\n\nb\nc", 207: "x\na\n\n\n\nb\ny"}
     docs = documents([*((i, t, "s") for i, t in texts.items()), (300, None, None)]).repartition(4)
-    cut = {r.doc_id: r.c for r in docs.select("doc_id", line_dedup.chunks(F.col("text")).alias("c")).collect()}
-    assert all("\n".join(cut[i]) == t for i, t in texts.items())
     rows = {r.doc_id: r for r in line_dedup.remove_repeats(docs).collect()}
-    want = plain(texts, cut)
-    assert {i: rows[i].text for i in texts} == want
-    assert rows[300].text is None and rows[0].kept == "own"
-    assert sum(r.n_removed for r in rows.values()) > 100
+    assert {i: rows[i].text for i in texts} == plain(texts)
+    assert rows[300].text is None and rows[300].n_removed == 0 and rows[0].kept == "own"
+    assert all(rows[i].n_chars == len(rows[i].text) for i in texts)
+    assert rows[207].text == "x\ny" and rows[207].n_removed == 5
     assert line_dedup.clean_documents(docs).columns == docs.columns
 
 
+def test_short_passage_in_different_surroundings(spark, documents):
+    docs = documents([(i, f"before {i}\nshared one\nshared two\nafter {i}", "s") for i in range(50)])
+    texts = {r.doc_id: r.text for r in line_dedup.clean_documents(docs).collect()}
+    assert texts == {i: f"before {i}\nafter {i}" if i else "before 0\nshared one\nshared two\nafter 0"
+                     for i in range(50)}
+
+
+def test_rows_without_id_and_rows_that_share_one(spark, documents):
+    docs = documents([(None, "a\nb\nc", "s"), (None, "d\ne\nf\ng", "s"), (5, "x\nd\ne\ny", "s"), (5, "b\nc\nz", "s")])
+    texts = sorted(r.text for r in line_dedup.clean_documents(docs).collect())
+    assert texts == ["a\nb\nc", "d\ne\nf\ng", "x\ny", "z"]
+
+
 def test_repeated_rows_and_empty_table(spark, documents):
     text = "\n".join(f"line {k}" for k in range(20))
     rows = line_dedup.clean_documents(documents([(1, text, "s"), (1, text, "s"), (None, "a", None)])).collect()
