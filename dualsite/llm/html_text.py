@@ -3,10 +3,11 @@
 A page is cut into blocks of text, each with its path of block elements from the root. Text length
 and punctuation are summed per path. A path's ratio is its text outside links a block, times its
 punctuation a block; it is smoothed with the ratios of the paths under the same parent, so that a
-headline stands with the paragraphs below it. In an article it is also smoothed with those further up,
-so that short list items and table cells stand with the paragraphs around them. Paths whose ratio comes near the page's best are
+headline stands with the paragraphs below it. In an article it is also smoothed with those further up, so that short list items and
+table cells stand with the paragraphs around them. Paths whose ratio comes near the page's best are
 content. Menus, notices, comments and the like score nothing wherever they stand, and neither does
-anything outside ``article`` or ``main`` on pages that have such an element with text.
+anything outside ``article`` or ``main`` on pages that have such an element with text. A class or id
+tells them only as a whole name, and not on an element that holds the page's text.
 
 Defined results: a null, empty or text-free page gives an empty text; unclosed and misplaced tags are
 read as browsers do for paragraphs and lists; other columns are kept.
@@ -18,6 +19,7 @@ import html
 import re
 import sys
 from collections import defaultdict
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -46,30 +48,55 @@ CLOSES = {"li": ({"li", "p"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd", "p"}, {
           "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
 CLOSES_PARAGRAPH = ({"p"}, {"td", "th", "li", "div", "article", "section", "body"})
 FURNITURE = {*"nav footer aside form dialog menu head".split()}
+COMMENTS = "comments?|replies|respond|disqus"
+FURNITURE_WORDS = (
+    "ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|alert|popup|modal|"
+    "overlay|side-?bar|widgets?|related|recommended|share|sharing|social|menu|nav|navbar|navigation|breadcrumbs?|"
+    "pagination|pager|footer|site-header|page-header|masthead|newsletter|subscribe|signup|login|toolbar|tags|hidden|"
+    + COMMENTS)
+#: Words that can stand beside those in a name; any other word gives the name another meaning, as in ``has-sidebar``.
+PLAIN_WORDS = (
+    "site|page|main|post|posts|article|articles|entry|blog|global|top|bottom|left|right|primary|secondary|mobile|"
+    "desktop|header|bar|box|list|item|items|link|links|button|buttons|icons?|container|wrapper|wrap|inner|outer|area|"
+    r"section|block|group|panel|slot|unit|form|content|body|text|title|media|stories|news|js|\d+")
 FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo|banner|cookies?|"
-    r"consent|notice|alert|popup|modal|overlay|side-?bar|widget|related|recommended|share|sharing|social|"
-    r"menu|nav|navbar|navigation|breadcrumbs?|pagination|pager|footer|site-header|page-header|masthead|"
-    r"comments?|replies|respond|disqus|newsletter|subscribe|signup|login|toolbar|tags|hidden)(?:$|[\s_-])",
-    re.I)
+    rf"(?<!\S)(?:(?:{PLAIN_WORDS})[_-]+)*(?:{FURNITURE_WORDS})"
+    rf"(?:[_-]+(?:{FURNITURE_WORDS}|{PLAIN_WORDS}))*(?!\S)", re.I)
+COMMENT_NAMES = re.compile(rf"(?:^|[\s_-])(?:{COMMENTS})(?:$|[\s_-])", re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 PUNCTUATION = re.compile(r"[.,;:!?、。，！？]")
 #: Share of the siblings' best ratio that a path gets, again for each step up, and share of the page's
 #: best that it needs.
 SMOOTHING, THRESHOLD = 0.7, 0.1
+#: Share of a page's text that makes an element its holder.
+MOST = 0.9
 
 
-def blocks(page: str) -> list[tuple[str, bool, str, int]]:
-    """(path, in an article or main element, text, characters in links) of each block of text."""
+class Block(NamedTuple):
+    """Text between two tags of block elements."""
+
+    path: str
+    in_article: bool
+    text: str
+    #: Characters outside links.
+    plain: int
+    #: Numbers of the elements around it, from the root, and of those among them with a furniture name.
+    within: tuple[int, ...]
+    named: tuple[int, ...]
+
+
+def blocks(page: str) -> list[Block]:
+    """The blocks of text outside furniture."""
     found, text, linked, in_link = [], [], 0, False
-    open_ = [("", "", False, False)]  # name, path, furniture, in an article
+    open_ = [("", "", False, False, (0,), ())]  # name, path, furniture, in an article, within, named
+    n_elements, comments, holds_main = 0, set(), set()
 
     def end_block():
         nonlocal text, linked
         words = " ".join(html.unescape("".join(text)).split())
-        _, path, furniture, article = open_[-1]
+        _, path, furniture, article, within, named = open_[-1]
         if words and not furniture:
-            found.append((path, article, words, linked))
+            found.append(Block(path, article, words, max(0, len(words) - linked), within, named))
         text, linked = [], 0
 
     def close(names, limit):
@@ -101,35 +128,64 @@ def blocks(page: str) -> list[tuple[str, bool, str, int]]:
             close({name}, set())
         elif name not in VOID:
             close(*CLOSES.get(name, CLOSES_PARAGRAPH))
-            _, path, furniture, article = open_[-1]
-            named = any(FURNITURE_NAMES.search("".join(x)) for x in NAMES.findall(attributes))
-            furniture |= name in FURNITURE or (name == "header" and not article) or (
-                named and name not in ("html", "body", "article", "main"))
-            open_.append((name, f"{path}/{name}", furniture, article or name in ("article", "main")))
+            _, path, furniture, article, within, named = open_[-1]
+            n_elements += 1
+            furniture |= name in FURNITURE or (name == "header" and not article)
+            if name == "main" and not furniture:
+                holds_main.update(named)
+            names = ["".join(x) for x in NAMES.findall(attributes)]
+            if name not in ("html", "body", "article", "main") and any(map(FURNITURE_NAMES.search, names)):
+                named += (n_elements,)
+                if any(map(COMMENT_NAMES.search, names)):
+                    comments.add(n_elements)
+            open_.append((name, f"{path}/{name}", furniture, article or name in ("article", "main"),
+                          (*within, n_elements), named))
     end_block()
-    return found
-
-
-def main_text(page: str) -> str:
-    found = blocks(page)
-    in_article = any(article for _, article, _, _ in found)
-    if in_article:
-        found = [b for b in found if b[1]]
+    return without_named(found, comments, holds_main)
+
+
+def without_named(found: list[Block], comments: set[int], holds_main: set[int]) -> list[Block]:
+    """Blocks outside elements with a furniture name.
+
+    The name does not count if the element holds the page's text: its main element, an article and
+    more text than there is elsewhere, or nearly all text. Comments can be longer than what they are about.
+    """
+    sizes, holds_article = defaultdict(int), set()
+    for b in found:
+        for element in b.named:
+            sizes[element] += b.plain
+            if b.in_article:
+                holds_article.add(element)
+    holders = set(holds_main)
+    elsewhere = sum(b.plain for b in found if holders.issuperset(b.named))
+    for element in sorted(sizes, key=lambda e: (-sizes[e], e)):
+        share = 0.5 if element in holds_article else MOST
+        if element not in holders and element not in comments and sizes[element] > share * (sizes[element] + elsewhere):
+            holders.add(element)
+            elsewhere = sum(b.plain for b in found if holders.issuperset(b.named))
+    return [b for b in found if holders.issuperset(b.named)]
+
+
+def near_best(found: list[Block], top: str | None = None) -> list[Block]:
+    """Blocks whose path's ratio comes near the best, smoothed up to the path ``top`` or else one step."""
     sums = defaultdict(lambda: [0, 0, 0])
-    for path, _, text, linked in found:
-        total = sums[path]
+    for b in found:
+        total = sums[b.path]
         total[0] += 1
-        total[1] += max(0, len(text) - linked)
-        total[2] += len(PUNCTUATION.findall(text))
+        total[1] += b.plain
+        total[2] += len(PUNCTUATION.findall(b.text))
     ratios = {path: chars / n * (1 + marks / n) for path, (n, chars, marks) in sums.items()}
+    best = max(ratios.values(), default=0)
     siblings = defaultdict(float)
     for path, ratio in ratios.items():
         parent = path.rpartition("/")[0]
         siblings[parent] = max(siblings[parent], ratio)
+    if top:
+        siblings[top] = best
 
     def smoothed(path: str) -> float:
         ratio, share = ratios[path], SMOOTHING
-        for _ in range(path.count("/") if in_article else 1):
+        for _ in range(1 if top is None else path.count("/") - top.count("/")):
             path = path.rpartition("/")[0]
             ratio = max(ratio, share * siblings.get(path, 0))
             share *= SMOOTHING
@@ -137,7 +193,14 @@ def main_text(page: str) -> str:
 
     fused = {path: smoothed(path) if sums[path][1] else 0 for path in ratios}
     least = THRESHOLD * max(fused.values(), default=0)
-    return "\n".join(text for path, _, text, _ in found if fused[path] >= least)
+    return [b for b in found if fused[b.path] >= least]
+
+
+def main_text(page: str) -> str:
+    found = blocks(page)
+    if any(b.in_article for b in found):
+        return "\n".join(b.text for b in near_best([b for b in found if b.in_article], ""))
+    return "\n".join(b.text for b in near_best(found))
 
 
 @F.arrow_udf(StringType())

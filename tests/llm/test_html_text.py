@@ -29,6 +29,22 @@ def test_pages(spark, page, text):
     assert html_text.extract_pages(docs).first().text == text
 
 
+LONG = "A sentence of the text, with a comma, that goes on for a while. " * 5
+
+
+@pytest.mark.parametrize("name", ["has-sidebar", "overflow-hidden", "no-share", "modal", "sidebar"])
+@pytest.mark.parametrize("element", ["article", "main", "div"])
+def test_text_inside_an_element_with_a_furniture_name(name, element):
+    page = (f"<body><div class='{name}'><{element}>{ARTICLE}</{element}><div class='cookie-notice'>We, use.</div>"
+            "</div><div id=site-footer>Foot, er.</div></body>")
+    assert html_text.main_text(page) == TEXT
+
+
+def test_long_comments_stay_out():
+    comments = f"<div id='comments'><article class='comment-body'><p>{LONG * 9}</p></article></div>"
+    assert html_text.main_text(f"<div><div>{ARTICLE}</div>{comments}</div>") == TEXT
+
+
 def test_whole_table(spark, sf001):
     """These pages hold their text in an article of headings and paragraphs."""
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{sf001}/pages.parquet").collect()}
