@@ -3,7 +3,8 @@
 A page is cut into blocks of text, each with its path of block elements from the root. Text length
 and punctuation are summed per path. A path's ratio is its text outside links a block, times its
 punctuation a block; it is smoothed with the ratios of the paths under the same parent, so that a
-headline stands with the paragraphs below it. In an article it is also smoothed with those further up, so that short list items and
+headline stands with the paragraphs below it. Inside the element that holds the text, an article or
+whatever holds the best paths, it is also smoothed with those further up, so that short list items and
 table cells stand with the paragraphs around them. Paths whose ratio comes near the page's best are
 content. Menus, notices, comments and the like score nothing wherever they stand, and neither does
 anything outside ``article`` or ``main`` on pages that have such an element with text. A class or id
@@ -200,7 +201,19 @@ def main_text(page: str) -> str:
     found = blocks(page)
     if any(b.in_article for b in found):
         return "\n".join(b.text for b in near_best([b for b in found if b.in_article], ""))
-    return "\n".join(b.text for b in near_best(found))
+    kept = near_best(found)
+    # Short items count as text inside the innermost element that holds nearly all text found so far.
+    sizes, paths = defaultdict(int), {}
+    for b in kept:
+        steps = b.path.split("/")
+        for depth, element in enumerate(b.within[:-1] or b.within):
+            sizes[element] += b.plain
+            paths[element] = "/".join(steps[:depth + 1])
+    if sizes:
+        holder = max((e for e in sizes if sizes[e] >= MOST * sizes[0]), key=lambda e: (paths[e].count("/"), e))
+        kept += near_best([b for b in found if holder in b.within], paths[holder])
+    places = {id(b) for b in kept}
+    return "\n".join(b.text for b in found if id(b) in places)
 
 
 @F.arrow_udf(StringType())

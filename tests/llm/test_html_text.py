@@ -30,6 +30,7 @@ def test_pages(spark, page, text):
 
 
 LONG = "A sentence of the text, with a comma, that goes on for a while. " * 5
+ITEM = "A list item of about eighty characters, which is far shorter than the paragraphs"
 
 
 @pytest.mark.parametrize("name", ["has-sidebar", "overflow-hidden", "no-share", "modal", "sidebar"])
@@ -45,6 +46,19 @@ def test_long_comments_stay_out():
     assert html_text.main_text(f"<div><div>{ARTICLE}</div>{comments}</div>") == TEXT
 
 
+@pytest.mark.parametrize("part, text", [
+    (f"<ul><li>{ITEM}<li>Tea</ul>", f"{ITEM}\nTea"),
+    ("<table><tbody><tr><td>Four<td>Five</table>", "Four\nFive"),
+    ("<div><ul><li>Tea</ul></div>", "Tea"),
+])
+@pytest.mark.parametrize("around", ["{}", "<section>{}</section>"])
+def test_short_items_in_a_page_of_div_elements(part, text, around):
+    long = around.format(f"<p>{LONG}</p>") * 3
+    page = (f"<body><div><ul><li><a>Home</a><li>Log in</ul></div><div><div>{long}{part}{long}</div></div>"
+            "<div><ul><li>Imprint</ul></div></body>")
+    assert html_text.main_text(page).split("\n") == [LONG.strip()] * 3 + text.split("\n") + [LONG.strip()] * 3
+
+
 def test_whole_table(spark, sf001):
     """These pages hold their text in an article of headings and paragraphs."""
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{sf001}/pages.parquet").collect()}
