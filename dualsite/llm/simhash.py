@@ -162,29 +162,42 @@ def near_pairs(prints: DataFrame) -> DataFrame:
     return emitted.groupBy("bucket").applyInArrow(links, "a long, b long").distinct()
 
 
-def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fingerprint, component_id) of every row; the component is its smallest doc_id."""
-    marked = stored(docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("fingerprint")), "simhash")
+def _grouped(docs: DataFrame, shingle: int, *own: Column) -> DataFrame:
+    """(fingerprint, doc_id, ``own`` columns, root, component_id) of every row.
+
+    Fingerprints of one component share their root, also where ids are missing or repeated.
+    """
+    marked = stored(docs.select("doc_id", *own, fingerprint(F.col("text"), shingle).alias("fingerprint")), "simhash")
     prints = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprints")
     roots = connected(stored(near_pairs(prints), "near-pairs"), "a", "b")
     linked = prints.join(roots, F.col("fingerprint") == F.col("node"))
     firsts = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    components = linked.join(firsts, "root").select("node", "component_id")
+    components = linked.join(firsts, "root").select("node", "root", "component_id")
     component_of = (prints.join(components, F.col("fingerprint") == F.col("node"), "left")
-                    .select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id")))
-    return marked.join(stored(component_of, "components"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id")
+                    .select("fingerprint", F.coalesce("root", "fingerprint").alias("root"),
+                            F.coalesce("component_id", "first_id").alias("component_id")))
+    return marked.join(stored(component_of, "components"), "fingerprint")
+
+
+def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
+    """(doc_id, fingerprint, component_id) of every row; the component is its smallest doc_id."""
+    return _grouped(docs, shingle).select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one(docs: DataFrame) -> DataFrame:
     """One document of each group of near-duplicates, that of the smallest doc_id.
 
-    Documents without an id stand last; of several rows with the kept id, one stays.
+    Documents without an id stand last. Texts that share an id, or have none, are told apart by a hash;
+    of several rows with the kept id and text, one stays.
     """
-    chosen = (near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-              .select(F.col("doc_id").alias("_kept_id")).distinct())
-    return (docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
-            .dropDuplicates(["doc_id"]))
+    text_hash = F.xxhash64("text")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash"))
+    chosen = (_grouped(docs, SHINGLE_WORDS, text_hash.alias("text_hash")).groupBy("root").agg(first.alias("first"))
+              .select(F.col("first.doc_id").alias("_kept_id"), F.col("first.text_hash").alias("_kept_hash")))
+    return (docs.withColumn("_hash", text_hash)
+            .join(chosen, F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("_hash") == F.col("_kept_hash")),
+                  "left_semi")
+            .dropDuplicates(["doc_id", "_hash"]).drop("_hash"))
 
 
 def component_report(spark: SparkSession, tables_dir: str) -> DataFrame:

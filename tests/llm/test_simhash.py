@@ -73,6 +73,14 @@ def test_one_document_of_each_group_stays(spark, documents):
     assert simhash.keep_one(documents([])).collect() == []
 
 
+def test_different_texts_without_id_or_under_one_id_stay(spark, documents):
+    texts = [" ".join(f"{name}{k}" for k in range(60)) for name in "abcde"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (4, texts[2]), (4, texts[3]), (None, texts[3]),
+            (4, texts[4]), (3, texts[4])]
+    kept = simhash.keep_one(documents([(i, t, "s") for i, t in rows])).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == list(zip(texts, [None, None, 4, 4, 3]))
+
+
 @pytest.mark.parametrize("links", [[], [(i, i + 1) for i in range(200)], [(0, i) for i in range(1, 99)],
                                    [(1, 1), (4, 2), (2, 4)]])
 def test_connected(spark, links):
