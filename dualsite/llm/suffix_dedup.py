@@ -13,8 +13,8 @@ places. Phrases and strings are ordered by hashes of 128 and 96 bits rather than
 over 100 bytes counts; so all orders are plain Spark groupings, and no task holds a suffix array.
 
 Defined results: a null text is empty; texts shorter than a string lose nothing; places are ordered by
-doc_id, null first, then position; ids must be unique, but whole repeated rows may occur, which are
-judged as one document; other columns are kept.
+doc_id, null first and by a hash of the text, then position; ids must be unique where given, but whole
+repeated rows may occur, which are judged as one document; other columns are kept.
 """
 
 from __future__ import annotations
@@ -199,12 +199,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     What is left is binary, as a cut may part a character's bytes.
     """
-    own_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(-2 ** 63))
+    # Without an id, a hash of the text tells documents apart, in a range before all ids.
+    own_id = F.coalesce(F.col("doc_id").cast("long"),
+                        F.xxhash64("text").bitwiseAND(F.lit(2 ** 62 - 1)) + F.lit(-2 ** 63))
     texts = docs.where("text is not null").select(own_id.alias("id"), "text")
     spans = repeated_spans(texts).toDF("_id", "_spans")
     results = ["kept_bytes", "n_removed", "n_spans"]
-    joined = (docs.withColumn("_text", F.col("text").cast("binary")).drop("text", *results)
-              .join(spans.hint("shuffle_hash"), own_id == F.col("_id"), "left").drop("_id"))
+    joined = (docs.withColumns({"_text": F.col("text").cast("binary"), "_own_id": own_id}).drop("text", *results)
+              .join(spans.hint("shuffle_hash"), F.col("_own_id") == F.col("_id"), "left").drop("_id", "_own_id"))
     own = joined.drop("_text", "_spans")
     schema = own.schema
     for name, kind in zip(results, ("binary", "long", "long")):

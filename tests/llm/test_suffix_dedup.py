@@ -49,3 +49,14 @@ def test_odd_rows_and_empty_table(spark, documents):
     rows = suffix_dedup.remove_repeats(documents([(None, text, None), (4, text, "s"), (4, text, "s")])).collect()
     assert sorted(((r.doc_id or 0), r.n_removed) for r in rows) == [(0, 0), (4, len(text)), (4, len(text))]
     assert suffix_dedup.remove_repeats(documents([])).collect() == []
+
+
+def test_different_texts_without_id(spark, documents):
+    shared = "".join(f"shared {k} " for k in range(30))
+    own = ["".join(f"{name}{k} " for k in range(90)) for name in "ab"]
+    texts = [own[0] + shared, own[1], "short", shared]
+    rows = suffix_dedup.remove_repeats(documents([(None, t, "s") for t in texts])).collect()
+    kept = [bytes(r.kept_bytes).decode() for r in rows]
+    assert own[1] in kept and "short" in kept
+    assert sum(r.n_removed for r in rows) in range(len(shared), len(shared) + 2)
+    assert sum(k.count("shared 7 ") for k in kept) == 1
