@@ -21,7 +21,7 @@ from dualsite.operators.cleaning import (SNAPSHOT_COLUMNS, latest_per_id, valid_
                                          validate_transactions)
 from dualsite.operators.compare import batch_sync_status, compare
 from dualsite.sources.generator import generate_transactions
-from dualsite.sources.snapshot import SnapshotResult, recover, scan, write_snapshot
+from dualsite.sources.snapshot import SnapshotResult, finish_swap, scan, write_snapshot
 from dualsite.sources.storage import Storage, join, overlaps, unique_name
 
 
@@ -51,7 +51,6 @@ def replicate(spark: SparkSession, source: str, target: str, schema: StructType
     caller's own in its place.
     """
     storage = Storage(spark)
-    recover(storage, source)
     if not storage.exists(source):
         raise FileNotFoundError(f"source dataset does not exist: {source}")
     if overlaps(storage, source, target):
@@ -134,15 +133,21 @@ class DatasetOutcome:
     error: str | None
 
 
+def _rows_if_readable(spark: SparkSession, uri: str) -> int | None:
+    """Rows of a dataset, null if it is missing or has a file that can't be read."""
+    try:
+        return scan(spark, uri).count()
+    except Exception:  # why it can't be read is the copy's error
+        return None
+
+
 def _copy_one(spark: SparkSession, name: str, source: str, target: str) -> DatasetOutcome:
     try:
         result = replicate(spark, source, target, verify_rows=True)
         return DatasetOutcome(name, result.row_count, scan(spark, target).count(), True, None)
     except Exception as exc:  # one dataset's failure must not stop the others
-        storage = Storage(spark)
-        source_rows = scan(spark, source).count() if storage.exists(source) else None
-        replica_rows = scan(spark, target).count() if storage.exists(target) else None
-        return DatasetOutcome(name, source_rows, replica_rows, False, f"{type(exc).__name__}: {exc}")
+        return DatasetOutcome(name, _rows_if_readable(spark, source), _rows_if_readable(spark, target), False,
+                              f"{type(exc).__name__}: {exc}")
 
 
 def multi_dataset_replication(spark: SparkSession, datasets: Mapping[str, str],
@@ -166,7 +171,8 @@ def retry_until_consistent(spark: SparkSession, source: str, target: str,
     """Copy and validate, up to ``max_attempts`` times, until a copy is consistent.
 
     Each copy is validated before it is published, so copies that differ or fail leave the last
-    good replica in place. Every attempt is reported; one that gave no copy misses all rows.
+    good replica in place. Every attempt is reported; one that gave no copy misses all rows, or null if
+    the source can't be counted.
     """
     attempts = []
     reports: list[Row] = []
@@ -188,7 +194,7 @@ def retry_until_consistent(spark: SparkSession, source: str, target: str,
         if reports:
             missing, extra = int(reports[-1]["missing_rows"]), int(reports[-1]["extra_rows"])
         else:
-            missing, extra = scan(spark, source).count(), 0
+            missing, extra = _rows_if_readable(spark, source), 0
         attempts.append((attempt, missing, extra, in_sync))
         if in_sync:
             break
@@ -267,7 +273,7 @@ def compact(spark: SparkSession, uri: str, target_bytes: int = 128 * 1024 * 1024
     compacted copy must read back equal to the old rows before it replaces them.
     """
     storage = Storage(spark)
-    recover(storage, uri)
+    finish_swap(storage, uri)
     files = storage.data_files(uri)
     total = sum(f.size for f in files)
     df = scan(spark, uri, schema)
@@ -306,6 +312,7 @@ def merge_batch(spark: SparkSession, snapshot_uri: str, batch_rows: DataFrame) -
     snapshot replaces the old one only once it is complete; merging the same batch again gives
     the same snapshot.
     """
+    finish_swap(Storage(spark), snapshot_uri)
     current = scan(spark, snapshot_uri)
     incoming = valid_rows(batch_rows.select(*SNAPSHOT_COLUMNS)).select(*SNAPSHOT_COLUMNS)
     merged = latest_per_id(current.select(*SNAPSHOT_COLUMNS).unionByName(incoming))

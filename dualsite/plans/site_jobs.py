@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from dualsite.plans.replication import ingest, replicate
-from dualsite.sources.snapshot import recover, scan
+from dualsite.sources.snapshot import scan
 from dualsite.sources.storage import Storage
 
 SETTINGS = ("PRIMARY_DC", "SECONDARY_DC", "HDFS_PATH", "FILENAME")
@@ -46,12 +46,9 @@ def run(spark: SparkSession, jobs: Sequence[str], settings: Mapping[str, str], s
     if missing:
         raise ValueError(f"settings missing: {', '.join(missing)}")
     primary, secondary = dataset_uri(settings, "PRIMARY_DC"), dataset_uri(settings, "SECONDARY_DC")
-    storage = Storage(spark)
     needed = source if "ingest" in jobs else primary
-    if needed:
-        recover(storage, needed)
-        if not storage.exists(needed):
-            raise FileNotFoundError(f"source dataset does not exist: {needed}")
+    if needed and not Storage(spark).exists(needed):
+        raise FileNotFoundError(f"source dataset does not exist: {needed}")
     done = []
     if "ingest" in jobs:
         if source:

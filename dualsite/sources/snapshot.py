@@ -32,17 +32,21 @@ class SnapshotResult:
                                      "replaced boolean, row_count bigint")
 
 
-def recover(storage: Storage, uri: str) -> None:
-    """Finish what a publication left undone when it was killed between its two renames: if there is
-    no snapshot at ``uri``, the newest one set aside there is put back."""
-    if storage.exists(uri):
-        return
+def finish_swap(storage: Storage, uri: str) -> None:
+    """Put the new snapshot in place if its publication was killed between its two renames.
+
+    The names record the swap: the staged copy and the one set aside for it end in the same id, and
+    only between the renames do both exist without a snapshot at ``uri``. For jobs that write the
+    snapshot; a reader never renames anything, and a snapshot that someone removed stays missing.
+    """
     parent, name = parent_and_name(storage.qualify(uri))
-    if storage.exists(parent):
-        aside = [f for f in storage.list_dir(parent)
-                 if parent_and_name(f.path)[1].startswith(f".{name}.replaced-")]
-        if aside:
-            storage.rename(max(aside, key=lambda f: f.modified_ms).path, join(parent, name))
+    if storage.exists(uri) or not storage.exists(parent):
+        return
+    names = {parent_and_name(f.path)[1] for f in storage.list_dir(parent)}
+    staged = f".{name}.staging-"
+    ready = [n for n in names if n.startswith(staged) and f".{name}.replaced-{n[len(staged):]}" in names]
+    if ready:
+        storage.rename(join(parent, ready[0]), join(parent, name))
 
 
 def scan(spark: SparkSession, uri: str, schema: StructType | str | None = None,
@@ -52,9 +56,7 @@ def scan(spark: SparkSession, uri: str, schema: StructType | str | None = None,
     Differing file schemas are merged (the union of their columns); an explicit ``schema`` fixes
     the types, which also keeps directory partition values such as ``p=007`` as text.
     """
-    storage = Storage(spark)
-    recover(storage, uri)
-    if not storage.exists(uri):
+    if not Storage(spark).exists(uri):
         raise FileNotFoundError(f"no dataset at {uri}")
     reader = spark.read.option("mergeSchema", str(merge_schema).lower())
     if schema is not None:
@@ -85,7 +87,7 @@ def write_snapshot(df: DataFrame, uri: str, partition_by: Sequence[str] = (),
       read back and must hold exactly that many rows; ``check`` may inspect it further and raise.
     * Only then is the old snapshot moved aside and the staged one renamed into place. If the
       second rename fails, the old snapshot is moved back; if the process is killed there, the next
-      read or write of the snapshot does so.
+      publication puts the new snapshot in place first (see ``finish_swap``).
     """
     spark = df.sparkSession
     storage = Storage(spark)
@@ -93,8 +95,9 @@ def write_snapshot(df: DataFrame, uri: str, partition_by: Sequence[str] = (),
         raise ValueError(f"source {source_uri} and target {uri} overlap")
     parent, name = parent_and_name(storage.qualify(uri))
     storage.mkdirs(parent)
-    recover(storage, uri)
-    staging = join(parent, "." + unique_name(f"{name}.staging"))
+    finish_swap(storage, uri)
+    swap_id = unique_name("")
+    staging = join(parent, f".{name}.staging{swap_id}")
 
     observation = Observation(unique_name("rows"))
     counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
@@ -119,7 +122,7 @@ def write_snapshot(df: DataFrame, uri: str, partition_by: Sequence[str] = (),
     replaced = storage.exists(target)
     previous = None
     if replaced:
-        previous = join(parent, "." + unique_name(f"{name}.replaced"))
+        previous = join(parent, f".{name}.replaced{swap_id}")
         storage.rename(target, previous)
     try:
         storage.rename(staging, target)

@@ -11,7 +11,7 @@ import unicodedata
 
 import pytest
 
-from conftest import duck
+from comparing import duck
 from dualsite.functions.text import STRIP_CHARS
 from dualsite.plans import jobs
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, rows_of_spark
+from comparing import assert_same_rows, rows_of_spark
 from dualsite.functions.rules import TRANSACTION_TYPES
 from dualsite.operators.cleaning import validate_transactions
 from dualsite.sources.generator import TRANSACTIONS, bind_schema, generate_transactions

@@ -8,7 +8,7 @@ import sys
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, rows_of_spark
+from comparing import assert_same_rows, rows_of_spark
 from dualsite.operators import cleaning, ledger
 from dualsite.plans import jobs, site_jobs
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
+from comparing import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from dualsite.operators import accounts, activity, cleaning, compare, files, ledger, runs
 from dualsite.plans import jobs
 

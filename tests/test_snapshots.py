@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, DateType, DecimalType,
                                IntegerType, MapType, StringType, StructField, StructType)
 
-from conftest import rows_of_spark
+from comparing import rows_of_spark
 from dualsite.operators.compare import SchemaMismatch, compare
 from dualsite.plans import replication
 from dualsite.sources.generator import TRANSACTIONS, generate_transactions
@@ -262,3 +262,74 @@ def test_publication_report_as_a_dataframe(spark, scratch):
     first = write_snapshot(spark.range(4), target).to_df(spark).first()
     second = write_snapshot(spark.range(6), target).to_df(spark).first()
     assert (first.replaced, first.row_count, second.replaced, second.row_count) == (False, 4, True, 6)
+
+
+def test_a_source_that_went_missing_is_not_replaced_by_an_old_version(spark, scratch):
+    src, dst = os.path.join(scratch, "src"), os.path.join(scratch, "dst")
+    write_snapshot(spark.range(3), src)
+    write_snapshot(spark.range(5), src)
+    write_snapshot(spark.range(7), dst)
+    os.rename(src, os.path.join(scratch, "elsewhere"))
+    for job in (lambda: replication.replicate(spark, src, dst), lambda: scan(spark, src),
+                lambda: replication.merge_batch(spark, src, spark.range(1))):
+        with pytest.raises(FileNotFoundError):
+            job()
+    assert not os.path.exists(src) and scan(spark, dst).count() == 7
+
+
+def test_a_reader_between_the_renames_changes_nothing(spark, scratch, monkeypatch):
+    dst = os.path.join(scratch, "dst")
+    write_snapshot(spark.range(3), dst)
+    rename, read = Storage.rename, []
+
+    def read_after(self, source, target):
+        rename(self, source, target)
+        if ".replaced-" in target:
+            with pytest.raises(FileNotFoundError):
+                scan(spark, dst)
+            read.append(target)
+
+    monkeypatch.setattr(Storage, "rename", read_after)
+    assert write_snapshot(spark.range(5), dst).row_count == 5
+    assert read and scan(spark, dst).count() == 5
+
+
+def test_next_publication_finishes_one_killed_between_its_renames(spark, scratch, monkeypatch):
+    dst = os.path.join(scratch, "dst")
+    write_snapshot(spark.range(3), dst)
+    rename = Storage.rename
+
+    def killed(self, source, target):
+        if ".staging-" in source or ".replaced-" in source:
+            raise KeyboardInterrupt
+        rename(self, source, target)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Storage, "rename", killed)
+        with pytest.raises(KeyboardInterrupt):
+            write_snapshot(spark.range(5), dst)
+    assert not os.path.exists(dst)
+
+    def refuse(staged):
+        raise RuntimeError("refused")
+
+    with pytest.raises(RuntimeError):
+        write_snapshot(spark.range(9), dst, check=refuse)
+    assert scan(spark, dst).count() == 5
+
+
+def test_every_dataset_and_attempt_is_reported_when_a_source_is_unreadable(spark, scratch):
+    good, bad = os.path.join(scratch, "good"), os.path.join(scratch, "bad")
+    spark.range(4).write.parquet(good)
+    spark.range(4).write.parquet(bad)
+    for name in os.listdir(bad):
+        if name.endswith(".parquet"):
+            with open(os.path.join(bad, name), "r+b") as file:  # deliberately corrupted for the test
+                file.write(b"\0" * 16)
+                file.truncate(16)
+    report = replication.multi_dataset_replication(
+        spark, {"good": good, "bad": bad, "absent": bad + "-absent"}, os.path.join(scratch, "secondary"))
+    assert {tuple(r) for r in report.collect()} == {
+        ("good", 4, 4, True), ("bad", None, None, False), ("absent", None, None, False)}
+    attempts = replication.retry_until_consistent(spark, bad, os.path.join(scratch, "copy"), max_attempts=2)
+    assert [tuple(r) for r in attempts.collect()] == [(1, None, 0, False), (2, None, 0, False)]

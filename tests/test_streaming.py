@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import rows_of_spark
+from comparing import rows_of_spark
 from dualsite.operators.cleaning import clean_transactions, quarantine
 from dualsite.operators.compare import compare
 from dualsite.operators.ledger import apply_corrections
