@@ -108,6 +108,24 @@ def numbered(df: DataFrame, group: list[str], order: Column, name: str, parts: i
             .drop("_part", "_order", "_start", *[f"{k}_of_start" for k in keys]))
 
 
+def in_order(df: DataFrame, order: list[str], name: str) -> DataFrame:
+    """``df``, stored, with ``name``: the row's number from 0 in the order of the columns, nulls first.
+
+    Tasks sort ranges of rows; equal rows may be parted, so no task gets all of them. Only the sizes of
+    the ranges, one row each, are summed up and broadcast.
+    """
+    by = [*map(F.col, order), F.monotonically_increasing_id()]
+    ranges = stored(df.repartitionByRange(*by).sortWithinPartitions(*order)
+                    .withColumn("_row", F.monotonically_increasing_id()), "in-order")
+    part = F.shiftright("_row", 33).alias("_part")  # Spark puts the partition above, the row below
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.groupBy(part).agg(F.count("*").alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    place = F.col("_start") + F.col("_row").bitwiseAND(F.lit(2 ** 33 - 1))
+    return (ranges.withColumn("_part", part).join(F.broadcast(starts), "_part")
+            .withColumn(name, place).drop("_part", "_row", "_start"))
+
+
 def connected(links: DataFrame, a: str, b: str) -> DataFrame:
     """(node, root) of every linked node; nodes have the same root if links connect them.
 
