@@ -1,6 +1,7 @@
 """Repeated passages against plain repeated runs of lines over small documents."""
 
 import random
+from hashlib import sha256
 
 from dualsite.llm import line_dedup
 
@@ -10,13 +11,14 @@ def plain(docs):
     seen, out = {}, {}
     for doc_id in sorted(docs):
         lines = docs[doc_id].split("\n")
+        filled = [i for i, line in enumerate(lines) if line.strip()]
         gone = set()
-        for start in range(len(lines)):
-            for end in range(start + 2, len(lines) + 1):
-                run = tuple(lines[start:end])
+        for start in range(len(filled)):
+            for end in range(start + 2, len(filled) + 1):
+                run = tuple(lines[i] for i in filled[start:end])
                 first = seen.setdefault(run, (doc_id, end))
-                if "".join(run).strip() and (first[0] != doc_id or first[1] <= start):
-                    gone |= {*range(start, end)}
+                if first[0] != doc_id or first[1] <= start:
+                    gone |= {*range(filled[start], filled[end - 1] + 1)}
         out[doc_id] = "\n".join(line for i, line in enumerate(lines) if i not in gone)
     return out
 
@@ -39,6 +41,21 @@ def test_against_plain_runs(spark, documents):
     assert line_dedup.clean_documents(docs).columns == docs.columns
 
 
+def test_repeated_headings_between_blank_lines_stay(spark, documents):
+    texts = {i: f"own {i}\n\nReferences\n\nwork {i}\n\nConclusion\n \nend {i}" for i in range(20)}
+    texts |= {i: f"{texts[i - 20]}\n\nshared one\n\nshared two\n\n{i}" for i in range(20, 40)}
+    found = {r.doc_id: r.text for r in line_dedup.clean_documents(documents([(i, t, "s") for i, t in texts.items()])).collect()}
+    assert found == plain(texts)
+    assert all(found[i] == texts[i] for i in range(20))
+
+
+def test_a_passage_whose_bytes_differ_stays(spark, documents, monkeypatch):
+    monkeypatch.setattr(line_dedup, "sha256", lambda data: sha256(b"\n" * data.count(b"x")))  # digests that collide
+    docs = documents([(1, "ax\nbx\nc", "s"), (2, "dx\nex\nf", "s"), (3, "ax\nbx\ng", "s")])
+    assert [r.text for r in line_dedup.clean_documents(docs).orderBy("doc_id").collect()] == [
+        "ax\nbx\nc", "dx\nex\nf", "g"]
+
+
 def test_short_passage_in_different_surroundings(spark, documents):
     docs = documents([(i, f"before {i}\nshared one\nshared two\nafter {i}", "s") for i in range(50)])
     texts = {r.doc_id: r.text for r in line_dedup.clean_documents(docs).collect()}
