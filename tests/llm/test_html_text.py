@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 
 import pytest
 
@@ -59,6 +60,29 @@ def test_short_items_in_a_page_of_div_elements(part, text, around):
     assert html_text.main_text(page).split("\n") == [LONG.strip()] * 3 + text.split("\n") + [LONG.strip()] * 3
 
 
+@pytest.mark.parametrize("page, text", [
+    (f"<div><p>{LONG}</p><p>{LONG}</p></div><article><h2>Also new</h2><p>A teaser.</p></article>", [LONG, LONG]),
+    (f"<article><p>Before <svg width='9'/>after.</p><p>{LONG}</p></article>", ["Before after.", LONG]),
+    (f"<article><p>Before <button>after.</p><p>{LONG}</p><button>Go</button></article>", ["Before after.", LONG]),
+    (f"<article><p title=don't>{LONG}</p>{'<div>' * 9}<table><tr><td>Four</table></article>", [LONG, "Four"]),
+    (f"<article><p>{LONG}</p><ol><li><a>Source one</a><li><a>Source two</a></ol></article>",
+     [LONG, "Source one", "Source two"]),
+    (f"<div><p>{LONG}</p><ol><li><a>Source</a></ol><p>{LONG}</p></div>", [LONG, "Source", LONG]),
+    (f"<main><article><p>{LONG * 3}</p></article><article><p>A teaser.</p></article></main>", [LONG * 3]),
+    (f"<article><p>{LONG}</p></article><article><p>{LONG}</p></article><p>Rest.</p>", [LONG, LONG]),
+    (f"<article><p>{LONG}</p></article><article><p>{LONG}</p></article>", [LONG, LONG]),
+])
+def test_text_on_other_pages(page, text):
+    assert html_text.main_text(page) == "\n".join(t.strip() for t in text)
+
+
+@pytest.mark.parametrize("tag", ["<div>", "<center>", "<div class=ad>", "<li>", "<button>", "<a title='>", "<td></p>"])
+def test_very_deep_pages(tag):
+    start = time.process_time()
+    assert LONG.strip() in html_text.main_text(f"<main><p>{LONG}</p>{tag * 100_000}x")
+    assert time.process_time() - start < 10
+
+
 def test_whole_table(spark, sf001):
     """These pages hold their text in an article of headings and paragraphs."""
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{sf001}/pages.parquet").collect()}
