@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import sys
 from collections.abc import Iterator
 
@@ -40,6 +41,10 @@ BATCH_TOKENS = 8_000_000
 REMEMBERED, JOINED = 1_000_000, 500
 #: A character that is a token of its own; it stands between words that are encoded together.
 BETWEEN = b"\x01"
+#: The same as byte-level vocabularies write it.
+BETWEEN_WRITTEN = chr(0x101).encode()
+#: A letter a-z and the marks after it never share a token. Apostrophes can start one with letters.
+ENDED = re.compile(rb"(.*[a-z])([!-&(-/:-@\[-`{-~]+)", re.S)
 PIECE = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
@@ -47,11 +52,15 @@ class WordEncoder:
     """Ids of texts, for a tokenizer in which no token reaches across white space."""
 
     def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
+        # Words of a-z need no normalising and no splitting, which take most of the time.
+        self.of_letters = Tokenizer.from_str(tokenizer_file)
+        self.of_letters.normalizer = None
+        self.of_letters.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         (self.between,) = self.tokenizer.encode(BETWEEN.decode(), add_special_tokens=False).ids
         self.seen: dict[bytes, bytes] = {}
 
@@ -62,23 +71,28 @@ class WordEncoder:
         if len(self.seen) > REMEMBERED:
             self.seen.clear()
         new = set().union(*words).difference(self.seen)
-        single = [w for w in new if BETWEEN in w]
-        joined = [w for w in new if BETWEEN not in w and w.strip()]
-        self.seen.update(dict.fromkeys(new, b""))
-        for word, encoding in zip(single, self._encoded(single)):
-            self.seen[word] = np.array(encoding.ids, "<u4").tobytes()
-        groups = [joined[i:i + JOINED] for i in range(0, len(joined), JOINED)]
-        for group, encoding in zip(groups, self._encoded([b" \x01 ".join(g) for g in groups])):
-            ids = np.array(encoding.ids, "<u4")
-            cuts = np.flatnonzero(ids == self.between)
-            packed, start = ids.tobytes(), 0
-            for word, cut in zip(group, [*(4 * cuts).tolist(), len(packed)]):
-                self.seen[word] = packed[start:cut]
-                start = cut + 4
+        ended = {word: parts.groups() for word in new if (parts := ENDED.fullmatch(word))}
+        self._learn(new.difference(ended).union(*ended.values()).difference(self.seen))
+        self.seen.update((word, self.seen[start] + self.seen[end]) for word, (start, end) in ended.items())
         return [b"".join(map(self.seen.__getitem__, text)) for text in words]
 
-    def _encoded(self, texts: list[bytes]):
-        return self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
+    def _learn(self, new: set[bytes]) -> None:
+        self.seen.update(dict.fromkeys(new, b""))
+        letters = [w for w in new if w.isalpha()]
+        others = [w for w in new if not w.isalpha() and BETWEEN not in w and w.strip()]
+        single = [w for w in new if BETWEEN in w]
+        for tokenizer, words, between, size in ((self.of_letters, letters, BETWEEN_WRITTEN, JOINED),
+                                                (self.tokenizer, others, BETWEEN, JOINED), (self.tokenizer, single, b"", 1)):
+            groups = [words[i:i + size] for i in range(0, len(words), size)]
+            coded = tokenizer.encode_batch_fast([(b" " + between + b" ").join(g).decode() for g in groups],
+                                                add_special_tokens=False)
+            for group, encoding in zip(groups, coded):
+                ids = np.array(encoding.ids, "<u4")
+                cuts = (4 * np.flatnonzero(ids == self.between)).tolist() if size > 1 else []
+                packed, start = ids.tobytes(), 0
+                for word, cut in zip(group, [*cuts, len(packed)]):
+                    self.seen[word] = packed[start:cut]
+                    start = cut + 4
 
 
 def fullest(counts: list[int], window: int = WINDOW) -> dict[int, int]:
