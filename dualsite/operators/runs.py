@@ -148,6 +148,34 @@ def data_loss_exposure(runs: DataFrame) -> DataFrame:
         longest["at"].alias("longest_from"), F.max_by("exposed", "at").alias("exposed_at_end"))
 
 
+def group_restore_points(runs: DataFrame) -> DataFrame:
+    """Per group of datasets, the latest period to which most of them can be restored together.
+
+    A dataset can be restored to a moment if the newest slot it held then was also copied. Tries are
+    reduced to the moments at which that begins or ends, and those to one row per group and moment.
+    """
+    group = F.regexp_extract("dataset", "(?s)^(.*)/", 1).alias("dataset_group")
+    done = runs.where((F.col("state") == "success") & F.col("finished_at").isNotNull())
+    copied = done.where("job_name = 'sync'").select("dataset", F.col("scheduled_for").alias("slot"),
+                                                    F.lit(True).alias("copied")).distinct()
+    by_time = Window.partitionBy("dataset").orderBy("at")
+    held = (done.where("job_name = 'ingest'").groupBy("dataset", F.col("finished_at").alias("at"))
+            .agg(F.max("scheduled_for").alias("slot")).withColumn("slot", F.max("slot").over(by_time)))
+    restorable = held.join(copied, ["dataset", "slot"], "left").select(
+        group, "dataset", "at", F.col("copied").isNotNull().cast("int").alias("now"))
+    turns = restorable.withColumn("step", F.col("now") - F.coalesce(F.lag("now").over(by_time), F.lit(0)))
+    steps = (turns.where("step != 0").groupBy("dataset_group", "at").agg(F.sum("step").alias("step"))
+             .where("step != 0"))
+    in_group = Window.partitionBy("dataset_group").orderBy("at")
+    periods = steps.select("dataset_group", "at", F.sum("step").over(in_group).alias("n"),
+                           F.lead("at").over(in_group).alias("until"))
+    best = periods.groupBy("dataset_group").agg(F.max(F.struct("n", "at", "until")).alias("best"))
+    return (runs.groupBy(group).agg(F.countDistinct("dataset").alias("datasets"))
+            .join(best, "dataset_group", "left")
+            .select("dataset_group", "datasets", F.coalesce("best.n", F.lit(0)).cast("long").alias("restorable_datasets"),
+                    F.col("best.at").alias("restore_from"), F.col("best.until").alias("restore_to")))
+
+
 # DuckDB reference SQL over sync_runs.
 _TRIES_SQL = "WITH tries AS (SELECT * FROM sync_runs QUALIFY row_number() OVER (PARTITION BY run_id) = 1)\n"
 _WS = "[\\s\\x{0085}\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
@@ -229,3 +257,26 @@ SELECT d.dataset, coalesce((SELECT sum(lasting) FROM periods p WHERE p.dataset =
        (SELECT arg_max(exposed, moment) FROM state s WHERE s.dataset = d.dataset) AS exposed_at_end
 FROM (SELECT DISTINCT dataset FROM done WHERE job_name = 'ingest') d
 """
+
+GROUP_RESTORE_POINTS_SQL = """
+WITH grouped AS (SELECT *, regexp_extract(dataset, '(?s)^(.*)/', 1) AS dataset_group FROM sync_runs),
+done AS (SELECT * FROM grouped WHERE state = 'success' AND finished_at IS NOT NULL),
+moments AS (SELECT DISTINCT dataset_group, finished_at AS moment FROM done WHERE job_name = 'ingest'),
+held AS (SELECT m.dataset_group, m.moment, d.dataset, max(d.scheduled_for) AS slot
+         FROM moments m JOIN done d ON d.dataset_group = m.dataset_group AND d.finished_at <= m.moment
+         WHERE d.job_name = 'ingest' GROUP BY ALL),
+counted AS (SELECT dataset_group, moment, count(*) FILTER (EXISTS (
+                     SELECT 1 FROM done s WHERE s.job_name = 'sync' AND s.dataset = held.dataset AND s.scheduled_for = slot)) AS n
+            FROM held GROUP BY ALL),
+best AS (SELECT dataset_group, max(n) AS n FROM counted GROUP BY 1),
+after AS (SELECT c.dataset_group, b.n, max(moment) AS last_moment FROM counted c JOIN best b USING (dataset_group)
+          WHERE c.n = b.n GROUP BY ALL)
+SELECT g.dataset_group, count(DISTINCT g.dataset)::BIGINT AS datasets, coalesce(a.n, 0)::BIGINT AS restorable_datasets,
+       CASE WHEN a.n > 0 THEN (SELECT min(moment) FROM counted c WHERE c.dataset_group = g.dataset_group AND moment > coalesce(
+         (SELECT max(moment) FROM counted d WHERE d.dataset_group = g.dataset_group AND d.n <> a.n AND d.moment < a.last_moment),
+         TIMESTAMP '0001-01-01')) END AS restore_from,
+       CASE WHEN a.n > 0 THEN (SELECT min(moment) FROM counted c
+         WHERE c.dataset_group = g.dataset_group AND moment > a.last_moment) END AS restore_to
+FROM grouped g LEFT JOIN after a ON a.dataset_group = g.dataset_group
+GROUP BY g.dataset_group, a.n, a.last_moment
+"""

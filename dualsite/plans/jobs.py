@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dualsite.functions.columns import format_timestamp
 from dualsite.functions.rules import is_valid
 from dualsite.operators import accounts as acc
-from dualsite.operators import activity, approx, cleaning, compare, files, ledger, models, runs
+from dualsite.operators import activity, approx, behaviour, cleaning, compare, files, ledger, models, runs
 from dualsite.plans import replication, site_jobs
 from dualsite.sources.snapshot import count_rows, preview, read_back, scan, write_snapshot
 from dualsite.sources.storage import join, new_run_dir
@@ -497,12 +497,39 @@ def data_loss_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.data_loss_exposure(table(spark, tables_dir, "sync_runs"))
 
 
+def group_restore_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per group of datasets, the latest period to which most of them can be restored together."""
+    return runs.group_restore_points(table(spark, tables_dir, "sync_runs"))
+
+
 def untrusted_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data files from tries that did not succeed or are not in the log."""
     return files.untrusted_files(table(spark, tables_dir, "dataset_files"),
                                  table(spark, tables_dir, "sync_runs"))
 
 
+# Behaviour over time -------------------------------------------------------------------------
+
+def account_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions of activity of every account."""
+    return behaviour.account_sessions(_clean(spark, tables_dir))
+
+
+def deposit_holding_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When the money of every deposit was first touched and used up."""
+    return behaviour.deposit_holding_times(_clean(spark, tables_dir))
+
+
+def account_activity_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which an account's activity changed to another level."""
+    return behaviour.account_activity_shifts(_clean(spark, tables_dir))
+
+
+def batch_amount_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest batches whose amounts are distributed differently from all others."""
+    return behaviour.batch_amount_drift(_clean(spark, tables_dir))
+
+
 # Generic snapshot operators over any table -------------------------------------------------
 
 def parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
