@@ -8,13 +8,15 @@ execution broadcasts the account side if its measured size allows, and else spli
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dualsite.functions.rules import (OUTFLOW_TYPES, cents, cents_to_decimal, normalized_status,
                                       txn_date, txn_ts)
+from dualsite.functions.text import normalize_text
 from dualsite.operators.cleaning import CLEAN_SQL, SNAPSHOT_COLUMNS
 
+
 def enrich_transactions(clean: DataFrame, accounts: DataFrame) -> DataFrame:
     """Clean transactions with holder, branch, kind and normalised status of their account."""
     attrs = accounts.select("account_number", "holder_name", "branch_code", "account_kind",
@@ -82,6 +84,43 @@ def orphan_account_rows(transactions: DataFrame, accounts: DataFrame) -> DataFra
     return used.join(accounts.select("account_number"), "account_number", "left_anti")
 
 
+def _shortened(text: Column, n: int) -> Column:
+    """The distinct texts left after taking up to ``n`` characters out of ``text``."""
+    def without_one(t: Column) -> Column:
+        places = F.sequence(F.lit(1), F.greatest(F.length(t), F.lit(1)))
+        return F.transform(places, lambda i: F.concat(t.substr(F.lit(1), i - 1), t.substr(i + 1, F.length(t))))
+
+    texts = F.array(text)
+    for _ in range(n):
+        texts = F.array_distinct(F.flatten(F.transform(texts, lambda t: F.array_append(without_one(t), t))))
+    return texts
+
+
+def suggest_account_numbers(transactions: DataFrame, accounts: DataFrame, max_distance: int = 2) -> DataFrame:
+    """Accounts probably meant by the account numbers that the account list lacks.
+
+    Two texts at most d edits apart become equal when up to d characters are taken out of each. So numbers
+    meet accounts in an equality join on their shortened texts, and only those pairs are compared.
+    A number that is only badly written meets its account as it stands. Numbers longer than any account
+    could explain are not shortened.
+    """
+    known = accounts.where(F.col("account_number").isNotNull()).select(F.col("account_number").alias("known"))
+    longest = known.agg(F.max(F.length("known"))).scalar()
+    unknown = (orphan_account_rows(transactions, accounts).select("account_number", "row_count")
+               .withColumn("text", normalize_text(F.col("account_number"))))
+    tried = F.when(F.col("known").isNotNull() | (F.length("text") > longest + max_distance), F.array("text")
+                   ).otherwise(_shortened(F.col("text"), max_distance))
+    tries = unknown.join(known, F.col("text") == F.col("known"), "left").select(
+        "account_number", "row_count", "text", F.explode(tried).alias("short"))
+    shortened = known.select("known", F.explode(_shortened(F.col("known"), max_distance)).alias("short"))
+    distance = F.levenshtein("text", "known")
+    found = tries.join(shortened, "short", "left").groupBy("account_number", "row_count").agg(
+        F.collect_set(F.when(distance <= max_distance, F.struct(distance.alias("distance"), "known"))).alias("found"))
+    nearest = F.filter("found", lambda f: f["distance"] == F.array_min("found")["distance"])
+    return found.select("account_number", "row_count", F.explode_outer(nearest).alias("f")).select(
+        "account_number", F.col("f.known").alias("suggested_account"), F.col("f.distance").alias("distance"), "row_count")
+
+
 # DuckDB reference SQL; TRIM_STATUS trims Unicode white space and upper-cases.
 TRIM_STATUS_SQL = ("upper(regexp_replace(status, '^[\\s\\x{0085}\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}"
                    "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+|[\\s\\x{0085}\\x{00A0}\\x{1680}"

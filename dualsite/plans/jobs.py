@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dualsite.functions.columns import format_timestamp
 from dualsite.functions.rules import is_valid
 from dualsite.operators import accounts as acc
-from dualsite.operators import activity, approx, behaviour, cleaning, compare, files, ledger, models, runs
+from dualsite.operators import activity, approx, behaviour, cleaning, compare, files, ledger, masking, models, runs
 from dualsite.plans import replication, site_jobs
 from dualsite.sources.snapshot import count_rows, preview, read_back, scan, write_snapshot
 from dualsite.sources.storage import join, new_run_dir
@@ -508,6 +508,22 @@ def untrusted_files(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  table(spark, tables_dir, "sync_runs"))
 
 
+def suggest_account_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts probably meant by account numbers missing from the master list."""
+    return acc.suggest_account_numbers(table(spark, tables_dir, "bank_transactions"),
+                                       table(spark, tables_dir, "accounts"))
+
+
+def publish_masked_snapshot(spark: SparkSession, tables_dir: str, secret: str) -> DataFrame:
+    """Publish clean transactions and the account master with tokens in place of numbers and without
+    names. Returns the transactions read back; ``masked_accounts`` lies beside them."""
+    run = new_run_dir(spark, "masked")
+    accounts = masking.mask_accounts(table(spark, tables_dir, "accounts"), secret)
+    transactions = masking.mask_transactions(_clean(spark, tables_dir), secret)
+    write_snapshot(accounts, join(run, "masked_accounts"))
+    return _publish(transactions, join(run, "masked_transactions"))
+
+
 # Behaviour over time -------------------------------------------------------------------------
 
 def account_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
