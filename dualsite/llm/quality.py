@@ -1,7 +1,8 @@
 """Line-first quality rules, in built-in SQL functions only.
 
-Each line is judged on its own: symbols among its words, shouting, menu separators, and phrases of
-site furniture. Failed lines go. A document is kept if it passes the base rules (enough words, not
+Lines fail for symbols among their words, shouting, menu separators and phrases of site furniture, and
+where several short lines without a closing mark follow each other, as in menus and lists of links.
+Failed lines go. A document is kept if it passes the base rules (enough words, not
 mostly repeated word triples) and its failed lines hold at most a set share of its characters.
 
 Defined results: a null or empty text has no words and fails; blank lines pass; a column that has
@@ -10,6 +11,8 @@ the name of a result is replaced, all others stay.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +29,11 @@ FURNITURE = (r"(?i)\b(all rights reserved|cookie (policy|settings)|accept (all )
              r"share (this|on)|skip to (main )?content|read more|enable javascript)\b")
 FURNITURE_WORDS = 12
 
+#: Words and characters of a short line, what closes a sentence, and how many short lines make a menu.
+SHORT_WORDS, SHORT_CHARACTERS = 5, 60
+CLOSED = r"[.!?:;,\u2026\u3002\uFF01\uFF1F][\"')\]\u2019\u201D]*\s*$"
+MENU_LINES = 4
+
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MAX_LOST = 0.3
@@ -60,6 +68,20 @@ def line_fails(line: Column) -> Column:
             | ((n_words <= FURNITURE_WORDS) & line.rlike(FURNITURE)))
 
 
+def in_menu(lines: Column, at: Column, line: Column) -> Column:
+    """Whether a line stands among ``MENU_LINES`` short ones; blank lines end such a run."""
+    def short(text: Column) -> Column:
+        return ((F.length(text) <= SHORT_CHARACTERS) & F.regexp_count(text, F.lit(WORD)).between(1, SHORT_WORDS)
+                & ~text.rlike(CLOSED))
+
+    def run(first: int) -> Column:
+        others = [F.coalesce(short(F.get(lines, at + step)), F.lit(False))
+                  for step in range(first, first + MENU_LINES) if step]
+        return reduce(Column.__and__, others)
+
+    return short(line) & reduce(Column.__or__, [run(first) for first in range(1 - MENU_LINES, 1)])
+
+
 def judge(docs: DataFrame, max_lost: float = MAX_LOST) -> DataFrame:
     """``docs`` with counts, the two verdicts, and ``clean_text``: the text without failed lines."""
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -73,7 +95,8 @@ def judge(docs: DataFrame, max_lost: float = MAX_LOST) -> DataFrame:
         "_counts": counts,
         "n_symbols": F.regexp_count(text, F.lit(SYMBOL)).cast("long"),
         "n_dup_lines": bind(with_words, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
-        "clean_text": F.array_join(F.filter(lines, lambda line: ~line_fails(line)), "\n")})
+        "clean_text": F.array_join(F.filter(
+            lines, lambda line, at: ~(line_fails(line) | in_menu(lines, at, line))), "\n")})
     out = out.withColumns({name: F.col("_counts")[name]
                            for name in ("n_words", "word_chars", "n_repeat_words")}).drop("_counts")
     failed = ((F.col("n_words") < MIN_WORDS)

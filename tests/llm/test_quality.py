@@ -47,6 +47,18 @@ def test_failed_lines_go_and_documents_that_lose_too_much_are_rejected(spark, do
     assert rows[2].text == prose and rows[2].n_chars == len(prose) and rows[2].kept == "own"
 
 
+def test_menus_go_and_headings_stay(spark, documents):
+    prose, more = (" ".join(f"Word{i} in{i} a plain{i} sentence{i}." for i in part) for part in (range(40), range(40, 80)))
+    menu = "\n".join(f"Item {i}" for i in range(4))
+    verse = "\n".join(f"line {i} of a verse," for i in range(9))
+    texts = [f"Title\nA subtitle\n{prose}\n\nNotes\n\nMore\n\nEnd\n\nLast", f"{prose}\n{menu}\n{more}\n{menu[:-7]}\n{verse}",
+             "\n".join(f"Item {i}" for i in range(300))]
+    rows = {r.doc_id: r for r in quality.judge(documents([(i, t, "s") for i, t in enumerate(texts)])).collect()}
+    assert rows[0].clean_text == texts[0] and rows[0].kept
+    assert rows[1].clean_text == texts[1].replace(f"{menu}\n", "", 1) and rows[1].kept
+    assert rows[2].clean_text == "" and not rows[2].kept
+
+
 def test_labelled_documents(spark, sf001):
     """Junk is found and clean prose stays."""
     report = quality.quality_report(spark, sf001).join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id")
