@@ -9,15 +9,17 @@ A sender gives up its smallest documents first, so the moved block ends within o
 the planned bytes. Only shards that send or receive are written again.
 
 Defined results: a null text has no bytes, but every document counts eight bytes of overhead; a null id
-is an id like any other; other columns are kept.
+is an id like any other; repeated rows share a shard, and each is written once; other columns are kept.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from dualsite.llm.common import numbered, running_total, stored, table
+from dualsite.sources.storage import new_run_dir
 
 SHARDS = 24
 OVERHEAD_BYTES = 8
@@ -41,10 +43,14 @@ def transfers(held: dict[int, int], capacity: dict[int, int]) -> list[tuple[int,
     return flow
 
 
-def document_sizes(docs: DataFrame) -> DataFrame:
+def _measures() -> dict[str, Column]:
     text = F.coalesce(F.col("text"), F.lit(""))
-    return docs.select("doc_id", (F.octet_length(text) + OVERHEAD_BYTES).cast("long").alias("size"),
-                       F.crc32(text.cast("binary")).alias("text_crc32"))
+    return {"size": (F.octet_length(text) + OVERHEAD_BYTES).cast("long"), "text_crc32": F.crc32(text.cast("binary"))}
+
+
+def document_sizes(docs: DataFrame, *others: str) -> DataFrame:
+    """(doc_id, size, text_crc32) of each document, and the other columns named."""
+    return docs.select("doc_id", *[value.alias(name) for name, value in _measures().items()], *others)
 
 
 def first_shard(shards: int = SHARDS) -> Column:
@@ -86,21 +92,35 @@ def reshard(sizes: DataFrame, shards: int = SHARDS) -> DataFrame:
 def write_changed(docs: DataFrame, placed: DataFrame, path: str) -> list[int]:
     """Write the shards that differ from the old layout below ``path``, one folder each.
 
-    ``placed`` comes from :func:`reshard`; document ids must be unique. Returns the shards written.
-    The files of all others stay right as they are.
+    ``placed`` comes from :func:`reshard` over the documents' :func:`document_sizes`. Returns the shards
+    written. The files of all others stay right as they are.
     """
     moves = placed.where("shard != old_shard")
     changed = sorted({s for r in moves.select("old_shard", "shard").distinct().collect() for s in r})
-    rows = placed.where(F.col("shard").isin(changed)).select(F.col("doc_id").alias("_id"), "shard")
-    (docs.drop("shard").join(rows, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
-     .write.partitionBy("shard").parquet(path))
+    # Rows equal in all three always share a shard.
+    rows = (placed.where(F.col("shard").isin(changed)).dropDuplicates(["doc_id", "size", "text_crc32"])
+            .select(F.struct("doc_id", "size", "text_crc32").alias("_place"), "shard"))
+    same = [own.eqNullSafe(F.col("_place")[name])
+            for name, own in {"doc_id": F.col("doc_id"), **_measures()}.items()]
+    docs.drop("shard").join(rows, same).drop("_place").write.partitionBy("shard").parquet(path)
     return changed
 
 
 def shard_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Shard and place in it of every document, with equal bytes in all shards."""
-    sizes = document_sizes(table(spark, tables_dir, "documents")).withColumn("shard", first_shard())
+    """Shard the documents by equal bytes, and return shard and place in it of each one.
+
+    The changed shards are written, and their part of the result comes from the files read back.
+    """
+    docs = table(spark, tables_dir, "documents")
+    sizes = document_sizes(docs).withColumn("shard", first_shard())
     placed = stored(reshard(stored(sizes, "shard-sizes")), "shards")
-    slots = numbered(placed, ["shard"], F.xxhash64("doc_id", "size", "text_crc32"), "slot")
+    path = new_run_dir(spark, "changed-shards")
+    changed = write_changed(docs, placed, path)
+    schema = StructType([*docs.drop("shard").schema, StructField("shard", IntegerType())])
+    files = spark.read.schema(schema).parquet(path)
+    columns = ["doc_id", "size", "text_crc32", "shard"]
+    shards = document_sizes(files, "shard").select(*columns).union(
+        placed.where(~F.col("shard").isin(changed)).select(*columns))
+    slots = numbered(shards, ["shard"], F.xxhash64("doc_id", "size", "text_crc32"), "slot")
     return slots.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"))

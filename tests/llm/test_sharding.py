@@ -30,7 +30,8 @@ def test_transfers_move_only_what_is_above_capacity():
 
 def test_equal_shards_with_few_moves(spark, documents, scratch):
     rng = random.Random(8)
-    rows = [(i, "é" * rng.choice([0, 5, 50, 500, 4000]), "s") for i in range(4000)] + [(None, None, None)]
+    rows = [(i, "é" * rng.choice([0, 5, 50, 500, 4000]), "s") for i in range(4000)]
+    rows += [(None, None, None), *rows[:9], (5, "another text", "s")]
     docs = documents(rows)
     sizes = sharding.document_sizes(docs).withColumn("shard", sharding.first_shard(7))
     placed = sharding.reshard(sizes, 10).collect()
