@@ -8,11 +8,13 @@ still open. Vectors whose bound stays below the k-th best exact score so far can
 could still be members after the last level, or as soon as they are few, are scored exactly.
 
 Every query meets every block, in tasks of one query block and one index block, and the best of the
-blocks are ranked again.
+blocks are ranked again. The index of a block is built once for each block of queries, which is large, so
+vectors are rarely copied.
 
 Defined results: vectors that are null or hold null or non-finite components take no part; where
 vectors differ in length, absent components count as zero; repeated rows are candidates of their own;
-ties go to the smaller id; a query never finds a row of its own id.
+ties go to the smaller id; a query never finds a row of its own id; of query rows with one id, the least
+vector is searched, once.
 """
 
 from __future__ import annotations
@@ -37,7 +39,7 @@ STEP = 2 ** STEP_BITS
 LEVELS = (0.3, 0.15)
 #: So few possible members, as a share, are scored exactly without processing the next level.
 FEW = 0.03
-INDEX_BLOCK, QUERY_BLOCK = 8192, 512
+INDEX_BLOCK, QUERY_BLOCK = 32_768, 50_000
 
 
 class ImpactIndex:
@@ -104,9 +106,11 @@ def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
 
 def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     """(query_id, rank, vec_id, score) over ``vectors`` (vec_id long, vector array<long>)."""
-    queries = vectors.where(is_query)
+    queries = vectors.where(is_query).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     n, n_queries = vectors.count(), queries.count()
-    index_blocks, query_blocks = -(-n // INDEX_BLOCK) or 1, -(-n_queries // QUERY_BLOCK) or 1
+    # At least one index block a core, so that small tables use them all.
+    index_blocks = max(-(-n // INDEX_BLOCK), vectors.sparkSession.sparkContext.defaultParallelism)
+    query_blocks = -(-n_queries // QUERY_BLOCK) or 1
 
     def dealt(df: DataFrame, blocks: int, own: str, other_blocks: int, other: str) -> DataFrame:
         block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")

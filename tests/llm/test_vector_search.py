@@ -44,6 +44,8 @@ def test_blocks_and_odd_rows(spark, monkeypatch):
     assert len(whole) == 402
     got = vector_search.top_k(vectors, vectors.vec_id % 50 == 0, 5).collect()
     assert sorted(tuple(r) for r in got) == brute_force(whole, 5)
+    repeated = vector_search.top_k(vectors.union(vectors.where("vec_id = 50")), vectors.vec_id == 50, 5).collect()
+    assert sorted(tuple(r) for r in repeated) == [r for r in brute_force(whole, 5) if r[0] == 50]
     few = spark.createDataFrame(rows[:3], schema)
     assert vector_search.top_k(vector_search.integer_vectors(few, 256), few.vec_id == 0, 5).count() == 2
     assert vector_search.top_k(vectors.limit(0), vectors.vec_id == 0, 5).collect() == []
