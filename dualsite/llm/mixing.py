@@ -11,6 +11,8 @@ ordered last; rows that agree in id, source and size share one finish time and f
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,8 +21,9 @@ from dualsite.llm.common import WORD, running_total, stored, table
 WEIGHTS = (5, 2, 1)
 BUDGET = 1.5
 MOST_PASSES = 2
-#: Finish times are first summed in slots of this width; only the slot at the cut is sorted.
-SLOTS = 4096
+#: Finish times are summed in this many slots. The slot at the cut is cut into slots again until it holds
+#: so few rows that one task can sort them.
+SLOTS, SORTED_ROWS = 4096, 100_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], budget: float, passes: int) -> DataFrame:
@@ -46,6 +49,25 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], budget: float, pa
         "full", F.coalesce(F.col("level") * F.col("weight"), F.col("full"))).alias("target"))
 
 
+def last_finish(queue: DataFrame, total: float) -> float:
+    """Finish time up to which the sizes in ``queue`` (size, finish) sum to ``total`` at most."""
+    sums = [F.sum("size").alias("words"), F.count("*").alias("n"), F.min("finish").alias("first"),
+            F.max("finish").alias("last")]
+    cut, before = queue.agg(*sums).first(), 0
+    if not cut.n or cut.words <= total:
+        return math.inf
+    while cut.n > SORTED_ROWS and cut.first < cut.last:
+        slot = F.floor((F.col("finish") - cut.first) / ((cut.last - cut.first) / SLOTS))
+        upto = F.sum("words").over(Window.orderBy("slot")) + before
+        cut = (queue.where(F.col("finish").between(cut.first, cut.last)).groupBy(slot.alias("slot")).agg(*sums)
+               .withColumn("upto", upto).where(F.col("upto") > total).orderBy("slot").first())
+        before = cut.upto - cut.words
+    sent = F.sum("words").over(Window.orderBy("finish")) + before
+    last = (queue.where(F.col("finish").between(cut.first, cut.last)).groupBy("finish").agg(sums[0])
+            .withColumn("sent", sent).where(F.col("sent") <= total).agg(F.max("finish")).first()[0])
+    return math.nextafter(cut.first, -math.inf) if last is None else last
+
+
 def mix(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, budget: float = BUDGET,
         passes: int = MOST_PASSES, seed: int = 0) -> DataFrame:
     """Rows of ``sizes`` (doc_id, source, size) with ``source_size``, ``target``, ``finish`` (of the
@@ -64,21 +86,7 @@ def mix(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, budget: float = BU
                   .select("size", "finish", F.explode(F.sequence(F.lit(0), F.lit(passes - 1))).alias("pass"),
                           "pass_time")
                   .select("size", (F.col("finish") + F.col("pass") * F.col("pass_time")).alias("finish")))
-    by_slot = every_pass.withColumn("slot", F.floor(F.col("finish") * SLOTS))
-    slot_sums = by_slot.groupBy("slot").agg(F.sum("size").alias("words"))
-    total = budget * (timed.agg(F.sum("size")).first()[0] or 0)
-    upto = Window.orderBy("slot")
-    cut_slot = (slot_sums.withColumn("upto", F.sum("words").over(upto)).where(F.col("upto") > total)
-                .orderBy("slot").select("slot", F.col("upto") - F.col("words")).first())
-    if cut_slot is None:
-        last = float("inf")
-    else:
-        slot, before = cut_slot
-        in_slot = by_slot.where(F.col("slot") == slot)
-        sent = F.sum("size").over(Window.orderBy("finish"))
-        last = (in_slot.withColumn("sent", sent + before).where(F.col("sent") <= total)
-                .agg(F.max("finish")).first()[0])
-        last = slot / SLOTS if last is None else last
+    last = last_finish(every_pass, budget * (timed.agg(F.sum("size")).first()[0] or 0))
     served = [F.when((F.col("size") > 0) & (F.col("finish") + i * F.col("pass_time") <= last), 1).otherwise(0)
               for i in range(passes)]
     return timed.withColumn("times", sum(served[1:], served[0])).withColumn(

@@ -29,7 +29,10 @@ def rows():
     return [*rows, (3000, None, "a"), (3001, "one", "tiny"), *rows[:20]]
 
 
-def test_targets_and_shares(spark, documents, rows):
+@pytest.mark.parametrize("sorted_rows, slots", [(mixing.SORTED_ROWS, mixing.SLOTS), (3, 4)])
+def test_targets_and_shares(spark, documents, rows, monkeypatch, sorted_rows, slots):
+    monkeypatch.setattr(mixing, "SORTED_ROWS", sorted_rows)
+    monkeypatch.setattr(mixing, "SLOTS", slots)
     sizes = {}
     for _, text, source in rows:
         sizes[source] = sizes.get(source, 0) + len((text or "").split())
@@ -42,6 +45,8 @@ def test_targets_and_shares(spark, documents, rows):
         assert r.target == pytest.approx(target[r.source])
         assert r.taken in (0, r.size, 2 * r.size)
         taken[r.source] = taken.get(r.source, 0) + r.taken
+    total = 1.5 * sum(sizes.values())
+    assert total - 40 * len(sizes) <= sum(taken.values()) <= total
     for source, words in taken.items():
         assert abs(words - target[source]) <= 81, source
     again = mixing.mix(mixing.document_sizes(documents(rows).repartition(5))).collect()
