@@ -293,7 +293,7 @@ def compact(spark: SparkSession, uri: str, target_bytes: int = 128 * 1024 * 1024
             rows, ", ".join(f"__p{i} string" for i in range(len(partition_by))) + ", __files int")
         cond = [df[c].cast("string").eqNullSafe(per_part[f"__p{i}"])
                 for i, c in enumerate(partition_by)]
-        keyed = df.join(F.broadcast(per_part), cond, "left")
+        keyed = df.join(per_part, cond, "left")
         salt = F.pmod(F.xxhash64(*[df[c] for c in df.columns]),
                       F.coalesce(F.col("__files"), F.lit(1)))
         n_files = sum(r[-1] for r in rows)

@@ -163,10 +163,12 @@ def replicate_stream(spark: SparkSession, landing: str, schema: StructType, repl
 # Ingest: validate, quarantine, keep the accepted table by id -------------------------------
 
 def ingest_stream(spark: SparkSession, landing: str, schema: StructType, accepted_log: str,
-                  quarantine: str, checkpoint_root: str,
-                  files_per_trigger: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+                  quarantine: str, checkpoint_root: str, files_per_trigger: int | None = None,
+                  available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
     """Two exactly-once queries over the landing folder: valid rows go to the accepted log,
-    rows that break a row rule go, with their reasons, to the quarantine sink."""
+    rows that break a row rule go, with their reasons, to the quarantine sink.
+
+    They run over what has landed and end, or go on as data lands with ``available_now`` off."""
     queries = []
     for name, path, rows in (
             ("accepted", accepted_log,
@@ -174,10 +176,9 @@ def ingest_stream(spark: SparkSession, landing: str, schema: StructType, accepte
             ("quarantine", quarantine,
              lambda s: with_reasons(s.select(*SNAPSHOT_COLUMNS)).where(F.size("reasons") > 0))):
         stream = rows(source_stream(spark, landing, schema, files_per_trigger))
-        query = (stream.writeStream.format("parquet").option("path", path)
-                 .option("checkpointLocation", join(checkpoint_root, name))
-                 .outputMode("append").trigger(availableNow=True).start())
-        queries.append(_run(query))
+        writer = (stream.writeStream.format("parquet").option("path", path)
+                  .option("checkpointLocation", join(checkpoint_root, name)).outputMode("append"))
+        queries.append(_launch(spark, {}, writer, available_now))
     return queries[0], queries[1]
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -236,6 +237,8 @@ def test_rerun_after_a_kill_between_the_renames(spark, sf0001, scratch, step):
     rows = clean_transactions(_bank(spark, sf0001))
     write_snapshot(rows.select(*SNAPSHOT_COLUMNS), target)
     before = scan(spark, target).count()
+    # Between its renames a publication leaves the old snapshot set aside and the new one staged.
+    shutil.copytree(target, os.path.join(scratch, ".snapshot.staging-0123456789ab"))
     os.rename(target, os.path.join(scratch, ".snapshot.replaced-0123456789ab"))
     if step == "merge":
         replication.merge_batch(spark, target, _bank(spark, sf0001).limit(0))

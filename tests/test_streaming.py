@@ -188,3 +188,22 @@ def test_replica_is_readable_while_the_stream_runs(spark, scratch):
         assert spark.read.parquet(replica).count() == 2
     finally:
         query.stop()
+
+
+def test_ingest_goes_on_as_data_lands(spark, odd, scratch):
+    landing, rows = f"{scratch}/landing", spark.read.parquet(f"{odd}/bank_transactions.parquet")
+    rows.where("ingest_batch < '2025-06-08'").write.parquet(landing)
+    queries = streams.ingest_stream(spark, landing, rows.schema, f"{scratch}/accepted", f"{scratch}/quarantine",
+                                    f"{scratch}/checkpoint", available_now=False)
+    try:
+        for query in queries:
+            query.processAllAvailable()
+        rows.where("ingest_batch >= '2025-06-08'").write.mode("append").parquet(landing)
+        for query in queries:
+            query.processAllAvailable()
+            assert query.isActive
+        got = rows_of_spark(streams.accepted_table(spark, f"{scratch}/accepted"))
+        assert sorted(got, key=repr) == sorted(rows_of_spark(clean_transactions(rows)), key=repr)
+    finally:
+        for query in queries:
+            query.stop()
