@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from dualsite.functions.columns import format_timestamp
 from dualsite.functions.rules import is_valid
 from dualsite.operators import accounts as acc
-from dualsite.operators import activity, approx, behaviour, cleaning, compare, files, ledger, masking, models, runs
-from dualsite.plans import replication, site_jobs
+from dualsite.operators import activity, approx, behaviour, cleaning, compare, files, ledger, masking, models, runs, sequences
+from dualsite.plans import backfill, replication, site_jobs
 from dualsite.sources.snapshot import count_rows, preview, read_back, scan, write_snapshot
 from dualsite.sources.storage import join, new_run_dir
 
@@ -183,6 +183,11 @@ def heavy_hitter_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.heavy_hitters(table(spark, tables_dir, "bank_transactions"))
 
 
+def frequent_type_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sequences of transaction types found in at least one percent of all account-days."""
+    return sequences.frequent_type_sequences(_clean(spark, tables_dir))
+
+
 # Joins with the account master list ------------------------------------------------------
 
 def enrich_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -318,6 +323,11 @@ def replicate_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_back(spark, result, scan(spark, src).schema)
 
 
+def backfill_daily_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild both sites from nothing, day by day; returns the report of each day."""
+    return backfill.backfill_daily_runs(table(spark, tables_dir, "bank_transactions"), new_run_dir(spark, "backfill"))
+
+
 def merge_diverged_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the transactions of both sites after a failover and publish the result at both.
 

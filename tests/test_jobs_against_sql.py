@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 
 from comparing import assert_same_rows, duck, rows_of_duck, rows_of_spark
-from dualsite.operators import accounts, activity, behaviour, cleaning, compare, files, ledger, runs
+from dualsite.operators import accounts, activity, behaviour, cleaning, compare, files, ledger, runs, sequences
 from dualsite.plans import jobs
 
 CASES = {
@@ -75,6 +75,7 @@ CASES = {
     "data_loss_exposure": (jobs.data_loss_exposure, runs.DATA_LOSS_EXPOSURE_SQL),
     "group_restore_points": (jobs.group_restore_points, runs.GROUP_RESTORE_POINTS_SQL),
     "account_sessions": (jobs.account_sessions, behaviour.ACCOUNT_SESSIONS_SQL),
+    "frequent_type_sequences": (jobs.frequent_type_sequences, sequences.FREQUENT_TYPE_SEQUENCES_SQL),
     "batch_amount_drift": (jobs.batch_amount_drift, behaviour.BATCH_AMOUNT_DRIFT_SQL),
     "merge_diverged_sites": (jobs.merge_diverged_sites, cleaning.MERGE_DIVERGED_SITES_SQL),
     "submit_site_jobs": (jobs.submit_site_jobs, jobs.SUBMIT_SITE_JOBS_SQL),
