@@ -41,6 +41,15 @@ def apply_corrections(clean: DataFrame, feed: DataFrame) -> DataFrame:
         F.when(stays, F.col("applied")).otherwise(F.col("change_id")).alias("last_change_id"))
 
 
+def standing_deletes(feed: DataFrame) -> DataFrame:
+    """The deletes in force after ``feed``, themselves a feed.
+
+    A corrected snapshot no longer shows what was deleted from it. Keep these rows beside it and add them
+    to the next feed, or an older change in that one brings a deleted transaction back.
+    """
+    return latest_changes(feed).where(F.col("op") == "DELETE")
+
+
 def as_of_snapshot(transactions: DataFrame, feed: DataFrame,
                    as_of: str = "2025-06-10 00:00:00") -> DataFrame:
     """The clean, corrected snapshot as it stood at ``as_of``: rows landed and changes committed

@@ -222,10 +222,13 @@ def orphan_account_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Ledger corrections ------------------------------------------------------------------------
 
 def apply_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the clean snapshot, then replace it with the change feed applied."""
-    uri = join(new_run_dir(spark, "corrections"), "clean_transactions")
+    """Publish the clean snapshot, then replace it with the change feed applied. The deletes in force are
+    kept beside it for later feeds."""
+    run = new_run_dir(spark, "corrections")
+    uri = join(run, "clean_transactions")
     write_snapshot(_clean(spark, tables_dir), uri)
     feed = table(spark, tables_dir, "txn_corrections")
+    write_snapshot(ledger.standing_deletes(feed), join(run, "standing_deletes"))
     merged = ledger.apply_corrections(scan(spark, uri), feed)
     return _publish(merged, uri)
 

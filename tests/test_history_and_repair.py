@@ -44,6 +44,18 @@ def test_history_of_one_transaction(spark):
         ("ACCT00001", None, day[0], day[2]), ("ACCT00002", 5, day[2], day[4]), ("ACCT00004", 7, day[6], None)]
 
 
+def test_deleted_transactions_stay_deleted(spark, odd):
+    clean = jobs.clean_transactions(spark, odd)
+    feed = jobs.table(spark, odd, "txn_corrections")
+    middle = feed.approxQuantile("change_id", [0.5], 0)[0]
+    older, newer = feed.where(F.col("change_id") < middle), feed.where(F.col("change_id") >= middle)
+    deletes = ledger.standing_deletes(newer)
+    assert not deletes.join(older.where("op <> 'DELETE'"), "transaction_id", "left_semi").isEmpty()
+    late = older.unionByName(deletes, allowMissingColumns=True)
+    got = ledger.apply_corrections(ledger.apply_corrections(clean, newer), late)
+    assert_same_rows(rows_of_spark(got), rows_of_spark(ledger.apply_corrections(clean, feed)))
+
+
 def test_replay_repairs_only_badly_written_rows(spark):
     """Made-up rows, some deliberately badly written."""
     first, later = dt.datetime(2025, 6, 1), dt.datetime(2025, 6, 2)
