@@ -27,10 +27,12 @@ def overdue_slots(slots: DataFrame, allowed_seconds: int = 600) -> DataFrame:
     due = days.select("dataset", "first", last.alias("last")).select(
         "dataset", F.explode(F.sequence(F.to_date("first"), F.to_date("last"))).alias("day"))
     due = due.select("dataset", (F.col("day").cast("timestamp_ntz") + F.make_dt_interval(hours=F.lit(SLOT_HOUR))).alias("slot"))
-    found = slots.select("dataset", F.col("scheduled_for").alias("slot"), "ingested_at")
+    # Grouped instead of joined: a join would send one side through the driver in every micro-batch.
+    found = slots.select("dataset", F.col("scheduled_for").alias("slot"), "ingested_at", F.lit(False).alias("is_due"))
+    both = found.union(due.select("dataset", "slot", F.lit(None).cast("timestamp_ntz"), F.lit(True)))
     limit = F.col("slot") + F.make_dt_interval(secs=F.lit(allowed_seconds))
-    return (due.join(found, ["dataset", "slot"], "left")
-            .where(F.col("ingested_at").isNull() | (F.col("ingested_at") > limit))
+    return (both.groupBy("dataset", "slot").agg(F.min("ingested_at").alias("ingested_at"), F.max("is_due").alias("is_due"))
+            .where(F.col("is_due") & (F.col("ingested_at").isNull() | (F.col("ingested_at") > limit)))
             .select("dataset", "slot", F.when(F.col("ingested_at").isNull(), "absent").otherwise("late").alias("status"),
                     "ingested_at"))
 

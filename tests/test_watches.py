@@ -63,3 +63,13 @@ def test_unmatched_copies_are_reported_once_after_the_wait(spark, scratch):
     assert run() == want and run() == want
     land(spark, primary, [row("new", at(2, 0, 6))], ROWS)
     assert run() == sorted([*want, ("edge", "primary")])
+
+
+def test_overdue_slots_send_nothing_through_the_driver(spark, capsys):
+    slots = spark.createDataFrame([("a", at(7), at(7, 11)), ("a", at(9), at(9, 10)), ("b", at(8), None)],
+                                  "dataset string, scheduled_for timestamp_ntz, ingested_at timestamp_ntz")
+    found = watches.overdue_slots(slots)
+    assert {tuple(r) for r in found.collect()} == {
+        ("a", at(7), "late", at(7, 11)), ("a", at(8), "absent", None), ("b", at(8), "absent", None), ("b", at(9), "absent", None)}
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
