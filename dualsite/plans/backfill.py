@@ -2,83 +2,138 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.observation import Observation
 
 from dualsite.operators.cleaning import SNAPSHOT_COLUMNS, TIE_ORDER, flagged_sql, quarantine, valid_rows
 from dualsite.plans.replication import replicate
 from dualsite.sources.snapshot import finish_swap, scan, write_snapshot
 from dualsite.sources.storage import Storage, join, unique_name
 
+ROWS_PER_FILE = 1_000_000
 MERGE_COUNTS = "new_ids bigint, replaced_ids bigint, clean_rows bigint"
 REPORT = ("ingest_batch string, landed_rows bigint, quarantined_rows bigint, new_ids bigint, "
           "replaced_ids bigint, clean_rows bigint, replica_rows bigint")
 
 
-def _merged(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """One row per id by the clean snapshot's rule, and whether the id is new or its row another one."""
+def _versions(current: DataFrame, landed: DataFrame, first_day: str) -> DataFrame:
+    """Every row that the daily merges put into the clean snapshot, by the snapshot's rule.
+
+    ``since`` is the day that adds it, ``until`` the day that replaces it, if any. Rows of the ``current``
+    snapshot have no ``day`` and stand before all days; ``is_new`` tells that the id had no row before.
+    """
     row = F.struct(*TIE_ORDER)
-    both = current.select(*SNAPSHOT_COLUMNS, F.lit(True).alias("is_current")).union(
-        incoming.select(*SNAPSHOT_COLUMNS, F.lit(False)))
-    best = both.groupBy("transaction_id").agg(
-        F.max(row).alias("best"), F.max(F.when(F.col("is_current"), row)).alias("old"))
-    return best.select("transaction_id", *[F.col("best")[c].alias(c) for c in SNAPSHOT_COLUMNS[1:]],
-                       F.col("old").isNull().alias("is_new"),
-                       (F.col("old").isNotNull() & (F.col("old") != F.col("best"))).alias("is_replaced"))
-
-
-def _merge_day(landed: DataFrame, primary: str, counts_uri: str) -> None:
-    """Merge a day into the clean snapshot. What the merge changes is recorded before the snapshot is
-    replaced, because a repeated merge would find nothing left to change."""
-    spark = landed.sparkSession
-    storage = Storage(spark)
-    finish_swap(storage, primary)
-    current = scan(spark, primary) if storage.exists(primary) else landed.limit(0)
-    changes = Observation(unique_name("changes"))
-    merged = _merged(current, valid_rows(landed)).observe(
-        changes, F.count_if("is_new").alias("new"), F.count_if("is_replaced").alias("replaced"),
-        F.count(F.lit(1)).alias("rows"))
+    rows = current.select(*SNAPSHOT_COLUMNS, F.lit(None).cast("string").alias("day")).union(
+        valid_rows(landed).select(*SNAPSHOT_COLUMNS, F.col("ingest_batch").alias("day")))
+    days = Window.partitionBy("transaction_id").orderBy("day")
+    best_first = Window.partitionBy("transaction_id").orderBy("day", row.desc())
+    best = rows.withColumn("old", F.max(row).over(best_first.rowsBetween(Window.unboundedPreceding, -1)))
+    best = best.where(F.col("old").isNull() | (row > F.col("old")))
+    return best.select(*SNAPSHOT_COLUMNS, "day", F.coalesce("day", F.lit(first_day)).alias("since"),
+                       F.lead("day").over(days).alias("until"), F.col("old").isNull().alias("is_new"))
+
 
-    def record(staged: DataFrame) -> None:
-        if not storage.exists(counts_uri):
-            found = changes.get
-            write_snapshot(spark.createDataFrame([(found["new"], found["replaced"], found["rows"])], MERGE_COUNTS), counts_uri)
+class _Site:
+    """A site's clean snapshot in files whose rows are all replaced on the same day, so that a day adds
+    files and takes others away, but rewrites none. Files taken away are kept aside."""
 
-    write_snapshot(merged.select(*SNAPSHOT_COLUMNS), primary, check=record)
+    def __init__(self, spark: SparkSession, root: str, name: str):
+        self.storage = Storage(spark)
+        self.root, self.uri = join(root, name), join(root, name, "clean_transactions")
+        self.files: dict[str, list[str]] | None = None
+        finish_swap(self.storage, self.uri)
+
+    def _take_in(self, arrived: str, folder: str) -> None:
+        for file in self.storage.data_files(arrived):
+            until = self.storage.partition_value(file.path.split("/")[-2])
+            name = unique_name("part") + ".parquet"
+            self.storage.rename(file.path, join(folder, name))
+            self.files.setdefault(until, []).append(join(self.uri, name))
+        self.storage.delete_own(arrived)
+
+    def publish(self, day: str, arrived: str, empty: DataFrame) -> None:
+        """Add the files of ``arrived`` and take away those replaced on ``day``. The first time, they
+        are the whole snapshot and take the place of the one there."""
+        swap_id = unique_name("")
+        aside = join(self.root, f".clean_transactions.replaced{swap_id}")
+        if self.files is not None:
+            self._take_in(arrived, self.uri)
+            replaced = self.files.pop(day, [])
+            if replaced:
+                self.storage.mkdirs(aside)
+            for path in replaced:
+                self.storage.rename(path, join(aside, path.rsplit("/", 1)[1]))
+            return
+        self.files = {}
+        staging = join(self.root, f".clean_transactions.staging{swap_id}")
+        empty.coalesce(1).write.parquet(staging)  # a snapshot without rows still has its columns
+        self._take_in(arrived, staging)
+        if self.storage.exists(self.uri):
+            self.storage.rename(self.uri, aside)
+        self.storage.rename(staging, self.uri)
 
 
 def backfill_daily_runs(landed: DataFrame, root: str) -> DataFrame:
     """Run every ingest batch of ``landed`` in ascending order and report each run.
 
     A run keeps the invalid rows with their reasons in ``<root>/quarantine``, merges the valid ones into
-    the clean snapshot at ``<root>/primary-dc`` and copies that to ``<root>/secondary-dc``. An error ends
-    the backfill, so nothing is copied after a failed merge. Each finished run leaves its report under
-    ``<root>/runs``. A later call with the same ``root`` goes on with the first run that has none, even
-    if that was stopped halfway, and leaves finished ones alone.
+    the clean snapshot at ``<root>/primary-dc`` and brings that at ``<root>/secondary-dc`` level with it.
+    An error ends the backfill, and neither snapshot changes before the day's copy is verified. Each
+    finished run leaves its report under ``<root>/runs``. A later call with the same ``root`` goes on with
+    the first run that has none, even if that was stopped halfway, and leaves finished ones alone.
+
+    Which day adds and which replaces a row is found for all days at once, so every row is written once at
+    each site. Only the first run of a later call writes the whole snapshot again.
     """
     spark = landed.sparkSession
     storage = Storage(spark)
-    primary, secondary = (join(root, site, "clean_transactions") for site in ("primary-dc", "secondary-dc"))
     landed = landed.select(*SNAPSHOT_COLUMNS)
     sizes = landed.groupBy("ingest_batch").count().orderBy("ingest_batch").collect()  # one row for each day
-    reports = []
-    for batch, landed_rows in sizes:
-        name = "batch=" + storage.escape_path_name(batch)
-        report_uri, counts_uri = join(root, "runs", name, "report"), join(root, "runs", name, "merge")
-        reports.append(report_uri)
-        if storage.exists(report_uri):
-            continue
-        rows = landed.where(F.col("ingest_batch") == batch)
-        held = write_snapshot(quarantine(rows), join(root, "quarantine", name))
-        _merge_day(rows, primary, counts_uri)
-        replicate(spark, primary, secondary, verify_rows=True)
-        merge = scan(spark, counts_uri).first()
-        run = (batch, landed_rows, held.row_count, *merge, scan(spark, secondary).count())
-        write_snapshot(spark.createDataFrame([run], REPORT), report_uri)
+    runs = {batch: join(root, "runs", "batch=" + storage.escape_path_name(batch)) for batch, _ in sizes}
+    todo = [(batch, n) for batch, n in sizes if not storage.exists(join(runs[batch], "report"))]
+    if todo:
+        plan = join(root, "." + unique_name("versions"))
+        try:
+            _run_days(landed, root, todo, runs, plan)
+        finally:
+            if storage.exists(plan):
+                storage.delete_own(plan)
+    reports = [join(run, "report") for run in runs.values()]
     return spark.read.schema(REPORT).parquet(*reports) if reports else spark.createDataFrame([], REPORT)
 
 
+def _run_days(landed: DataFrame, root: str, todo: list[tuple[str, int]], runs: dict[str, str], plan: str) -> None:
+    spark, first_day = landed.sparkSession, todo[0][0]
+    storage, empty = Storage(spark), landed.limit(0)
+    primary, secondary = (_Site(spark, root, name) for name in ("primary-dc", "secondary-dc"))
+    current = scan(spark, primary.uri, landed.schema) if storage.exists(primary.uri) else empty
+    versions = _versions(current, landed.where(F.col("ingest_batch").isin([day for day, _ in todo])), first_day)
+    versions.sortWithinPartitions("since").write.parquet(plan)  # sorted, so that a day reads little else
+    versions = spark.read.schema(versions.schema).parquet(plan)
+    counts = versions.groupBy("day", "since", "until", "is_new").count().collect()  # a few rows for each day
+    for day, landed_rows in todo:
+        name = runs[day].rsplit("/", 1)[1]
+        held = write_snapshot(quarantine(landed.where(F.col("ingest_batch") == day)), join(root, "quarantine", name))
+        added = sum(c["count"] for c in counts if c["since"] == day)
+        rows = (versions.where((F.col("since") == day) & ~F.col("until").eqNullSafe(F.col("since")))
+                .select(*SNAPSHOT_COLUMNS, "until").coalesce(math.ceil((added + 1) / ROWS_PER_FILE)))
+        arrived = [join(site.root, "arrivals", name) for site in (primary, secondary)]
+        write_snapshot(rows, arrived[0], ("until",))
+        replicate(spark, *arrived, schema=rows.schema, partition_by=("until",), verify_rows=True)
+        # Recorded before the snapshot changes, because a repeated merge would find nothing left to change.
+        if not storage.exists(join(runs[day], "merge")):
+            merge = [sum(c["count"] for c in counts if c["day"] == day and c["is_new"] == new) for new in (True, False)]
+            clean = sum(c["count"] for c in counts if c["since"] <= day and (c["until"] is None or c["until"] > day))
+            write_snapshot(spark.createDataFrame([(*merge, clean)], MERGE_COUNTS), join(runs[day], "merge"))
+        for site, rows_there in zip((primary, secondary), arrived):
+            site.publish(day, rows_there, empty)
+        run = (day, landed_rows, held.row_count, *scan(spark, join(runs[day], "merge")).first(),
+               scan(spark, secondary.uri, landed.schema).count())
+        write_snapshot(spark.createDataFrame([run], REPORT), join(runs[day], "report"))
+
+
 # DuckDB reference SQL over bank_transactions: each day's snapshot is worked out from all rows up to it.
 BACKFILL_DAILY_RUNS_SQL = "WITH " + flagged_sql("bank_transactions") + """,
 marked AS (SELECT *, null_value OR bad_id OR bad_account OR bad_type OR bad_amount OR bad_timestamp AS invalid FROM flagged),

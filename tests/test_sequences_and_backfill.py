@@ -1,10 +1,12 @@
 """Type sequences against plain matching, and backfills that stop halfway."""
 
+import glob
 import itertools
 import os
 import random
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,3 +80,18 @@ def test_backfill_goes_on_after_a_stop(spark, odd, scratch, monkeypatch):
         assert compare(clean_transactions(landed), rows).first()["in_sync"]
     held = spark.read.parquet(os.path.join(root, "quarantine"))
     assert held.count() == sum(r[2] for r in want) and held.where(F.size("reasons") == 0).isEmpty()
+
+
+def test_backfill_writes_each_row_once_and_takes_in_later_days(spark, odd, scratch):
+    rows = spark.read.parquet(os.path.join(odd, "bank_transactions.parquet"))
+    landed = rows.where("ingest_batch <= '2025-06-03'")
+    runs = backfill.backfill_daily_runs(landed, scratch).collect()
+    for site in ("primary-dc", "secondary-dc"):
+        files = glob.glob(os.path.join(scratch, site, "**", "*.parquet"), recursive=True, include_hidden=True)
+        written = sum(pq.read_metadata(f).num_rows for f in files)  # also those replaced since
+        assert written == sum(r.new_ids + r.replaced_ids for r in runs)
+    later = rows.where("ingest_batch = '2025-06-04'")
+    backfill.backfill_daily_runs(later, scratch)
+    for site in ("primary-dc", "secondary-dc"):
+        snapshot = spark.read.parquet(os.path.join(scratch, site, "clean_transactions"))
+        assert compare(clean_transactions(landed.union(later)), snapshot).first()["in_sync"]
