@@ -207,3 +207,23 @@ def test_ingest_goes_on_as_data_lands(spark, odd, scratch):
     finally:
         for query in queries:
             query.stop()
+
+
+def test_daily_totals_state_is_off_the_heap_and_first_deliveries_win(spark, scratch):
+    """Made-up repeats of few ids, read in many small pieces."""
+    rows = [_row(f"TXN{i % 7:04d}", f"2025-06-01 10:{i % 60:02d}:00", "2025-06-01", 400 - i, amount=10000.0 + i)
+            for i in range(400)]
+    landing, kept = os.path.join(scratch, "landing"), os.path.join(scratch, "kept")
+    _land(spark, landing, [rows])
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    try:
+        query = streams.daily_totals_stream(spark, landing, spark.read.parquet(landing).schema, kept,
+                                            os.path.join(scratch, "ck"))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    states = query.lastProgress["stateOperators"]
+    assert states and all(any(m.startswith("rocksdb") for m in s["customMetrics"]) for s in states)
+    # The last seven rows landed first.
+    assert rows_of_spark(streams.daily_totals(spark, kept)) == [
+        ("ACCT00001", "2025-06-01", 7, str(sum(10000 + i for i in range(393, 400))))]
