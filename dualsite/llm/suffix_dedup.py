@@ -37,8 +37,9 @@ LENGTH = 100
 LEAD, PLACES, GRAM = 20, 60, 8
 #: Bytes from LEAD before a trigger that all its strings hold.
 CONTEXT = LENGTH - PLACES + 1
-#: Strings parsed at a time; a phrase across the end of a slice is cut in two.
-SLICE = 1_000_000
+#: Strings parsed at a time, so few that their hashes stay in a core's cache; a phrase across the end of
+#: a slice is cut in two.
+SLICE = 100_000
 ODD_A, ODD_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 STRING = "id long, start int, plain long, placed int"
 PHRASE = "id long, start int, strings int, around long, phrase long"
@@ -52,16 +53,21 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def _grams(data: np.ndarray) -> np.ndarray:
+    """A hash of the 8 bytes from each place."""
+    data = np.ascontiguousarray(data)
+    return _mix(np.ndarray(len(data) - GRAM + 1, np.uint64, data, strides=(1,)))
+
+
 class Hashes:
     """Hashes of all parts of a run of bytes, from sums over its 8-byte grams."""
 
-    def __init__(self, data: np.ndarray):
-        data = np.ascontiguousarray(data)
-        self.grams = _mix(np.ndarray(len(data) - GRAM + 1, np.uint64, data, strides=(1,)))
-        self.sums = np.concatenate([[np.uint64(0)], np.cumsum(self.grams)])
-        weighted = (self.grams ^ ODD_A) * np.arange(len(self.grams), dtype=np.uint64)
-        self.weighted = np.concatenate([[np.uint64(0)], np.cumsum(weighted)])
-        self.turned = np.concatenate([[np.uint64(0)], np.cumsum(self.grams ^ ODD_A)])
+    def __init__(self, grams: np.ndarray):
+        self.sums = np.concatenate([[np.uint64(0)], np.cumsum(grams)])
+        turned = grams ^ ODD_A
+        self.turned = np.concatenate([[np.uint64(0)], np.cumsum(turned)])
+        turned *= np.arange(len(grams), dtype=np.uint64)
+        self.weighted = np.concatenate([[np.uint64(0)], np.cumsum(turned)])
 
     def of(self, start: np.ndarray, length: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         """Two hashes of each part: the sum of its grams, and the sum weighted by their places."""
@@ -72,7 +78,17 @@ class Hashes:
         return _mix(plain), _mix(placed)
 
 
-def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _around(grams: np.ndarray, trigger: np.ndarray) -> np.ndarray:
+    """A hash of the bytes that all strings of a trigger hold."""
+    found = np.zeros(len(trigger), np.uint64)
+    for place in (*range(0, CONTEXT - GRAM, GRAM), CONTEXT - GRAM):
+        found = _mix(found ^ grams[trigger - LEAD + place])
+    return found
+
+
+def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """The phrases of each slice: its grams, then each phrase's id, start in the document, start in the
+    slice, number of strings and hash around the trigger."""
     for batch in batches:
         ids = np.asarray(batch.column(0))
         texts = batch.column(1).cast(pa.large_binary())
@@ -83,28 +99,43 @@ def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offsets = offsets - offsets[0]
         for at in range(0, len(data) - LENGTH + 1, SLICE):
             part = data[at:at + SLICE + LENGTH - 1]
-            hashes, n = Hashes(part), len(part) - LENGTH + 1
+            n = len(part) - LENGTH + 1
+            # The documents' strings in the slice.
+            first, last = np.clip(offsets[:-1] - at, 0, n), np.clip(offsets[1:] - LENGTH + 1 - at, 0, n)
+            row = np.flatnonzero(first < last)
+            if not len(row):
+                continue
+            first, last = first[row], last[row]
+            grams = _grams(part)
             # The place is in the low bits, so the first of equal hashes leads.
-            least = (hashes.grams >> np.uint64(21) << np.uint64(21)) | np.arange(
-                len(hashes.grams), dtype=np.uint64)
+            least = (grams >> np.uint64(21) << np.uint64(21)) | np.arange(len(grams), dtype=np.uint64)
             for width in (1, 2, 4, 8, 16):
                 least = np.minimum(least[:-width], least[width:])
             least = np.minimum(least[LEAD:LEAD + n], least[LEAD + PLACES - 32:LEAD + PLACES - 32 + n])
-            trigger = (least & np.uint64(2 ** 21 - 1)).astype(np.int64)
-            row = np.repeat(np.arange(len(ids)), np.diff(np.clip(offsets - at, 0, n)))
-            inside = np.arange(at, at + n) + LENGTH <= offsets[row + 1]
-            new = np.concatenate([[True], (trigger[1:] != trigger[:-1]) | (row[1:] != row[:-1])])
-            start = np.flatnonzero(new & inside)
+            new = np.flatnonzero(least[1:] != least[:-1]) + 1
+            start = np.union1d(first, new)
+            own = np.searchsorted(first, start, "right") - 1
+            inside = (own >= 0) & (start < last[own])
+            start, own = start[inside], own[inside]
             # A document's last strings end its last phrase.
-            ends = np.flatnonzero(np.append(new[1:] | ~inside[1:], True) & inside) + 1
-            strings = ends - start
-            plain, placed = hashes.of(start, strings + LENGTH - 1)
-            around = np.bitwise_xor(*hashes.of(trigger[start] - LEAD, CONTEXT))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[row[start]]), pa.array((start + at - offsets[row[start]]).astype(np.int32)),
-                 pa.array(strings.astype(np.int32)), pa.array(around.view(np.int64)),
-                 pa.array((plain ^ (placed * ODD_A)).view(np.int64))],
-                ["id", "start", "strings", "around", "phrase"])
+            strings = np.minimum(np.append(start[1:], n), last[own]) - start
+            trigger = (least[start] & np.uint64(2 ** 21 - 1)).astype(np.int64)
+            yield grams, ids[row[own]], start + at - offsets[row[own]], start, strings, _around(grams, trigger)
+
+
+def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Only the hashes around the triggers, which tell what phrases can meet."""
+    for *_, around in _parsed(batches):
+        yield pa.RecordBatch.from_arrays([pa.array(around.view(np.int64))], ["around"])
+
+
+def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for grams, ids, place, start, strings, around in _parsed(batches):
+        plain, placed = Hashes(grams).of(start, strings + LENGTH - 1)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(ids), pa.array(place.astype(np.int32)), pa.array(strings.astype(np.int32)),
+             pa.array(around.view(np.int64)), pa.array((plain ^ (placed * ODD_A)).view(np.int64))],
+            ["id", "start", "strings", "around", "phrase"])
 
 
 def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,16 +149,17 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for at in range(0, len(data), SLICE):
                 own = start[(start >= at) & (start < at + SLICE)]
                 if len(own):
-                    plain, placed = Hashes(data[at:at + SLICE + LENGTH - 1]).of(own - at, LENGTH)
+                    plain, placed = Hashes(_grams(data[at:at + SLICE + LENGTH - 1])).of(own - at, LENGTH)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(len(own), own_id.as_py())), pa.array(own.astype(np.int32)),
                          pa.array(plain.view(np.int64)), pa.array(placed.astype(np.uint32).view(np.int32))],
                         ["id", "start", "plain", "placed"])
 
 
-def _meeting(rows: DataFrame, key: list[str], label: str, done: tuple[DataFrame, ...] = ()) -> DataFrame:
-    """Rows whose key occurs more than once."""
-    twice = rows.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1").select(*key)
+def _meeting(rows: DataFrame, key: list[str], label: str, done: tuple[DataFrame, ...] = (),
+             keys: DataFrame | None = None) -> DataFrame:
+    """Rows whose key occurs more than once. ``keys`` has the keys of all rows, where these alone cost less."""
+    twice = (rows if keys is None else keys).groupBy(*key).agg(F.count("*").alias("n")).where("n > 1").select(*key)
     # A stored side frees its shuffle files first, and lets Spark split a frequent key in the join.
     twice = stored(twice, f"{label}-keys")
     return stored(rows.join(twice.hint("shuffle_hash"), key), label, done=[twice, *done])
@@ -145,7 +177,8 @@ def _repeats(rows: DataFrame, key: list[str], first: DataFrame) -> DataFrame:
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """(id, spans) of documents with repeated bytes, spans as an array of (start, end) that may
     overlap. ``texts`` has id long and text string, both without nulls."""
-    phrases = _meeting(texts.mapInArrow(_phrases, PHRASE), ["around"], "phrases")
+    phrases = _meeting(texts.mapInArrow(_phrases, PHRASE), ["around"], "phrases",
+                       keys=texts.mapInArrow(_contexts, "around long"))
     key = ["around", "phrase"]
     dictionary = stored(phrases.groupBy(*key).agg(
         F.min(F.struct("id", "start", "strings")).alias("first"), F.count("*").alias("n")), "dictionary")
